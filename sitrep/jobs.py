@@ -9,11 +9,16 @@ folder holds ``lab_submissions``, ``case_counts``, ``population``,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+import hashlib
+import os
 
 from sitrep.operators.aggregates import column_max
+from sitrep.plans import daily_panel as panel_plan
 from sitrep.plans import seven_day
+from sitrep.session import shared_dir
 from sitrep.sources.lab_feed import read_lab_feed, usable_rows
+from sitrep.sources.sinks import read_report, write_report
 from sitrep.sources.tables import read_table, table_path
 
 #: First date the weekly report trusts: earlier history is incomplete for some jurisdictions.
@@ -24,6 +29,12 @@ WEEKS_KEPT = 12
 AS_KNOWN_RUN_DATE = "2022-06-15"
 
 
+def output_dir(spark: SparkSession, product: str, tables_dir: str) -> str:
+    """Where a job publishes ``product`` for the inputs in ``tables_dir``, under the shared folder."""
+    tag = os.path.basename(tables_dir.rstrip("/")) + "-" + hashlib.sha1(tables_dir.encode()).hexdigest()[:8]
+    return f"{shared_dir(spark)}/sitrep/{product}/{tag}"
+
+
 def _usable(spark: SparkSession, tables_dir: str) -> DataFrame:
     return usable_rows(read_lab_feed(spark, table_path(tables_dir, "lab_submissions")))
 
@@ -49,4 +60,33 @@ def seven_day_summary_as_known(spark: SparkSession, tables_dir: str, as_of=AS_KN
     )
 
 
-__all__ = ["F"]
+def daily_panel(spark: SparkSession, tables_dir: str, gap_policy: str = "resume") -> DataFrame:
+    return panel_plan.daily_panel(_usable(spark, tables_dir), gap_policy)
+
+
+def daily_panel_reference_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return panel_plan.daily_panel(_usable(spark, tables_dir), "freeze")
+
+
+def _export(spark: SparkSession, tables_dir: str, product: str, build) -> DataFrame:
+    usable = _usable(spark, tables_dir)
+    out = build(panel_plan.daily_panel(usable), panel_plan.panel_latest_date(usable))
+    path = output_dir(spark, product, tables_dir)
+    write_report(out, path, "csv")
+    return read_report(spark, path, out.schema, "csv")
+
+
+def daily_incremental_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the last 31 dates of daily values as a headered CSV table and reads it back."""
+    return _export(spark, tables_dir, "daily_incremental_export", panel_plan.daily_incremental)
+
+
+def daily_cumulative_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the last 31 dates of cumulative values as a headered CSV table and reads it back."""
+    return _export(spark, tables_dir, "daily_cumulative_export", panel_plan.daily_cumulative)
+
+
+def cumulative_positivity_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return panel_plan.cumulative_positivity(
+        panel_plan.daily_panel(_usable(spark, tables_dir)), read_table(spark, tables_dir, "population")
+    )
