@@ -16,6 +16,7 @@ import os
 from sitrep.operators.aggregates import column_max
 from sitrep.plans import daily_panel as panel_plan
 from sitrep.plans import seven_day
+from sitrep.plans import weekly as weekly_plan
 from sitrep.session import shared_dir
 from sitrep.sources.lab_feed import read_lab_feed, usable_rows
 from sitrep.sources.sinks import read_report, write_report
@@ -90,3 +91,31 @@ def cumulative_positivity_history(spark: SparkSession, tables_dir: str) -> DataF
     return panel_plan.cumulative_positivity(
         panel_plan.daily_panel(_usable(spark, tables_dir)), read_table(spark, tables_dir, "population")
     )
+
+
+def _weekly(spark: SparkSession, tables_dir: str, cutoff=WEEKLY_CUTOFF, weeks: int | None = WEEKS_KEPT) -> DataFrame:
+    return weekly_plan.weekly_summary(_usable(spark, tables_dir), cutoff, weeks)
+
+
+def weekly_summary(spark: SparkSession, tables_dir: str, cutoff=WEEKLY_CUTOFF, weeks: int = WEEKS_KEPT) -> DataFrame:
+    return _weekly(spark, tables_dir, cutoff, weeks)
+
+
+def week_over_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weekly_plan.week_over_week(_weekly(spark, tables_dir))
+
+
+def latest_week_positivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weekly_plan.latest_week_positivity(_weekly(spark, tables_dir))
+
+
+def weekly_summary_full_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _weekly(spark, tables_dir, None, None)
+
+
+def weekly_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weekly_plan.weekly_change_history(_weekly(spark, tables_dir, None, None))
+
+
+def week_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weekly_plan.week_calendar(_usable(spark, tables_dir))
