@@ -14,6 +14,7 @@ import hashlib
 import os
 
 from sitrep.operators.aggregates import column_max
+from sitrep.plans import cases as cases_plan
 from sitrep.plans import daily_panel as panel_plan
 from sitrep.plans import seven_day
 from sitrep.plans import weekly as weekly_plan
@@ -119,3 +120,60 @@ def weekly_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def week_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weekly_plan.week_calendar(_usable(spark, tables_dir))
+
+
+def _cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "case_counts")
+
+
+def latest_case_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cases_plan.latest_case_rates(_cases(spark, tables_dir), read_table(spark, tables_dir, "population"))
+
+
+def case_rate_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cases_plan.case_rate_history(_cases(spark, tables_dir), read_table(spark, tables_dir, "population"))
+
+
+def weekly_case_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cases_plan.weekly_case_summary(_cases(spark, tables_dir), read_table(spark, tables_dir, "population"))
+
+
+def deaths_ltc_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cases_plan.deaths_ltc_share(
+        _cases(spark, tables_dir),
+        read_table(spark, tables_dir, "facility_deaths"),
+        read_table(spark, tables_dir, "jurisdiction_codes"),
+    )
+
+
+def latest_case_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cases_plan.latest_case_rows(_cases(spark, tables_dir))
+
+
+def cases_long(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cases_plan.cases_long(_cases(spark, tables_dir))
+
+
+def case_panel_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cases_plan.case_panel_filled(_cases(spark, tables_dir))
+
+
+def report_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cases_plan.report_order(read_table(spark, tables_dir, "jurisdiction_codes"), _cases(spark, tables_dir))
+
+
+def recent_cases_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishes the wide recent-cases table (one column per date and measure) and returns its cells."""
+    cells = cases_plan.recent_cases_cells(_cases(spark, tables_dir), read_table(spark, tables_dir, "jurisdiction_codes"))
+    path = output_dir(spark, "recent_cases_wide", tables_dir)
+    cells = cells.checkpoint()
+    write_report(cases_plan.recent_cases_wide(cells), path)
+    return cells
+
+
+def trend_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cases_plan.trend_series(_cases(spark, tables_dir))
+
+
+def case_growth_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cases_plan.case_growth_fit(_cases(spark, tables_dir))
