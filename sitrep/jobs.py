@@ -16,10 +16,13 @@ import os
 from sitrep.operators.aggregates import column_max
 from sitrep.plans import cases as cases_plan
 from sitrep.plans import daily_panel as panel_plan
+from sitrep.plans import distributions
+from sitrep.plans import lab_products as lab_plan
+from sitrep.plans import quality as quality_plan
 from sitrep.plans import seven_day
 from sitrep.plans import weekly as weekly_plan
 from sitrep.session import shared_dir
-from sitrep.sources.lab_feed import read_lab_feed, usable_rows
+from sitrep.sources.lab_feed import ingest, read_lab_feed, usable_rows
 from sitrep.sources.sinks import read_report, write_report
 from sitrep.sources.tables import read_table, table_path
 
@@ -177,3 +180,65 @@ def trend_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def case_growth_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cases_plan.case_growth_fit(_cases(spark, tables_dir))
+
+
+def _ingested(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest(read_lab_feed(spark, table_path(tables_dir, "lab_submissions")))
+
+
+def repaired_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lab_plan.repaired_submissions(_ingested(spark, tables_dir))
+
+
+def running_test_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lab_plan.running_test_totals(lab_plan.repaired_submissions(_ingested(spark, tables_dir)))
+
+
+def national_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lab_plan.national_daily_totals(lab_plan.repaired_submissions(_ingested(spark, tables_dir)))
+
+
+def entity_date_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lab_plan.entity_date_grid(_usable(spark, tables_dir))
+
+
+def strict_entity_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lab_plan.strict_entity_totals(_usable(spark, tables_dir))
+
+
+def lab_case_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lab_plan.lab_case_reconciliation(_ingested(spark, tables_dir), _cases(spark, tables_dir))
+
+
+def duplicate_submission_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lab_plan.duplicate_submission_report(_usable(spark, tables_dir))
+
+
+def reporting_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lab_plan.reporting_completeness(_usable(spark, tables_dir))
+
+
+def lab_feed_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality_plan.lab_feed_validation(read_lab_feed(spark, table_path(tables_dir, "lab_submissions")))
+
+
+def case_sheet_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality_plan.case_sheet_validation(_cases(spark, tables_dir))
+
+
+def name_alignment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality_plan.name_alignment_report(
+        read_lab_feed(spark, table_path(tables_dir, "lab_submissions")),
+        _cases(spark, tables_dir),
+        read_table(spark, tables_dir, "population"),
+        read_table(spark, tables_dir, "jurisdiction_codes"),
+        read_table(spark, tables_dir, "facility_deaths"),
+    )
+
+
+def approx_daily_test_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distributions.daily_test_quantiles(_ingested(spark, tables_dir))
+
+
+def approx_update_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distributions.update_delay_quantiles(_ingested(spark, tables_dir))
