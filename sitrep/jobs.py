@@ -8,11 +8,11 @@ folder holds ``lab_submissions``, ``case_counts``, ``population``,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 import hashlib
 import os
 
+from pyspark.sql import DataFrame, SparkSession
+
 from sitrep.operators.aggregates import column_max
 from sitrep.plans import cases as cases_plan
 from sitrep.plans import daily_panel as panel_plan
@@ -22,9 +22,12 @@ from sitrep.plans import quality as quality_plan
 from sitrep.plans import seven_day
 from sitrep.plans import weekly as weekly_plan
 from sitrep.session import shared_dir
-from sitrep.sources.lab_feed import ingest, read_lab_feed, usable_rows
+from sitrep.sources.case_sheet import read_case_sheet, typed_case_rows
+from sitrep.sources.dimensions import load_dimension
+from sitrep.sources.lab_feed import TYPED_COLUMNS, ingest, quarantined_rows, read_lab_feed, usable_rows
 from sitrep.sources.sinks import read_report, write_report
-from sitrep.sources.tables import read_table, table_path
+from sitrep.sources.tables import CASE_COLUMNS, read_table, table_path
+from sitrep.sources.typed_tables import read_typed, write_typed
 
 #: First date the weekly report trusts: earlier history is incomplete for some jurisdictions.
 WEEKLY_CUTOFF = "2021-01-23"
@@ -242,3 +245,28 @@ def approx_daily_test_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
 
 def approx_update_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distributions.update_delay_quantiles(_ingested(spark, tables_dir))
+
+
+def ingest_lab_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the typed submissions table and the quarantine of unusable rows; returns the typed table.
+
+    Both are overwritten as a whole, so a rerun after a stop leaves the same tables.
+    """
+    raw = read_lab_feed(spark, table_path(tables_dir, "lab_submissions"))
+    out = output_dir(spark, "ingest_lab_submissions", tables_dir)
+    write_report(quarantined_rows(raw), f"{out}/quarantine")
+    write_typed(ingest(raw), f"{out}/submissions", "report_day")
+    return read_typed(spark, f"{out}/submissions").select(*TYPED_COLUMNS)
+
+
+def ingest_case_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the typed case table keyed by (prname, date); fails on conflicting rows for one key."""
+    rows = typed_case_rows(read_case_sheet(spark, table_path(tables_dir, "case_counts")))
+    out = output_dir(spark, "ingest_case_counts", tables_dir)
+    write_typed(rows, out, "date")
+    return read_typed(spark, out).select(*CASE_COLUMNS)
+
+
+def load_population_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The population dimension, checked to hold each jurisdiction once."""
+    return load_dimension(spark, table_path(tables_dir, "population"), "population", "jurisdiction")

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from sitrep.functions import parse_date_prefix, parse_report_timestamp
 from sitrep.operators.cleaning import imputed_count
+from sitrep.sources.typed_tables import merge_into
 
 LAB_SCHEMA = T.StructType(
     [
@@ -108,3 +109,12 @@ def with_imputed_positives(df: DataFrame, out: str = "positives") -> DataFrame:
     return df.withColumn(
         out, imputed_count("positive_test_results", "tests_performed", "percent_positive_test_results")
     )
+
+
+def merge_delivery(spark: SparkSession, delivery: DataFrame, table: str) -> None:
+    """Merge a raw delivery of the feed into the typed table at ``table`` by ``submission_id``.
+
+    The delivery is typed the same way as a first ingest (usable rows, one per id);
+    a delivered id replaces the stored row, a new id is inserted, none is deleted.
+    """
+    merge_into(spark, ingest(delivery), table, ["submission_id"], "report_day")
