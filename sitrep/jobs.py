@@ -8,12 +8,15 @@ folder holds ``lab_submissions``, ``case_counts``, ``population``,
 
 from __future__ import annotations
 
+import datetime as _dt
 import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sitrep.operators.aggregates import column_max
+from sitrep.plans import brief as brief_plan
 from sitrep.plans import cases as cases_plan
 from sitrep.plans import daily_panel as panel_plan
 from sitrep.plans import distributions
@@ -270,3 +273,43 @@ def ingest_case_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_population_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The population dimension, checked to hold each jurisdiction once."""
     return load_dimension(spark, table_path(tables_dir, "population"), "population", "jurisdiction")
+
+
+def _brief_inputs(spark: SparkSession, tables_dir: str) -> brief_plan.BriefInputs:
+    return brief_plan.BriefInputs(
+        usable=_usable(spark, tables_dir),
+        cases=_cases(spark, tables_dir),
+        population=read_table(spark, tables_dir, "population"),
+        facility=read_table(spark, tables_dir, "facility_deaths"),
+        registry=read_table(spark, tables_dir, "jurisdiction_codes"),
+        weekly_cutoff=WEEKLY_CUTOFF,
+        weeks=WEEKS_KEPT,
+    )
+
+
+def _latest_report_date(inputs: brief_plan.BriefInputs) -> _dt.date:
+    return inputs.usable.agg(F.max("report_day")).first()[0]
+
+
+def daily_brief_run(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Builds and publishes every brief product for one run date; resumes after a stop.
+
+    Returns one row per product with its row count.
+    """
+    inputs = _brief_inputs(spark, tables_dir)
+    run_date = _dt.date.fromisoformat(as_of) if isinstance(as_of, str) else (as_of or _latest_report_date(inputs))
+    folder = f"{output_dir(spark, 'daily_brief_run', tables_dir)}/as_of={run_date.isoformat()}"
+    return brief_plan.run_brief(spark, inputs, run_date, folder)
+
+
+def backfill_daily_brief(spark: SparkSession, tables_dir: str, start=None, end=None, days: int = 3) -> DataFrame:
+    """Publishes one brief per run date from ``start`` to ``end`` (default: the feed's last ``days`` dates).
+
+    Each run sees only reports and case rows dated up to its run date. Finished runs
+    and products are skipped on a rerun. Returns (as_of, product, row_count).
+    """
+    inputs = _brief_inputs(spark, tables_dir)
+    last = _dt.date.fromisoformat(end) if isinstance(end, str) else (end or _latest_report_date(inputs))
+    first = _dt.date.fromisoformat(start) if isinstance(start, str) else (start or last - _dt.timedelta(days=days - 1))
+    run_dates = [first + _dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    return brief_plan.run_backfill(spark, inputs, run_dates, output_dir(spark, "backfill_daily_brief", tables_dir))
