@@ -1,15 +1,13 @@
+"""Shared test setup: the data folder from TEST_DATA_DIR and one local Spark session."""
+
 from __future__ import annotations
 
-import math
 import os
 import tempfile
-from collections import Counter
 
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["lab_submissions", "case_counts", "population", "facility_deaths", "jurisdiction_codes"]
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -37,39 +35,3 @@ def spark():
         session.conf.set("sitrep.localWorkDir", os.path.join(work, "shared"))
     yield session
     session.stop()
-
-
-def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
-    import duckdb
-
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
-
-
-def _norm(v, digits: int = 9):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits)
-    if hasattr(v, "isoformat"):
-        return v.isoformat()
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
-    return v
-
-
-def normalise(rows, digits: int = 9) -> Counter:
-    return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
-
-
-def assert_same_rows(df, sql: str, tables_dir: str, digits: int = 9):
-    cols, expected = duckdb_rows(sql, tables_dir)
-    got = [tuple(r) for r in df.collect()]
-    assert list(df.columns) == cols, (df.columns, cols)
-    a, b = normalise(got, digits), normalise(expected, digits)
-    missing, extra = b - a, a - b
-    assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"

@@ -6,7 +6,8 @@ from pathlib import Path
 
 import pytest
 
-from conftest import assert_same_rows, sf_dir
+from conftest import sf_dir
+from oracle import assert_same_rows
 from sitrep import jobs
 
 ROOT = Path(jobs.__file__).resolve().parent
