@@ -22,6 +22,7 @@ from sitrep.plans import daily_panel as panel_plan
 from sitrep.plans import distributions
 from sitrep.plans import lab_products as lab_plan
 from sitrep.plans import quality as quality_plan
+from sitrep.plans import report_tables
 from sitrep.plans import seven_day
 from sitrep.plans import weekly as weekly_plan
 from sitrep.session import shared_dir
@@ -313,3 +314,28 @@ def backfill_daily_brief(spark: SparkSession, tables_dir: str, start=None, end=N
     first = _dt.date.fromisoformat(start) if isinstance(start, str) else (start or last - _dt.timedelta(days=days - 1))
     run_dates = [first + _dt.timedelta(days=i) for i in range((last - first).days + 1)]
     return brief_plan.run_backfill(spark, inputs, run_dates, output_dir(spark, "backfill_daily_brief", tables_dir))
+
+
+def seven_day_formatted(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """The seven-day summary as display text, in display order."""
+    usable = _usable(spark, tables_dir)
+    as_of = default_run_date(usable) if as_of is None else as_of
+    summary = seven_day.seven_day_summary(usable, read_table(spark, tables_dir, "population"), as_of)
+    return report_tables.seven_day_formatted(summary, read_table(spark, tables_dir, "jurisdiction_codes"))
+
+
+def situation_table(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """The brief's cases, deaths and testing table on the latest case date."""
+    inputs = _brief_inputs(spark, tables_dir)
+    run_date = as_of or _latest_report_date(inputs)
+    return brief_plan.build_product(inputs, run_date, "situation_table")
+
+
+def deaths_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest deaths beside population and long-term-care deaths, by jurisdiction code."""
+    return report_tables.deaths_table(
+        _cases(spark, tables_dir),
+        read_table(spark, tables_dir, "population"),
+        read_table(spark, tables_dir, "facility_deaths"),
+        read_table(spark, tables_dir, "jurisdiction_codes"),
+    )

@@ -119,6 +119,11 @@ def _builders(inputs: BriefInputs, as_of) -> dict[str, Callable[[], DataFrame]]:
     }
 
 
+def build_product(inputs: BriefInputs, as_of, name: str) -> DataFrame:
+    """One product of the brief for run date ``as_of``, unpublished."""
+    return _builders(inputs, as_of)[name]()
+
+
 def _row_count(spark: SparkSession, path: str, fmt: str) -> int:
     return read_report(spark, path, fmt=fmt).count() if fmt != "csv" else spark.read.option("header", True).csv(path).count()
 
