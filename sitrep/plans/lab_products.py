@@ -143,12 +143,22 @@ def lab_case_reconciliation(ingested: DataFrame, cases: DataFrame) -> DataFrame:
 
 
 def duplicate_submission_report(usable: DataFrame) -> DataFrame:
-    """Jurisdiction-days with two or more usable submission rows, and what adding them up would give."""
-    per_day = usable.groupBy("jurisdiction", F.col("report_day").alias("date")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.countDistinct("submission_id").alias("submissions"),
-        F.countDistinct("submitted_by").alias("sites"),
-        F.sum("tests_performed").alias("tests_sum"),
+    """Jurisdiction-days with two or more usable submission rows, and what adding them up would give.
+
+    Resends repeat a submission's whole row, so rows are first reduced per
+    submission (copies, tests over the copies, its site); the jurisdiction-day
+    level then needs a single distinct count, of sites.
+    """
+    per_submission = usable.groupBy("jurisdiction", F.col("report_day").alias("date"), "submission_id").agg(
+        F.count(F.lit(1)).alias("_copies"),
+        F.sum("tests_performed").alias("_tests"),
+        F.first("submitted_by", ignorenulls=True).alias("_site"),
+    )
+    per_day = per_submission.groupBy("jurisdiction", "date").agg(
+        F.sum("_copies").alias("rows"),
+        F.count(F.lit(1)).alias("submissions"),
+        F.countDistinct("_site").alias("sites"),
+        F.sum("_tests").alias("tests_sum"),
     )
     return per_day.where(F.col("rows") >= 2).select(
         "jurisdiction",

@@ -27,8 +27,9 @@ def _flag(cond: Column) -> Column:
 def lab_feed_validation(raw: DataFrame) -> DataFrame:
     """Rows of the raw lab feed breaking each rule the reports depend on, resends included.
 
-    ``resent_row`` counts copies beyond the first per submission id. Rows are first
-    summed per submission id (one shuffle on a uniform key), then over the table.
+    The rule counts are one global aggregate (partial sums per task, no rows
+    shuffled). ``resent_row`` counts copies beyond the first per submission id: the
+    row count minus the number of distinct ids, for which only the ids are shuffled.
     """
     tests, pos, pct, jur = (
         F.col("tests_performed"),
@@ -48,12 +49,17 @@ def lab_feed_validation(raw: DataFrame) -> DataFrame:
         "positives_exceed_tests": pos > tests,
         "padded_jurisdiction": jur != F.regexp_replace(jur, _EDGE_SPACE, ""),
     }
-    per_id = raw.groupBy("submission_id").agg(
-        (F.count(F.lit(1)) - 1).alias("resent_row"), *[F.sum(_flag(c)).alias(name) for name, c in rules.items()]
+    counts = raw.agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.coalesce(F.sum(_flag(c)), F.lit(0)).alias(n) for n, c in rules.items()]
+    )
+    ids = raw.select("submission_id").distinct().agg(F.count(F.lit(1)).alias("_ids"))
+    resent = counts.select("_rows").join(ids, how="inner").select((F.col("_rows") - F.col("_ids")).alias("resent_row"))
+    names = list(rules)
+    return (
+        _rule_rows(counts, names[:-1])
+        .unionByName(_rule_rows(resent, ["resent_row"]))
+        .unionByName(_rule_rows(counts, names[-1:]))
     )
-    names = list(rules)[:-1] + ["resent_row", "padded_jurisdiction"]
-    totals = per_id.agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names])
-    return _rule_rows(totals, names)
 
 
 def case_sheet_validation(cases: DataFrame) -> DataFrame:
