@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,21 @@ from sitrep.functions._cols import ColumnOrName, col_of
 from sitrep.operators.aggregates import column_max
 
 
+def snake_case(name: str) -> str:
+    """``Report.Date`` -> ``report_date``; ``# Deaths in LTC`` -> ``deaths_in_ltc``."""
+    words = re.sub(r"([a-z0-9])([A-Z])", r"\1_\2", name.strip())
+    return re.sub(r"[^0-9a-zA-Z]+", "_", words).strip("_").lower()
+
+
+def clean_names(df: DataFrame) -> DataFrame:
+    """Rename every column to snake case.
+
+    Run it first on exported files: Spark would read a dot in a header such as
+    ``Report.Date`` as access to a struct field.
+    """
+    return df.toDF(*[snake_case(c) for c in df.columns])
+
+
 def imputed_count(count: ColumnOrName, total: ColumnOrName, percent: ColumnOrName) -> Column:
     """The reported count, else ``round(total * percent / 100)`` (ties to even)."""
     t, p = col_of(total).cast("double"), col_of(percent).cast("double")

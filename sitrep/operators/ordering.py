@@ -23,6 +23,15 @@ def level_rank(col: str, levels: Sequence[str]) -> Column:
     return F.nullif(F.array_position(F.array(*[F.lit(v) for v in levels]), F.col(col)), F.lit(0))
 
 
+def order_by_levels(df: DataFrame, col: str, levels: Sequence[str], out: str = "row_order") -> DataFrame:
+    """Add ``out``, the rank of ``col`` in a fixed list of levels; unlisted values rank last (NULL).
+
+    The fixed list stands in for a registry when a report has its own display order.
+    Sort on ``out`` (nulls last) and then on ``col`` to display.
+    """
+    return df.withColumn(out, level_rank(col, levels))
+
+
 def order_keys(name: str, display_order: str, total_label: str = TOTAL_LABEL) -> list[Column]:
     """Sort keys: ranked names first by rank then name, unranked by name, total last."""
     return [

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sitrep.functions import parse_date_prefix, parse_report_timestamp
-from sitrep.operators.cleaning import imputed_count
+from sitrep.operators.cleaning import imputed_count, snake_case
 from sitrep.sources.typed_tables import merge_into
 
 LAB_SCHEMA = T.StructType(
@@ -59,12 +59,21 @@ TYPED_SCHEMA = T.StructType(
 def read_lab_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The raw feed with the declared schema (no inference); ``fmt`` is ``parquet`` or ``csv``.
 
-    CSV exports have a header row; ``NA`` and empty fields read as NULL.
+    CSV exports have a header row whose names may be in display form
+    (``Report.Date``, ``Tests.Performed``); the columns are matched by position to
+    the declared schema after their names are checked in snake case. ``NA`` and
+    empty fields read as NULL.
     """
-    reader = spark.read.schema(LAB_SCHEMA)
     if fmt == "csv":
-        return reader.csv(path, header=True, nullValue="NA", emptyValue=None)
-    return reader.format(fmt).load(path)
+        header = spark.read.option("header", True).csv(path).limit(0).columns
+        names = [snake_case(c) for c in header]
+        missing = [f.name for f in LAB_SCHEMA.fields if f.name not in names]
+        if missing:
+            raise ValueError(f"lab feed export lacks columns {missing}")
+        text = T.StructType([T.StructField(c, T.StringType()) for c in header])
+        rows = spark.read.schema(text).csv(path, header=True, nullValue="NA", emptyValue=None).toDF(*names)
+        return rows.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in LAB_SCHEMA.fields])
+    return spark.read.schema(LAB_SCHEMA).format(fmt).load(path)
 
 
 def is_usable(raw: DataFrame):

@@ -130,3 +130,32 @@ def test_sheet_range_reads_every_file(spark, tmp_path):
 
 def test_case_schema_is_the_ten_columns():
     assert [f.name for f in CASE_SCHEMA.fields] == CASE_COLUMNS
+
+
+def test_csv_export_with_display_headers(spark, tmp_path):
+    # made-up export in the submitting system's layout, with NA for missing values
+    text = (
+        "Submission.ID,Report.Date,Jurisdiction,Submitted.By,Tests.Performed,Positive.Test.Results,"
+        "Percent.Positive.Test.Results,Latest.Update.Date,Notes\n"
+        "7,\"2021-03-01, 08:30:00\",Yukon,Lab A,40,NA,2.5,\"2021-03-02, 09:00:00\",\n"
+        "8,N/A,Yukon,Lab A,,1,NA,,\"late, resent\"\n"
+    )
+    (tmp_path / "feed.csv").write_text(text)
+    from sitrep.sources.lab_feed import read_lab_feed, usable_rows
+
+    raw = read_lab_feed(spark, str(tmp_path / "feed.csv"), "csv")
+    rows = sorted(raw.collect(), key=lambda r: r.submission_id)
+    assert rows[0].tests_performed == 40 and rows[0].positive_test_results is None
+    assert rows[0].percent_positive_test_results == 2.5 and rows[1].notes == "late, resent"
+    assert rows[1].tests_performed is None and rows[1].percent_positive_test_results is None
+    assert usable_rows(raw).count() == 1
+
+
+def test_clean_names_and_levels(spark):
+    from sitrep.operators.cleaning import clean_names
+    from sitrep.operators.ordering import order_by_levels
+
+    df = spark.createDataFrame([("Yukon", 1), ("Canada", 2), ("Alberta", 3)], "`Report.Date` string, `# Deaths in LTC` long")
+    assert clean_names(df).columns == ["report_date", "deaths_in_ltc"]
+    ranked = order_by_levels(df.toDF("name", "n"), "name", ["Alberta", "Yukon"]).collect()
+    assert {r.name: r.row_order for r in ranked} == {"Alberta": 1, "Yukon": 2, "Canada": None}
