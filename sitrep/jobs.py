@@ -82,7 +82,8 @@ def daily_panel_reference_fill(spark: SparkSession, tables_dir: str) -> DataFram
 
 def _export(spark: SparkSession, tables_dir: str, product: str, build) -> DataFrame:
     usable = _usable(spark, tables_dir)
-    out = build(panel_plan.daily_panel(usable), panel_plan.panel_latest_date(usable))
+    panel = panel_plan.daily_panel(usable, materialize=False)
+    out = build(panel, panel_plan.panel_latest_date(usable))
     path = output_dir(spark, product, tables_dir)
     write_report(out, path, "csv")
     return read_report(spark, path, out.schema, "csv")

@@ -74,7 +74,7 @@ def _builders(inputs: BriefInputs, as_of) -> dict[str, Callable[[], DataFrame]]:
         return memo[name]
 
     def panel():
-        return get("panel", lambda: panel_plan.daily_panel(inputs.usable))
+        return get("panel", lambda: panel_plan.daily_panel(inputs.usable, materialize=False))
 
     def latest():
         return panel_plan.panel_latest_date(inputs.usable)
