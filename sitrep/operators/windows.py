@@ -1,10 +1,10 @@
 """Window operators over entity-by-date panels.
 
 Every window here is partitioned by an entity key, or runs over a table whose size is
-bounded by the calendar (one row per date or week). Two operators need an order over
-a whole table, global numbering and carrying a value across entities; both run as a
-range-partitioned scan plus a prefix over per-partition summaries, never as a window
-without ``partitionBy``, which would pull the whole table into one task.
+bounded by the calendar (one row per date). Two operators need an order over a whole
+table of entities, global numbering and carrying a value across entities; both run as
+a range-partitioned scan plus a prefix over per-partition summaries, never as a
+window without ``partitionBy``, which would pull the whole table into one task.
 """
 
 from __future__ import annotations
@@ -55,6 +55,17 @@ def label_latest(df: DataFrame, keys: Sequence[str], index: str, this: str = "th
     return F.when(F.col(index) == top, F.lit(this)).otherwise(F.lit(last))
 
 
+def number_dates(dates: DataFrame, date: str, name: str) -> DataFrame:
+    """Number the distinct values of ``date`` 1..n in order.
+
+    For calendar tables only: one row per distinct date, so the table is bounded by
+    the span of the data (about 366 rows a year), and a single ordered window over
+    it is cheaper than a distributed numbering.
+    """
+    distinct = dates.select(date).where(F.col(date).isNotNull()).distinct()
+    return distinct.withColumn(name, F.row_number().over(Window.orderBy(date)))
+
+
 def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number every row 1..n in ``order`` over the whole table, distributed.
 

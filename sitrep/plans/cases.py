@@ -18,7 +18,7 @@ from sitrep.operators.aggregates import column_max
 from sitrep.operators.joins import enrich
 from sitrep.operators.ordering import TOTAL_LABEL, order_keys, with_row_order
 from sitrep.operators.reshape import to_long
-from sitrep.operators.windows import last_n_per_group, number_rows
+from sitrep.operators.windows import last_n_per_group, number_dates, number_rows
 from sitrep.sources.tables import CASE_COLUMNS, distinct_cases
 
 CASE_MEASURES = ["numtotal", "numrecover", "numdeaths", "numtoday", "numdeathstoday", "numactive"]
@@ -191,7 +191,7 @@ def recent_cases_cells(cases: DataFrame, registry: DataFrame, n: int = 7, total_
             )
         ).alias("_cell"),
     ).select("prname", "date", "_cell.*")
-    dates = number_rows(cells.select("date").distinct(), ["date"], "_date_no")
+    dates = number_dates(cells, "date", "_date_no")
     cells = cells.join(F.broadcast(dates), "date")
     cells = with_row_order(cells, "prname", registry, "row_order", total_label)
     return cells.select(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sitrep.functions import round_half_even, safe_ratio
 from sitrep.operators.cleaning import clamped_percent, imputed_count, imputed_percent, non_negative
 from sitrep.operators.joins import expand_grid
-from sitrep.operators.windows import number_rows
+from sitrep.operators.windows import number_dates
 from sitrep.sources.tables import distinct_cases
 
 
@@ -188,7 +188,7 @@ def reporting_completeness(usable: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("days_reported"),
         F.sum(F.col("_all_null_tests").cast("long")).alias("days_null_tests"),
     )
-    feed = number_rows(day.select("date").distinct(), ["date"], "_no")
+    feed = number_dates(day, "date", "_no")
     last_no = feed.agg(F.max("_no")).scalar()
     first = F.broadcast(feed.select(F.col("date").alias("first_date"), F.col("_no").alias("_first_no")))
     last = F.broadcast(feed.select(F.col("date").alias("last_date"), F.col("_no").alias("_last_no")))

@@ -58,7 +58,8 @@ def _window_partition_lists(text: str) -> list[str]:
     """Partition lists of every Window node in a formatted plan (empty string: no partitioning).
 
     Windows ordered by the range-partition id run over one row per partition (the
-    prefix step of a distributed scan) and are left out.
+    prefix step of a distributed scan), and windows ordered by a bare date run over
+    one row per calendar date; both are bounded and left out.
     """
     out = []
     for block in re.split(r"\n\(\d+\) ", text):
@@ -66,7 +67,8 @@ def _window_partition_lists(text: str) -> list[str]:
             args = block.split("Arguments:", 1)[1].strip().splitlines()[0]
             lists = re.findall(r"\[([^\[\]]*)\]", args)
             partition, order = (lists[-2], lists[-1]) if len(lists) >= 2 else ("", "")
-            if not partition.strip() and "_range_part" in order:
+            bounded = "_range_part" in order or re.fullmatch(r"\s*date#\d+ ASC NULLS FIRST\s*", order)
+            if not partition.strip() and bounded:
                 continue
             out.append(partition)
     return out
