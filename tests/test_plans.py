@@ -74,15 +74,32 @@ def _window_partition_lists(text: str) -> list[str]:
     return out
 
 
-@pytest.mark.parametrize("name", ["daily_panel", "daily_panel_reference_fill", "weekly_summary", "case_panel_filled", "reporting_completeness"])
+def _panel(spark, policy):
+    from sitrep.plans.daily_panel import daily_panel
+    from sitrep.sources.lab_feed import read_lab_feed, usable_rows
+
+    usable = usable_rows(read_lab_feed(spark, f"{sf_dir()}/lab_submissions.parquet"))
+    return daily_panel(usable, policy, materialize=False)
+
+
+BUILDERS = {
+    "daily_panel": lambda spark: _panel(spark, "resume"),
+    "daily_panel_reference_fill": lambda spark: _panel(spark, "freeze"),
+    "weekly_summary": lambda spark: jobs.weekly_summary(spark, sf_dir()),
+    "case_panel_filled": lambda spark: jobs.case_panel_filled(spark, sf_dir()),
+    "reporting_completeness": lambda spark: jobs.reporting_completeness(spark, sf_dir()),
+}
+
+
+@pytest.mark.parametrize("name", sorted(BUILDERS))
 def test_windows_over_fact_rows_are_partitioned(spark, name):
-    text = formatted(getattr(jobs, name)(spark, sf_dir()))
+    text = formatted(BUILDERS[name](spark))
     windows = _window_partition_lists(text)
     assert windows, name
     assert all(p.strip() for p in windows), (name, windows)
 
 
 def test_panel_accumulates_within_jurisdiction_days(spark):
-    text = formatted(jobs.daily_panel(spark, sf_dir()))
+    text = formatted(_panel(spark, "resume"))
     partitions = _window_partition_lists(text)
     assert any("Jurisdiction" in p and "Date" in p for p in partitions)
