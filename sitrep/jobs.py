@@ -25,7 +25,7 @@ from sitrep.plans import quality as quality_plan
 from sitrep.plans import report_tables
 from sitrep.plans import seven_day
 from sitrep.plans import weekly as weekly_plan
-from sitrep.session import shared_dir
+from sitrep.session import cut_lineage, shared_dir
 from sitrep.sources.case_sheet import read_case_sheet, typed_case_rows
 from sitrep.sources.dimensions import load_dimension
 from sitrep.sources.lab_feed import TYPED_COLUMNS, ingest, quarantined_rows, read_lab_feed, usable_rows
@@ -177,7 +177,7 @@ def recent_cases_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publishes the wide recent-cases table (one column per date and measure) and returns its cells."""
     cells = cases_plan.recent_cases_cells(_cases(spark, tables_dir), read_table(spark, tables_dir, "jurisdiction_codes"))
     path = output_dir(spark, "recent_cases_wide", tables_dir)
-    cells = cells.checkpoint()
+    cells = cut_lineage(cells)
     write_report(cases_plan.recent_cases_wide(cells), path)
     return cells
 

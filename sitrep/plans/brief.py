@@ -23,6 +23,7 @@ from sitrep.functions import as_date
 from sitrep.plans import cases as cases_plan
 from sitrep.plans import daily_panel as panel_plan
 from sitrep.plans import report_tables, seven_day, weekly
+from sitrep.session import cut_lineage
 from sitrep.sources.sinks import is_published, publish_once, read_report
 
 #: Products in publication order, with the format each is published in.
@@ -98,7 +99,7 @@ def _builders(inputs: BriefInputs, as_of) -> dict[str, Callable[[], DataFrame]]:
         return report_tables.situation_table(rates(), cumulative, summary(), positivity(), inputs.registry, header)
 
     def recent_wide():
-        cells = cases_plan.recent_cases_cells(inputs.cases, inputs.registry).checkpoint()
+        cells = cut_lineage(cases_plan.recent_cases_cells(inputs.cases, inputs.registry))
         return cases_plan.recent_cases_wide(cells)
 
     return {

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 LOCAL_KEY = "sitrep.localWorkDir"
@@ -58,3 +58,13 @@ def shared_dir(spark: SparkSession) -> str:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
     return path
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read back (a reliable checkpoint).
+
+    Used where a result is read more than once or where a write replaces the files
+    the plan reads. Makes sure the session has its checkpoint folder first.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

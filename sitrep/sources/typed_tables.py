@@ -23,6 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitrep.session import cut_lineage
 from sitrep.sources.sinks import is_published
 
 PART = "part_month"
@@ -59,7 +60,7 @@ def merge_into(spark: SparkSession, delivery: DataFrame, path: str, keys: Sequen
     months = delivered.select(PART).distinct()
     current = spark.read.parquet(path).join(F.broadcast(months), PART, "left_semi")
     kept = current.join(delivered.select(*keys), list(keys), "left_anti")
-    merged = kept.unionByName(delivered.select(*current.columns)).checkpoint(eager=True)
+    merged = cut_lineage(kept.unionByName(delivered.select(*current.columns)))
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitrep.session import cut_lineage
 from sitrep.sources.sinks import is_published
 from sitrep.sources.tables import CASE_COLUMNS, CASE_SCHEMA
 
@@ -49,7 +50,7 @@ class LatestRowSink:
         if is_published(spark, self.path):
             current = spark.read.parquet(self.path)
             merged = current.join(changed.select("prname"), "prname", "left_anti").unionByName(changed)
-        merged.select(*CASE_COLUMNS).checkpoint(eager=True).write.mode("overwrite").parquet(self.path)
+        cut_lineage(merged.select(*CASE_COLUMNS)).write.mode("overwrite").parquet(self.path)
 
 
 def run_case_stream(stream: DataFrame, path: str, checkpoint: str, until_caught_up: bool = True):
