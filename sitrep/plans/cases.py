@@ -227,12 +227,11 @@ def trend_series(cases: DataFrame, entity: str = TOTAL_LABEL, n: int = 14) -> Da
     rows = distinct_cases(cases.where(F.col("prname") == F.lit(entity)), cluster_by_entity=False)
     recent = rows.orderBy(F.col("date").desc()).limit(n)
     measures = ["numtoday", "numdeathstoday", "numactive"]
-    ceilings = cases.agg(*[F.max(m).alias(m) for m in measures])
+    ceilings = to_long(cases.agg(*[F.max(m).alias(m) for m in measures]), [], measures, "measure", "ceiling")
     long = to_long(recent, ["date"], measures, "measure", "value")
-    ceiling = F.when(F.col("measure") == "numtoday", ceilings.select("numtoday").scalar())
-    for m in measures[1:]:
-        ceiling = ceiling.when(F.col("measure") == m, ceilings.select(m).scalar())
-    return long.select("measure", "date", "value", format_date("date", "axis").alias("axis_label"), ceiling.alias("ceiling"))
+    return long.join(F.broadcast(ceilings), "measure").select(
+        "measure", "date", "value", format_date("date", "axis").alias("axis_label"), "ceiling"
+    )
 
 
 def case_growth_fit(cases: DataFrame, days: int = 14) -> DataFrame:
