@@ -57,26 +57,31 @@ def default_run_date(usable: DataFrame):
 
 
 def seven_day_summary(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Testing metrics per jurisdiction and nationally for the seven report dates ending two days before the run date."""
     usable = _usable(spark, tables_dir)
     as_of = default_run_date(usable) if as_of is None else as_of
     return seven_day.seven_day_summary(usable, read_table(spark, tables_dir, "population"), as_of)
 
 
 def rolling_seven_day_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The seven-day summary for every run date of the feed's history, for a backfilled series."""
     return seven_day.rolling_seven_day_summary(_usable(spark, tables_dir), read_table(spark, tables_dir, "population"))
 
 
 def seven_day_summary_as_known(spark: SparkSession, tables_dir: str, as_of=AS_KNOWN_RUN_DATE) -> DataFrame:
+    """The seven-day summary as it could have been published on the run date, beside the final figures."""
     return seven_day.seven_day_summary_as_known(
         _usable(spark, tables_dir), read_table(spark, tables_dir, "population"), as_of
     )
 
 
 def daily_panel(spark: SparkSession, tables_dir: str, gap_policy: str = "resume") -> DataFrame:
+    """The repaired, gap-free daily panel with running totals, the seed series and national rows."""
     return panel_plan.daily_panel(_usable(spark, tables_dir), gap_policy)
 
 
 def daily_panel_reference_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily panel with totals frozen at a gap and carried down the table across jurisdictions."""
     return panel_plan.daily_panel(_usable(spark, tables_dir), "freeze")
 
 
@@ -100,6 +105,7 @@ def daily_cumulative_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cumulative_positivity_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cumulative percent positive and tests per thousand people for every jurisdiction and panel date."""
     return panel_plan.cumulative_positivity(
         panel_plan.daily_panel(_usable(spark, tables_dir)), read_table(spark, tables_dir, "population")
     )
@@ -110,26 +116,32 @@ def _weekly(spark: SparkSession, tables_dir: str, cutoff=WEEKLY_CUTOFF, weeks: i
 
 
 def weekly_summary(spark: SparkSession, tables_dir: str, cutoff=WEEKLY_CUTOFF, weeks: int = WEEKS_KEPT) -> DataFrame:
+    """Sunday-to-Saturday weekly testing summary, last twelve complete weeks from the cut-off."""
     return _weekly(spark, tables_dir, cutoff, weeks)
 
 
 def week_over_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each jurisdiction's latest two weeks side by side, with relative changes."""
     return weekly_plan.week_over_week(_weekly(spark, tables_dir))
 
 
 def latest_week_positivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest weekly positivity per jurisdiction as percent text, under a header naming the week."""
     return weekly_plan.latest_week_positivity(_weekly(spark, tables_dir))
 
 
 def weekly_summary_full_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weekly summary over every complete week, with no cut-off and no limit on weeks."""
     return _weekly(spark, tables_dir, None, None)
 
 
 def weekly_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Week-over-week changes for every week of every jurisdiction."""
     return weekly_plan.weekly_change_history(_weekly(spark, tables_dir, None, None))
 
 
 def week_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The week, its labels and its status for every observed report date."""
     return weekly_plan.week_calendar(_usable(spark, tables_dir))
 
 
@@ -138,18 +150,22 @@ def _cases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_case_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest day's case counts per jurisdiction with population and new cases per 100,000."""
     return cases_plan.latest_case_rates(_cases(spark, tables_dir), read_table(spark, tables_dir, "population"))
 
 
 def case_rate_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New cases and deaths per 100,000 for every jurisdiction and day."""
     return cases_plan.case_rate_history(_cases(spark, tables_dir), read_table(spark, tables_dir, "population"))
 
 
 def weekly_case_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly new cases and deaths per jurisdiction with a rate per 100,000."""
     return cases_plan.weekly_case_summary(_cases(spark, tables_dir), read_table(spark, tables_dir, "population"))
 
 
 def deaths_ltc_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each jurisdiction's latest deaths that occurred in long-term care."""
     return cases_plan.deaths_ltc_share(
         _cases(spark, tables_dir),
         read_table(spark, tables_dir, "facility_deaths"),
@@ -158,18 +174,22 @@ def deaths_ltc_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_case_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each jurisdiction's case rows on its own seven latest dates."""
     return cases_plan.latest_case_rows(_cases(spark, tables_dir))
 
 
 def cases_long(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The case sheet as one row per jurisdiction, date and measure."""
     return cases_plan.cases_long(_cases(spark, tables_dir))
 
 
 def case_panel_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The case sheet completed to every day, cumulative counts carried over missing days."""
     return cases_plan.case_panel_filled(_cases(spark, tables_dir))
 
 
 def report_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The display order of every jurisdiction in the registry or the case sheet."""
     return cases_plan.report_order(read_table(spark, tables_dir, "jurisdiction_codes"), _cases(spark, tables_dir))
 
 
@@ -183,10 +203,12 @@ def recent_cases_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trend_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chart data: the national fourteen latest days of new cases, new deaths and active cases."""
     return cases_plan.trend_series(_cases(spark, tables_dir))
 
 
 def case_growth_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares growth rate and doubling time of each jurisdiction's recent new cases."""
     return cases_plan.case_growth_fit(_cases(spark, tables_dir))
 
 
@@ -195,46 +217,57 @@ def _ingested(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repaired_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each submission with positives and percent filled in from each other and negatives clamped."""
     return lab_plan.repaired_submissions(_ingested(spark, tables_dir))
 
 
 def running_test_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cumulative repaired tests and positives per jurisdiction and report date."""
     return lab_plan.running_test_totals(lab_plan.repaired_submissions(_ingested(spark, tables_dir)))
 
 
 def national_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """National daily tests, positives and percent positive from the repaired submissions."""
     return lab_plan.national_daily_totals(lab_plan.repaired_submissions(_ingested(spark, tables_dir)))
 
 
 def entity_date_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The jurisdiction-by-observed-date grid with each pair's number of usable reports."""
     return lab_plan.entity_date_grid(_usable(spark, tables_dir))
 
 
 def strict_entity_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-time strict totals per jurisdiction of the unclamped feed."""
     return lab_plan.strict_entity_totals(_usable(spark, tables_dir))
 
 
 def lab_case_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily lab positives beside daily new cases, to find feeds that disagree."""
     return lab_plan.lab_case_reconciliation(_ingested(spark, tables_dir), _cases(spark, tables_dir))
 
 
 def duplicate_submission_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jurisdiction-days with several submissions, how many are resends, and their totals."""
     return lab_plan.duplicate_submission_report(_usable(spark, tables_dir))
 
 
 def reporting_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How completely and how recently each jurisdiction reports."""
     return lab_plan.reporting_completeness(_usable(spark, tables_dir))
 
 
 def lab_feed_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the raw lab feed breaking each data-quality rule."""
     return quality_plan.lab_feed_validation(read_lab_feed(spark, table_path(tables_dir, "lab_submissions")))
 
 
 def case_sheet_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Case-sheet rows breaking consistency rules."""
     return quality_plan.case_sheet_validation(_cases(spark, tables_dir))
 
 
 def name_alignment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every jurisdiction name or code in any source, where it occurs, and whether it clashes."""
     return quality_plan.name_alignment_report(
         read_lab_feed(spark, table_path(tables_dir, "lab_submissions")),
         _cases(spark, tables_dir),
@@ -245,10 +278,12 @@ def name_alignment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_daily_test_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quantiles of tests per submission per jurisdiction, for plausibility bounds."""
     return distributions.daily_test_quantiles(_ingested(spark, tables_dir))
 
 
 def approx_update_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distribution of days from report to last update per jurisdiction."""
     return distributions.update_delay_quantiles(_ingested(spark, tables_dir))
 
 

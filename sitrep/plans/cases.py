@@ -17,7 +17,7 @@ from sitrep.functions import format_count, format_date, per_capita, safe_ratio,
 from sitrep.operators.aggregates import column_max
 from sitrep.operators.joins import enrich
 from sitrep.operators.ordering import TOTAL_LABEL, order_keys, with_row_order
-from sitrep.operators.reshape import to_long
+from sitrep.operators.reshape import to_long, to_wide
 from sitrep.operators.windows import last_n_per_group, number_dates, number_rows
 from sitrep.sources.tables import CASE_COLUMNS, distinct_cases
 
@@ -210,12 +210,7 @@ def recent_cases_wide(cells: DataFrame) -> DataFrame:
     the jurisdictions' latest dates, so its length is bounded by the calendar span.
     """
     headers = [r["header"] for r in cells.select("col_order", "header").distinct().orderBy("col_order").collect()]
-    return (
-        cells.groupBy("row_order", "Location")
-        .pivot("header", headers)
-        .agg(F.first("value"))
-        .select("row_order", "Location", *[F.col(f"`{h}`") for h in headers])
-    )
+    return to_wide(cells, ["row_order", "Location"], "header", "value", headers)
 
 
 def trend_series(cases: DataFrame, entity: str = TOTAL_LABEL, n: int = 14) -> DataFrame:
