@@ -10,6 +10,7 @@ import datetime as dt
 import random
 from collections import defaultdict
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from sitrep.operators.reshape import to_long
 from sitrep.operators.windows import carry_across_keys, number_rows
 from sitrep.plans import cases as cases_plan
 from sitrep.plans import daily_panel as panel_plan
+from sitrep.sources.lab_feed import usable_rows
 from sitrep.sources.tables import CASE_SCHEMA
 
 SLOW = settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -111,3 +113,18 @@ def test_to_long_inverts_by_pivot(spark):
 def test_to_long_keeps_nulls(spark):
     df = spark.createDataFrame([("a", None, 2)], "k string, x long, y long")
     assert rowset(to_long(df, ["k"], ["x", "y"])) == [("a", "x", None), ("a", "y", 2)]
+
+
+@pytest.mark.parametrize("policy", ["resume", "freeze"])
+def test_mass_resends_expand_in_chunks(spark, policy):
+    # made-up feed: one submission resent 250 times, another unknown one resent 40 times
+    rows = list(fx.H1) + [("Alberta", "2021-03-02", 7, 1, None)] * 250 + [("Yukon", "2021-03-03", None, 2, None)] * 40
+    usable = usable_rows(fx.lab_raw(spark, rows))
+    whole = panel_plan.daily_panel(usable, policy, copies_per_task=10**6)
+    chunked = panel_plan.daily_panel(usable, policy, copies_per_task=7)
+    assert rowset(chunked) == rowset(whole)
+    alberta = sorted(
+        r.cum_tests_performed for r in whole.collect() if r.Jurisdiction == "Alberta" and r.Date == dt.date(2021, 3, 2)
+    )
+    # the resends (7 tests) sort before the 200-test report of the same day
+    assert alberta == [1000 + 7 * i for i in range(1, 251)] + [1000 + 7 * 250 + 200]
