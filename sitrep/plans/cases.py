@@ -35,7 +35,7 @@ def latest_case_rates(cases: DataFrame, population: DataFrame) -> DataFrame:
     did not report on it is absent.
     """
     latest = cases.where(F.col("date") == column_max(cases, "date"))
-    rows = distinct_cases(latest, cluster_by_entity=False)
+    rows = distinct_cases(latest)
     return _population(rows, population).select(
         "prname",
         "date",
@@ -51,7 +51,7 @@ def latest_case_rates(cases: DataFrame, population: DataFrame) -> DataFrame:
 
 def case_rate_history(cases: DataFrame, population: DataFrame) -> DataFrame:
     """New cases and deaths per 100,000 for every jurisdiction and day."""
-    rows = _population(distinct_cases(cases, cluster_by_entity=False), population)
+    rows = _population(distinct_cases(cases), population)
     return rows.select(
         "prname",
         "date",
@@ -69,7 +69,7 @@ def weekly_case_summary(cases: DataFrame, population: DataFrame) -> DataFrame:
     Partial weeks at either end are kept; ``days_reported`` says how many days a week holds.
     """
     weekly = (
-        distinct_cases(cases, cluster_by_entity=False)
+        distinct_cases(cases)
         .withColumn("week_start", week_start("date"))
         .groupBy("prname", "week_start")
         .agg(
@@ -96,7 +96,7 @@ def deaths_ltc_share(cases: DataFrame, facility: DataFrame, registry: DataFrame)
     the facility sheet is matched on it exactly. Shares above 1 are kept: the two
     sheets come from different sources.
     """
-    latest = distinct_cases(cases.where(F.col("date") == column_max(cases, "date")), cluster_by_entity=False)
+    latest = distinct_cases(cases.where(F.col("date") == column_max(cases, "date")))
     coded = enrich(latest, registry, "prname", "jurisdiction", [F.col("code").alias("_code")]).withColumn(
         "code", F.coalesce("_code", "prname")
     )
@@ -114,7 +114,7 @@ def latest_case_rows(cases: DataFrame, n: int = 7) -> DataFrame:
 
 def cases_long(cases: DataFrame) -> DataFrame:
     """One row per jurisdiction, date and measure; NULL values kept as rows."""
-    return to_long(distinct_cases(cases, cluster_by_entity=False), ["prname", "date"], CASE_MEASURES, "measure", "value")
+    return to_long(distinct_cases(cases), ["prname", "date"], CASE_MEASURES, "measure", "value")
 
 
 def case_panel_filled(cases: DataFrame) -> DataFrame:
@@ -219,7 +219,7 @@ def trend_series(cases: DataFrame, entity: str = TOTAL_LABEL, n: int = 14) -> Da
     Each point carries its axis label (``Mar-03``) and the chart ceiling, the largest
     value of the measure over every row of the sheet. Negative revisions are kept.
     """
-    rows = distinct_cases(cases.where(F.col("prname") == F.lit(entity)), cluster_by_entity=False)
+    rows = distinct_cases(cases.where(F.col("prname") == F.lit(entity)))
     recent = rows.orderBy(F.col("date").desc()).limit(n)
     measures = ["numtoday", "numdeathstoday", "numactive"]
     ceilings = to_long(cases.agg(*[F.max(m).alias(m) for m in measures]), [], measures, "measure", "ceiling")

@@ -129,7 +129,7 @@ def lab_case_reconciliation(ingested: DataFrame, cases: DataFrame) -> DataFrame:
         .groupBy("jurisdiction", F.col("report_day").alias("date"))
         .agg(F.sum("tests_performed").alias("lab_tests"), F.sum("_pos").alias("lab_positives"))
     )
-    case = distinct_cases(cases, cluster_by_entity=False).select(
+    case = distinct_cases(cases).select(
         F.col("prname").alias("jurisdiction"), "date", F.col("numtoday").alias("case_new")
     )
     return lab.join(case, ["jurisdiction", "date"], "full").select(

@@ -71,16 +71,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return sized_broadcast(df) if name in DIMENSIONS else df
 
 
-def distinct_cases(cases: DataFrame, cluster_by_entity: bool = True) -> DataFrame:
+def distinct_cases(cases: DataFrame) -> DataFrame:
     """Case rows with identical repeats counted once, NULL keys dropped.
 
     Repeats of a (prname, date) are identical copies, so deduplicating on the key is
-    enough. With ``cluster_by_entity`` the rows are first hash-partitioned by
-    ``prname``; that partitioning also satisfies the dedup and any later window or
-    aggregate per ``prname``, so those run without another shuffle. The case sheet
-    has one row per entity and day, so no entity is hot.
+    enough. The deduplication is a partial aggregate: copies collapse map-side
+    before anything is shuffled, so even a large group of copies of one row costs
+    one row per task. Windows and aggregates per ``prname`` then shuffle the distinct
+    rows, at most one per jurisdiction and day.
     """
     keyed = cases.where(F.col("prname").isNotNull() & F.col("date").isNotNull())
-    if cluster_by_entity:
-        keyed = keyed.repartition("prname")
     return keyed.dropDuplicates(["prname", "date"])
