@@ -375,3 +375,8 @@ def deaths_table(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "facility_deaths"),
         read_table(spark, tables_dir, "jurisdiction_codes"),
     )
+
+
+def site_weekly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly tests, positives and positivity per jurisdiction and testing site."""
+    return weekly_plan.site_weekly_summary(_ingested(spark, tables_dir))
