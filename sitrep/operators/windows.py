@@ -35,6 +35,46 @@ def running_total(
     return df.withColumns({out: F.coalesce(F.sum(F.coalesce(col_of(src), F.lit(0))).over(w), F.lit(0)) for out, src in cols.items()})
 
 
+def fill_forward(
+    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], cols: Sequence[str], across_keys: bool = False
+) -> DataFrame:
+    """Replace NULLs in ``cols`` by the last non-NULL value before them in ``order``.
+
+    Per key by default. With ``across_keys`` a key whose first rows are NULL takes
+    the last value of the keys before it (in key order), the way a fill down a table
+    sorted by key behaves; that carry runs on one row per key
+    (``carry_across_keys``), never as a window over the whole table.
+    """
+    w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = df.withColumns({c: F.last(c, ignorenulls=True).over(w) for c in cols})
+    if not across_keys:
+        return filled
+    last_per_key = filled.groupBy(*keys).agg(
+        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.struct(*[col_of(o) for o in order]))).alias(c) for c in cols]
+    )
+    carried = carry_across_keys(last_per_key, list(keys), list(cols)).select(*keys, *[f"{c}_carried" for c in cols])
+    return filled.join(carried, list(keys), "left").withColumns(
+        {c: F.coalesce(F.col(c), F.col(f"{c}_carried")) for c in cols}
+    ).drop(*[f"{c}_carried" for c in cols])
+
+
+def number_periods(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str = "period_no") -> DataFrame:
+    """Number each key's rows 1.. in ``order``."""
+    return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+
+
+def period_change(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], cols: dict[str, str]) -> DataFrame:
+    """Relative change of each column against the key's previous row: ``(this - last) / last``.
+
+    ``cols`` maps output names to the columns compared; NULL on a key's first row
+    and where the previous value is NULL or 0.
+    """
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumns(
+        {out: F.try_divide(F.col(c) - F.lag(c).over(w), F.lag(c).over(w).cast("double")) for out, c in cols.items()}
+    )
+
+
 def last_n_per_group(
     df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], n: int, rank_col: str | None = None
 ) -> DataFrame:

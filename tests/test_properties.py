@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 import fixtures as fx
 from sitrep.operators.reshape import to_long
-from sitrep.operators.windows import carry_across_keys, number_rows
+from sitrep.operators.windows import carry_across_keys, fill_forward, number_rows
 from sitrep.plans import cases as cases_plan
 from sitrep.plans import daily_panel as panel_plan
 from sitrep.sources.lab_feed import usable_rows
@@ -128,3 +128,26 @@ def test_mass_resends_expand_in_chunks(spark, policy):
     )
     # the resends (7 tests) sort before the 200-test report of the same day
     assert alberta == [1000 + 7 * i for i in range(1, 251)] + [1000 + 7 * 250 + 200]
+
+
+@SLOW
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["a", "b", "c", "d"]), st.integers(1, 6), st.one_of(st.none(), st.integers(0, 9))),
+        min_size=1,
+        max_size=30,
+        unique_by=lambda t: (t[0], t[1]),
+    ),
+    st.booleans(),
+)
+def test_fill_forward_matches_a_scan(spark, rows, across):
+    df = spark.createDataFrame(rows, "k string, d int, v int")
+    got = {(r.k, r.d): r.v for r in fill_forward(df, ["k"], ["d"], ["v"], across_keys=across).collect()}
+    expected, carried = {}, None
+    for k in sorted({r[0] for r in rows}):
+        last = carried if across else None
+        for _, d, v in sorted(r for r in rows if r[0] == k):
+            last = v if v is not None else last
+            expected[(k, d)] = last
+        carried = last if last is not None else carried
+    assert got == expected
