@@ -159,3 +159,14 @@ def test_clean_names_and_levels(spark):
     assert clean_names(df).columns == ["report_date", "deaths_in_ltc"]
     ranked = order_by_levels(df.toDF("name", "n"), "name", ["Alberta", "Yukon"]).collect()
     assert {r.name: r.row_order for r in ranked} == {"Alberta": 1, "Yukon": 2, "Canada": None}
+
+
+def test_case_sheet_csv_export_round_trip(spark, tmp_path):
+    from sitrep.sources.case_sheet import read_case_sheet
+
+    cases = fx.cases(spark)
+    path = str(tmp_path / "cases_csv")
+    write_report(cases, path, "csv")
+    back = read_case_sheet(spark, path, "csv")
+    assert back.columns == CASE_COLUMNS
+    assert rowset(back) == rowset(cases.select(*CASE_COLUMNS))
