@@ -120,10 +120,10 @@ def with_imputed_positives(df: DataFrame, out: str = "positives") -> DataFrame:
     )
 
 
-def merge_delivery(spark: SparkSession, delivery: DataFrame, table: str) -> None:
+def merge_delivery(spark: SparkSession, delivery: DataFrame, table: str, granularity: str = "month") -> None:
     """Merge a raw delivery of the feed into the typed table at ``table`` by ``submission_id``.
 
     The delivery is typed the same way as a first ingest (usable rows, one per id);
     a delivered id replaces the stored row, a new id is inserted, none is deleted.
     """
-    merge_into(spark, ingest(delivery), table, ["submission_id"], "report_day")
+    merge_into(spark, ingest(delivery), table, ["submission_id"], "report_day", granularity)

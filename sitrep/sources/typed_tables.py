@@ -1,15 +1,19 @@
 """Typed tables on shared storage: first ingest, in-place merges and dimension checks.
 
-A typed table is a Parquet folder partitioned by ``part_month`` (``yyyy-MM`` of the
-row's report date), a value that never changes for a given key. A merge rewrites
-only the months a delivery touches, using dynamic partition overwrite:
+A typed table is a Parquet folder partitioned by ``part_period``, the month
+(``yyyy-MM``, the default) or the day (``yyyy-MM-dd``) of the row's report date, a
+value that never changes for a given key. A merge rewrites only the periods a
+delivery touches, using dynamic partition overwrite:
 
-1. read the touched months of the table (partition pruning through a semi-join on
-   the delivery's months, so no list passes through the driver),
+1. read the touched periods of the table (partition pruning through a semi-join on
+   the delivery's periods, so no list passes through the driver),
 2. drop the rows whose key the delivery carries and add the delivered rows,
 3. cut the lineage with a reliable checkpoint, so the write does not read the files
    it replaces,
-4. overwrite just those months.
+4. overwrite just those periods.
+
+Months suit batch deliveries; on a very large table fed by frequent small batches,
+day periods keep each merge's rewrite to the days it touches.
 
 Merging is idempotent: replaying a delivery, or rerunning one after a stop, yields
 the same table. A table format with transactional MERGE (Delta Lake, Iceberg) would
@@ -26,20 +30,23 @@ from pyspark.sql import functions as F
 from sitrep.session import cut_lineage
 from sitrep.sources.sinks import is_published
 
-PART = "part_month"
+PART = "part_period"
+GRANULARITY = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}
 
 
-def _months(date_col: str):
-    return F.date_format(F.col(date_col), "yyyy-MM")
+def period_of(date_col, granularity: str = "month"):
+    """The partition value of a date: its month or its day as text."""
+    col = F.col(date_col) if isinstance(date_col, str) else date_col
+    return F.date_format(col, GRANULARITY[granularity])
 
 
 def _dedupe_on_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.dropDuplicates(list(keys))
 
 
-def write_typed(df: DataFrame, path: str, date_col: str) -> None:
+def write_typed(df: DataFrame, path: str, date_col: str, granularity: str = "month") -> None:
     """Write ``df`` as the whole typed table at ``path`` (replacing any previous one)."""
-    df.withColumn(PART, _months(date_col)).write.mode("overwrite").partitionBy(PART).parquet(path)
+    df.withColumn(PART, period_of(date_col, granularity)).write.mode("overwrite").partitionBy(PART).parquet(path)
 
 
 def read_typed(spark: SparkSession, path: str) -> DataFrame:
@@ -47,18 +54,20 @@ def read_typed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(PART)
 
 
-def merge_into(spark: SparkSession, delivery: DataFrame, path: str, keys: Sequence[str], date_col: str) -> None:
+def merge_into(
+    spark: SparkSession, delivery: DataFrame, path: str, keys: Sequence[str], date_col: str, granularity: str = "month"
+) -> None:
     """Upsert ``delivery`` into the typed table at ``path`` by ``keys``.
 
     Present keys take the delivered row, new keys are inserted, nothing is deleted.
     Creates the table when it does not exist yet.
     """
-    delivered = _dedupe_on_key(delivery, keys).withColumn(PART, _months(date_col))
+    delivered = _dedupe_on_key(delivery, keys).withColumn(PART, period_of(date_col, granularity))
     if not is_published(spark, path):
         delivered.write.mode("overwrite").partitionBy(PART).parquet(path)
         return
-    months = delivered.select(PART).distinct()
-    current = spark.read.parquet(path).join(F.broadcast(months), PART, "left_semi")
+    periods = delivered.select(PART).distinct()
+    current = spark.read.parquet(path).join(F.broadcast(periods), PART, "left_semi")
     kept = current.join(delivered.select(*keys), list(keys), "left_anti")
     merged = cut_lineage(kept.unionByName(delivered.select(*current.columns)))
     (

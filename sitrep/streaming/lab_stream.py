@@ -22,7 +22,7 @@ from sitrep.functions import week_start
 from sitrep.plans.lab_products import daily_lab_totals, national_daily_totals, repaired_submissions
 from sitrep.sources.lab_feed import LAB_SCHEMA, ingest, quarantined_rows, usable_rows, with_imputed_positives
 from sitrep.sources.sinks import write_report
-from sitrep.sources.typed_tables import PART, merge_into, read_typed
+from sitrep.sources.typed_tables import PART, merge_into, period_of, read_typed
 
 
 def read_feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -33,10 +33,10 @@ def read_feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: i
     return reader.parquet(landing)
 
 
-def _touched(table: DataFrame, keys: DataFrame, date_col: str) -> DataFrame:
-    """Rows of ``table`` whose keys appear in ``keys``; months pruned first."""
-    months = keys.select(F.date_format(date_col, "yyyy-MM").alias(PART)).distinct()
-    return table.join(F.broadcast(months), PART, "left_semi").join(keys, keys.columns, "left_semi")
+def _touched(table: DataFrame, keys: DataFrame, date_col: str, granularity: str) -> DataFrame:
+    """Rows of ``table`` whose keys appear in ``keys``; partitions pruned first."""
+    periods = keys.select(period_of(date_col, granularity).alias(PART)).distinct()
+    return table.join(F.broadcast(periods), PART, "left_semi").join(keys, keys.columns, "left_semi")
 
 
 class LabStreamSink:
@@ -44,11 +44,15 @@ class LabStreamSink:
 
     ``folder`` holds ``submissions`` (typed table), ``quarantine`` (one folder per
     batch, overwritten on replay) and the totals tables that are switched on.
+    ``granularity`` is the typed tables' partition period, ``month`` or ``day``.
     """
 
-    def __init__(self, folder: str, daily: bool = False, national: bool = False, weekly: bool = False):
+    def __init__(
+        self, folder: str, daily: bool = False, national: bool = False, weekly: bool = False, granularity: str = "month"
+    ):
         self.folder = folder
         self.daily, self.national, self.weekly = daily, national, weekly
+        self.granularity = granularity
 
     @property
     def submissions(self) -> str:
@@ -59,7 +63,7 @@ class LabStreamSink:
         batch = batch.persist()
         try:
             write_report(quarantined_rows(batch), f"{self.folder}/quarantine/batch_id={batch_id}")
-            merge_into(spark, ingest(batch), self.submissions, ["submission_id"], "report_day")
+            merge_into(spark, ingest(batch), self.submissions, ["submission_id"], "report_day", self.granularity)
             usable = usable_rows(batch)
             if self.daily or self.national:
                 self._refresh_days(spark, usable)
@@ -74,27 +78,24 @@ class LabStreamSink:
     def _refresh_days(self, spark: SparkSession, usable: DataFrame) -> None:
         if self.daily:
             keys = usable.select("jurisdiction", F.col("report_day")).distinct()
-            rows = _touched(self._typed(spark), keys, "report_day").drop(PART)
+            rows = _touched(self._typed(spark), keys, "report_day", self.granularity).drop(PART)
             totals = daily_lab_totals(repaired_submissions(rows))
-            merge_into(spark, totals, f"{self.folder}/daily_totals", ["jurisdiction", "date"], "date")
+            merge_into(spark, totals, f"{self.folder}/daily_totals", ["jurisdiction", "date"], "date", self.granularity)
         if self.national:
             days = usable.select("report_day").distinct()
-            rows = _touched(self._typed(spark), days, "report_day").drop(PART)
+            rows = _touched(self._typed(spark), days, "report_day", self.granularity).drop(PART)
             totals = national_daily_totals(repaired_submissions(rows))
-            merge_into(spark, totals, f"{self.folder}/national_totals", ["date"], "date")
+            merge_into(spark, totals, f"{self.folder}/national_totals", ["date"], "date", self.granularity)
 
     def _refresh_weeks(self, spark: SparkSession, usable: DataFrame) -> None:
         weeks = usable.select("jurisdiction", week_start("report_day").alias("week_start")).distinct()
-        months = weeks.select(
-            F.explode(
-                F.array_distinct(
-                    F.array(F.date_format("week_start", "yyyy-MM"), F.date_format(F.date_add("week_start", 6), "yyyy-MM"))
-                )
-            ).alias(PART)
+        days = F.sequence(F.col("week_start"), F.date_add("week_start", 6))
+        periods = weeks.select(
+            F.explode(F.array_distinct(F.transform(days, lambda d: period_of(d, self.granularity)))).alias(PART)
         ).distinct()
         rows = (
             self._typed(spark)
-            .join(F.broadcast(months), PART, "left_semi")
+            .join(F.broadcast(periods), PART, "left_semi")
             .withColumn("week_start", week_start("report_day"))
             .join(weeks, ["jurisdiction", "week_start"], "left_semi")
         )
@@ -103,7 +104,9 @@ class LabStreamSink:
             F.sum("tests_performed").alias("tests"),
             F.sum("positives").alias("positives"),
         )
-        merge_into(spark, totals, f"{self.folder}/weekly_totals", ["jurisdiction", "week_start"], "week_start")
+        merge_into(
+            spark, totals, f"{self.folder}/weekly_totals", ["jurisdiction", "week_start"], "week_start", self.granularity
+        )
 
 
 def run_lab_stream(

@@ -66,16 +66,17 @@ def test_ingest_quarantines_and_deduplicates(spark, tmp_path):
     assert rowset(read_typed(spark, path)) == first
 
 
-def test_merges_are_idempotent_and_cut_independent(spark, tmp_path):
+@pytest.mark.parametrize("granularity", ["month", "day"])
+def test_merges_are_idempotent_and_cut_independent(spark, tmp_path, granularity):
     raw = _feed(spark)
     whole = rowset(ingest(raw))
     for i, cut in enumerate(["2021-03-02", "2021-03-05"]):
         path = str(tmp_path / f"merged{i}")
         early = raw.where(f"substring(report_date, 1, 10) <= '{cut}'")
         late = raw.where(f"substring(report_date, 1, 10) >= '2021-03-02'")
-        merge_delivery(spark, early, path)
-        merge_delivery(spark, late, path)
-        merge_delivery(spark, late, path)
+        merge_delivery(spark, early, path, granularity)
+        merge_delivery(spark, late, path, granularity)
+        merge_delivery(spark, late, path, granularity)
         assert rowset(read_typed(spark, path).select(*TYPED_COLUMNS)) == whole
 
 
