@@ -47,7 +47,6 @@ def main(argv: list[str] | None = None) -> None:
         write_report(result, args.out, args.format)
     else:
         result.show(args.show, truncate=False)
-    spark.stop()
 
 
 if __name__ == "__main__":
