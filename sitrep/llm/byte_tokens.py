@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +19,8 @@ from pyspark.sql import types as T
 from sitrep.llm.chunks import CHUNK_BYTES, ask_buckets, in_chunks, pack, unpack
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+MATCHES = regex.compile(SPLIT).findall
+WHITE_RUN = re.compile(r"\s\s|\0")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -40,13 +43,23 @@ def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
     return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)]
 
 
+def cut_words(text: str) -> list[str]:
+    """A text in words that ``SPLIT`` never joins: cut before single spaces and around single line ends.
+
+    ``SPLIT`` gives a space to the word after it and keeps runs of white space together, so a
+    text that has such runs is cut by ``SPLIT`` itself.
+    """
+    if WHITE_RUN.search(text):
+        return MATCHES(text)
+    return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+
+
 def encode_corpus(
-    docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text", split: str = SPLIT,
-    chunk_bytes: int = CHUNK_BYTES,
+    docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text", chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
     """``(doc_id, tokens)``: every text's token ids as little-endian unsigned 32-bit integers.
 
-    Texts are cut into words by ``split``. Each chunk of documents sends its distinct words
+    Texts are cut into words, and words by ``SPLIT``. Each chunk of documents sends its distinct words
     to their buckets, a bucket encodes each of its words once, and the chunk puts the ids
     back in the order of its words. No special tokens are made: their spellings are
     ordinary text. NULL and empty texts have no tokens. Rows with a NULL id or a repeated
@@ -57,8 +70,8 @@ def encode_corpus(
 
     def words_of(table: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         """Each document's words as codes, the distinct words by bucket, and their codes in that order."""
-        codes, find = Codes(), regex.compile(split).findall
-        docs = [np.array(list(map(codes.__getitem__, find(t.as_py() or ""))), np.int64) for t in table["text"]]
+        codes = Codes()
+        docs = [np.array(list(map(codes.__getitem__, cut_words(t.as_py() or ""))), np.int64) for t in table["text"]]
         words = np.array(list(codes), object)
         hashes = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in codes), np.uint64, len(codes))
         own = (hashes % np.uint64(buckets)).astype(np.int64)
@@ -71,7 +84,7 @@ def encode_corpus(
             yield int(bucket), pack(pa.record_batch([pa.array(words, pa.string())], ["word"]))
 
     def answer(asked: list[bytes]) -> list[bytes]:
-        encoding = tiktoken.Encoding("corpus", pat_str=split, mergeable_ranks=ranks, special_tokens={})
+        encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         codes = Codes()
         parts = [[codes[w] for w in unpack([pa.scalar(a)])["word"].to_pylist()] for a in asked]
         tokens = pa.array([encoding.encode_ordinary(w) for w in codes], pa.list_(pa.uint32()))
@@ -101,7 +114,7 @@ def decode_corpus(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token_bytes = {rank: token for token, rank in ranks.items()}
-        for batch in batches:
+        for batch in (b.slice(i, 500) for b in batches for i in range(0, b.num_rows, 500)):
             decoded = [
                 None if t.as_py() is None else b"".join(map(token_bytes.__getitem__, np.frombuffer(t.as_buffer(), "<u4").tolist()))
                 for t in batch.column("tokens")

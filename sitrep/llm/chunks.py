@@ -23,7 +23,7 @@ CHUNK_BYTES = 8 << 20
 def pack(rows: pa.RecordBatch) -> bytes:
     """Rows as one compressed value."""
     out = pa.BufferOutputStream()
-    with pa.ipc.new_stream(out, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+    with pa.ipc.new_stream(out, rows.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as writer:
         writer.write_batch(rows)
     return out.getvalue().to_pybytes()
 
