@@ -55,10 +55,13 @@ def cut_words(text: str) -> list[str]:
 
 
 def encode_corpus(
-    docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text", chunk_bytes: int = CHUNK_BYTES
+    docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text",
+    decoded: bool = False, chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """``(doc_id, tokens)``: every text's token ids as little-endian unsigned 32-bit integers.
 
+    With ``decoded``, a column of that name has the bytes that the ids stand for.
+
     Texts are cut into words, and words by ``SPLIT``. Each chunk of documents sends its distinct words
     to their buckets, a bucket encodes each of its words once, and the chunk puts the ids
     back in the order of its words. No special tokens are made: their spellings are
@@ -87,7 +90,8 @@ def encode_corpus(
         encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         codes = Codes()
         parts = [[codes[w] for w in unpack([pa.scalar(a)])["word"].to_pylist()] for a in asked]
-        tokens = pa.array([encoding.encode_ordinary(w) for w in codes], pa.list_(pa.uint32()))
+        kind = pa.uint16() if encoding.max_token_value < 1 << 16 else pa.uint32()
+        tokens = pa.array([encoding.encode_ordinary(w) for w in codes], pa.list_(kind))
         return [pack(pa.record_batch([tokens.take(pa.array(p))], ["tokens"])) for p in parts]
 
     def use(table: pa.Table, answers: list[bytes]) -> pa.Table:
@@ -99,38 +103,42 @@ def encode_corpus(
             place = np.argsort(order)
             starts, lengths = offsets[:-1][place], np.diff(offsets)[place]
             tokens = [gather(flat, starts[d], lengths[d]).astype("<u4").tobytes() for d in docs]
-        return pa.table({"doc_id": table["doc_id"], "tokens": pa.array(tokens or [b""] * len(docs), pa.binary())})
+        made = {"doc_id": table["doc_id"], "tokens": pa.array(tokens or [b""] * len(docs), pa.binary())}
+        if decoded:
+            made["decoded"] = decode(made["tokens"], ranks)
+        return pa.table(made)
 
-    schema = T.StructType([rows.schema["doc_id"], T.StructField("tokens", T.BinaryType())])
+    names = ["tokens", "decoded"] if decoded else ["tokens"]
+    schema = T.StructType([rows.schema["doc_id"], *[T.StructField(n, T.BinaryType()) for n in names]])
     return ask_buckets(chunks, ask, answer, use, schema)
 
 
-def decode_corpus(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """``encoded`` with a binary column ``decoded``: the bytes of its ``tokens``, joined from the token table.
+def decode(tokens: pa.Array, ranks: dict[bytes, int]) -> pa.Array:
+    """The bytes of each value's tokens, looked up in the token table. NULL stays NULL; an unknown id is an error."""
+    token_bytes = {rank: token for token, rank in ranks.items()}.__getitem__
+    return pa.array(
+        [b"".join(map(token_bytes, np.frombuffer(t.as_buffer(), "<u4").tolist())) if t.is_valid else None for t in tokens],
+        pa.binary(),
+    )
 
-    NULL tokens decode to NULL. An id outside the table is an error.
-    """
-    schema = T.StructType([*[f for f in encoded.schema if f.name != "decoded"], T.StructField("decoded", T.BinaryType())])
+
+def decode_corpus(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """``encoded`` with a binary column ``decoded`` (replacing one of that name) for its ``tokens``."""
+    kept = [f for f in encoded.schema if f.name != "decoded"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token_bytes = {rank: token for token, rank in ranks.items()}
         for batch in (b.slice(i, 500) for b in batches for i in range(0, b.num_rows, 500)):
-            decoded = [
-                None if t.as_py() is None else b"".join(map(token_bytes.__getitem__, np.frombuffer(t.as_buffer(), "<u4").tolist()))
-                for t in batch.column("tokens")
-            ]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(decoded, pa.binary()) if f.name == "decoded" else batch.column(f.name) for f in schema], names=schema.names
-            )
+            columns = [*[batch.column(f.name) for f in kept], decode(batch.column("tokens"), ranks)]
+            yield pa.RecordBatch.from_arrays(columns, [*[f.name for f in kept], "decoded"])
 
-    return encoded.mapInArrow(run, schema)
+    return encoded.mapInArrow(run, T.StructType([*kept, T.StructField("decoded", T.BinaryType())]))
 
 
 def encoded_documents(spark, tables_dir: str, vocabulary_dir: str | None = None) -> DataFrame:
     """Token count and digests of the token ids and of the decoded text, for every document."""
     ranks = read_ranks(os.path.join(vocabulary_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    return decode_corpus(encode_corpus(docs, ranks), ranks).select(
+    return encode_corpus(docs, ranks, decoded=True).select(
         "doc_id",
         F.expr("octet_length(tokens) div 4").alias("n_tokens"),
         F.sha2("tokens", 256).alias("ids_sha256"),
