@@ -35,7 +35,7 @@ def format_preferences(turns: DataFrame, trained_role: str = "assistant") -> Dat
     Repeated rows count once; different rows with the same turn number follow each other by
     role and text. A NULL role reads as ``user`` and a NULL text as empty. Rows without a pair,
     a turn number or one of the two sides are left out, and so are other columns. Pairs
-    that never differ have empty completions, and a pair with one side has none for the other.
+    that never differ have empty completions; a side without rows has an empty completion.
 
     Turns meet by pair and number first, so only whole examples are gathered.
     """
@@ -47,10 +47,11 @@ def format_preferences(turns: DataFrame, trained_role: str = "assistant") -> Dat
     first_other = F.array_position(F.transform("turns", lambda t: t["chosen"] != t["rejected"]), True)
     pairs = pairs.withColumn("alike", F.when(first_other > 0, first_other - 1).otherwise(F.size("turns")).cast("int"))
     rest = F.slice("turns", F.col("alike") + 1, F.size("turns"))
-    before = F.flatten(F.transform(F.slice("turns", F.lit(1), F.col("alike")), lambda t: t["chosen"]))
+    said_by = lambda turns, name: F.flatten(F.transform(turns, lambda t: t[name]))
+    before = said_by(F.slice("turns", F.lit(1), F.col("alike")), "chosen")
     return pairs.select(
         "pair_id",
         F.size(before).alias("common_turns"),
         F.array_join(F.transform(_pieces(before, trained_role), lambda p: p["text"]), "").alias("prompt"),
-        *[_pieces(F.flatten(F.transform(rest, lambda t, s=s: t[s])), trained_role).alias(s) for s in ("chosen", "rejected")],
+        *[_pieces(said_by(rest, name), trained_role).alias(name) for name in ("chosen", "rejected")],
     )
