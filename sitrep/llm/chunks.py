@@ -63,10 +63,13 @@ def ask_buckets(
     ask: Callable[[pa.Table], Iterator[tuple[int, bytes]]],
     answer: Callable[[list[bytes]], list[bytes]],
     use: Callable[[pa.Table, list[bytes]], pa.Table],
-    schema,
+    schema=None,
 ) -> DataFrame:
     """Look items up across all chunks and compute a table per chunk from the answers.
 
+    The result has the rows of these tables, by ``schema``; without one it has them packed in
+    chunks again, for further lookups.
+
     ``ask`` turns a chunk's documents into ``(bucket, questions)``; ``answer`` gets the
     questions that all chunks sent to one bucket, in the order of the chunks, and returns
     as many answers; ``use`` gets the documents again with their answers, ordered by bucket.
@@ -88,8 +91,11 @@ def ask_buckets(
         return group.select(["bucket", "chunk"]).append_column("answer", pa.array(given, pa.binary()))
 
     def results(group: pa.Table, given: pa.Table) -> pa.Table:
-        return use(unpack(group["rows"]), [a.as_py() for a in given.sort_by("bucket")["answer"]])
+        made = use(unpack(group["rows"]), [a.as_py() for a in given.sort_by("bucket")["answer"]])
+        if schema is not None:
+            return made
+        return pa.table({"chunk": group["chunk"].slice(0, 1), "rows": pa.array([pack(made.to_batches()[0])], pa.binary())})
 
     asked = chunks.groupBy("chunk").applyInArrow(questions, "bucket int, chunk int, asked binary")
     given = asked.groupBy("bucket").applyInArrow(answers, "bucket int, chunk int, answer binary")
-    return chunks.groupBy("chunk").cogroup(given.groupBy("chunk")).applyInArrow(results, schema)
+    return chunks.groupBy("chunk").cogroup(given.groupBy("chunk")).applyInArrow(results, schema or "chunk int, rows binary")
