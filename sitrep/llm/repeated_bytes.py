@@ -1,6 +1,6 @@
 """Removal of byte strings that occur earlier in the corpus, confirmed on a Burrows-Wheeler transform.
 
-Every string of the minimum length is anchored at the 16-byte gram with the smallest hash in
+Every string of the minimum length is anchored at the 32-byte gram with the smallest hash in
 it, so equal strings have equal anchors wherever they stand. The strings of a text that share
 an anchor overlap and form a fragment. Chunks first ask which fragments occur earlier as a
 whole: those are copies. Fragments that only share their anchor with different ones may
@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from sitrep.llm.byte_tokens import gather
 from sitrep.llm.chunks import CHUNK_BYTES, ask_buckets, in_chunks
 
-GRAM = 16
+GRAM = 32
+SLICE_BYTES = 1 << 20
+FINER = 8
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 PLACE_BITS = 30
 
@@ -33,8 +35,10 @@ def fragments(text: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.nda
     words = text.astype(np.uint64)
     for step in (1, 2, 4):
         words = words[:-step] | words[step:] << np.uint64(8 * step)
-    grams = (words[:-8] * SPREAD ^ words[8:]) * SPREAD
-    grams ^= grams >> np.uint64(29)
+    grams = np.zeros(len(text) - GRAM + 1, np.uint64)
+    for at in range(0, GRAM, 8):
+        grams = (grams ^ words[at : at + len(grams)]) * SPREAD
+        grams ^= grams >> np.uint64(29)
     grams *= SPREAD
     low = grams >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS) | np.arange(len(grams), dtype=np.uint64)
     reach, wanted = 1, length - GRAM + 1
@@ -124,7 +128,7 @@ def remove_repeated_bytes(
     A string was seen before if it also starts in a document with a smaller id or earlier in
     the same one; overlaps count, and strings are judged on the corpus as it was. ``kept`` has
     the remaining bytes (which may cut a character in two) and ``spans`` the maximal removed runs
-    as ``(start, end)``. ``length`` must be at least 24. Fragments are told apart by 64-bit hashes.
+    as ``(start, end)``. ``length`` must be at least 40. Fragments are told apart by 64-bit hashes.
 
     NULL texts count as empty. Rows with equal ids follow each other in the order of their
     texts. Rows without an id keep everything and remove nothing elsewhere. Other columns are left out.
@@ -140,20 +144,26 @@ def remove_repeated_bytes(
         offsets = np.concatenate(([0], np.cumsum(sizes)))
         counts = np.where(table["doc_id"].is_valid().to_numpy(), np.maximum(sizes - length + 1, 0), 0)
         text = b"".join(texts)
-        found = fragments(np.frombuffer(text, np.uint8), gather(np.arange(len(text)), offsets[:-1], counts), length)
+        cuts = [0, *(np.flatnonzero(np.diff(offsets[1:] // SLICE_BYTES)) + 1).tolist(), len(texts)]
+        parts = []
+        for a, b in zip(cuts, cuts[1:]):
+            part = np.frombuffer(text, np.uint8, offsets[b] - offsets[a], offsets[a]) if offsets[b] > offsets[a] else np.empty(0, np.uint8)
+            first, size, anchor = fragments(part, gather(np.arange(len(part)), offsets[a:b] - offsets[a], counts[a:b]), length)
+            parts.append((first + offsets[a], size, anchor))
+        found = tuple(map(np.concatenate, zip(*parts)))
         hashes = np.fromiter(
             (xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(found[0].tolist(), (found[0] + found[1] + length - 1).tolist())),
             np.uint64, len(found[0]),
         )
         return table, text, offsets, found, hashes
 
-    def by_bucket(anchors: np.ndarray) -> list[np.ndarray]:
+    def by_bucket(anchors: np.ndarray, buckets: int) -> list[np.ndarray]:
         """Fragments by the bucket of their anchor, in their order."""
         own = (anchors >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
         order = np.argsort(own, kind="stable")
         return [p for p in np.split(order, np.flatnonzero(np.diff(own[order])) + 1) if len(p)]
 
-    def bucket_of(anchor: np.uint64) -> int:
+    def bucket_of(anchor: np.uint64, buckets: int) -> int:
         return (int(anchor) >> 32) * buckets >> 32
 
     def firsts(hashes: np.ndarray) -> np.ndarray:
@@ -162,8 +172,8 @@ def remove_repeated_bytes(
     def ask_copies(table: pa.Table) -> Iterator[tuple[int, bytes]]:
         _, _, _, (_, _, anchors), hashes = cut(table)
         first = firsts(hashes)
-        for part in by_bucket(anchors[first]):
-            yield bucket_of(anchors[first[part[0]]]), np.concatenate((anchors[first[part]], hashes[first[part]])).tobytes()
+        for part in by_bucket(anchors[first], buckets):
+            yield bucket_of(anchors[first[part[0]]], buckets), np.concatenate((anchors[first[part]], hashes[first[part]])).tobytes()
 
     def answer_copies(asked: list[bytes]) -> list[bytes]:
         """Per fragment: 1 if an earlier chunk has it, 2 if it is new but others share its anchor, else 0."""
@@ -181,7 +191,7 @@ def remove_repeated_bytes(
         table, _, offsets, (starts, sizes, anchors), hashes = cut(table)
         first = firsts(hashes)
         state = np.ones(len(hashes), np.uint8)
-        for part, told in zip(by_bucket(anchors[first]), answers, strict=True):
+        for part, told in zip(by_bucket(anchors[first], buckets), answers, strict=True):
             state[first[part]] = np.frombuffer(told, np.uint8)
         doc = np.searchsorted(offsets, starts, "right") - 1
         rows = np.stack((starts - offsets[doc], sizes, anchors.view(np.int64)), axis=1)
@@ -207,9 +217,9 @@ def remove_repeated_bytes(
     def ask_strings(table: pa.Table) -> Iterator[tuple[int, bytes]]:
         texts, _, found = open_fragments(table)
         anchors = found[:, 2].view(np.uint64) if len(found) else np.empty(0, np.uint64)
-        for part in by_bucket(np.ascontiguousarray(anchors)):
+        for part in by_bucket(np.ascontiguousarray(anchors), FINER * buckets):
             sizes = np.array([len(part), *(len(texts[i]) for i in part)], np.int64)
-            yield bucket_of(anchors[part[0]]), sizes.tobytes() + b"".join([texts[i] for i in part])
+            yield bucket_of(anchors[part[0]], FINER * buckets), sizes.tobytes() + b"".join([texts[i] for i in part])
 
     def answer_strings(asked: list[bytes]) -> list[bytes]:
         texts, counts = [], []
@@ -229,7 +239,7 @@ def remove_repeated_bytes(
         texts = [(t.as_py() or "").encode() for t in table["text"]]
         extra: dict[int, list[np.ndarray]] = {}
         if len(found):
-            for part, told in zip(by_bucket(np.ascontiguousarray(found[:, 2]).view(np.uint64)), answers, strict=True):
+            for part, told in zip(by_bucket(np.ascontiguousarray(found[:, 2]).view(np.uint64), FINER * buckets), answers, strict=True):
                 sizes = found[part, 1]
                 seen = np.flatnonzero(np.unpackbits(np.frombuffer(told, np.uint8), count=int(sizes.sum())))
                 own = np.searchsorted(np.cumsum(sizes), seen, "right")
