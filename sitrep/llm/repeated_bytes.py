@@ -1,6 +1,6 @@
 """Removal of byte strings that occur earlier in the corpus, confirmed on a Burrows-Wheeler transform.
 
-Every string of the minimum length is anchored at the 32-byte gram with the smallest hash in
+Every string of the minimum length is anchored at the 48-byte gram with the smallest hash in
 it, so equal strings have equal anchors wherever they stand. The strings of a text that share
 an anchor overlap and form a fragment. Chunks first ask which fragments occur earlier as a
 whole: those are copies. Fragments that only share their anchor with different ones may
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sitrep.llm.byte_tokens import gather
 from sitrep.llm.chunks import CHUNK_BYTES, ask_buckets, in_chunks
 
-GRAM = 32
+GRAM = 48
 SLICE_BYTES = 1 << 20
 FINER = 8
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -52,21 +52,26 @@ def fragments(text: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.nda
 
 
 def suffix_order(text: np.ndarray, length: int) -> np.ndarray:
-    """Positions of ``text`` sorted by at least ``length`` symbols from there on, by prefix doubling.
+    """Positions of ``text`` sorted by at least ``length`` symbols from there on.
 
+    Ranks by some symbols are joined, two or three at a time, to ranks by as many times more.
     Symbols are under 512 and the last one occurs nowhere else, so reading on from the start is harmless.
     """
     keys, known = np.zeros(len(text), np.uint64), 7
     for i in range(known):
         keys = keys << np.uint64(9) | np.roll(text, -i).astype(np.uint64)
+    times = 3 if len(text) < 1 << 21 else 2
     while True:
         order = np.argsort(keys)
-        ranks = np.empty(len(text), np.uint64)
-        ranks[order] = np.cumsum(np.concatenate(([0], keys[order[1:]] != keys[order[:-1]]))).astype(np.uint64)
         if known >= length:
             return order
-        keys = ranks << np.uint64(32) | np.roll(ranks, -known)
-        known *= 2
+        ranks = np.empty(len(text), np.uint64)
+        ordered = keys[order]
+        ranks[order] = np.cumsum(np.concatenate(([False], ordered[1:] != ordered[:-1])))
+        keys = ranks
+        for i in range(1, times):
+            keys = keys << np.uint64(63 // times) | np.roll(ranks, -i * known)
+        known *= times
 
 
 def short_prefix_bounds(symbols: np.ndarray, length: int) -> np.ndarray:
@@ -78,21 +83,22 @@ def short_prefix_bounds(symbols: np.ndarray, length: int) -> np.ndarray:
     that ends there, whose length less one is the common prefix at that bound. Intervals whose end is known
     aren't followed, and the search stops at ``length``: bounds left open share at least that much.
     """
-    back = np.empty(len(symbols), np.int64)
-    back[np.argsort(symbols, kind="stable")] = np.arange(len(symbols))
+    back, every = np.empty(len(symbols), np.int64), np.arange(len(symbols))
+    back[np.argsort(symbols, kind="stable")] = every
     bound = np.zeros(len(symbols) + 1, bool)
     begins, ends = np.array([0]), np.array([len(symbols)])
     for _ in range(length):
         sizes = ends - begins
         single = sizes == 1
         wide, sizes = begins[~single], sizes[~single]
-        places = gather(np.arange(len(symbols)), wide, sizes)
-        owners = np.repeat(np.arange(len(wide)), sizes) * 512 + symbols[places]
-        order = np.argsort(owners, kind="stable")
-        new = np.flatnonzero(np.diff(owners[order], prepend=-1))
-        last = np.concatenate((new[1:], [len(order)]))[: len(new)] - 1
-        begins = np.concatenate((back[begins[single]], back[places[order[new]]]))
-        ends = np.concatenate((back[ends[single] - 1], back[places[order[last]]])) + 1
+        places = gather(every, wide, sizes)
+        steps = (np.repeat(np.arange(len(wide)), sizes) << 9 | symbols[places]) << PLACE_BITS | places
+        steps.sort()
+        new = np.flatnonzero(np.diff(steps >> PLACE_BITS, prepend=-1))
+        last = np.concatenate((new[1:], [len(steps)]))[: len(new)] - 1
+        places = steps & ((1 << PLACE_BITS) - 1)
+        begins = np.concatenate((back[begins[single]], back[places[new]]))
+        ends = np.concatenate((back[ends[single] - 1], back[places[last]])) + 1
         fresh = ~bound[ends]
         begins, ends = begins[fresh], ends[fresh]
         bound[ends] = True
@@ -103,9 +109,9 @@ def short_prefix_bounds(symbols: np.ndarray, length: int) -> np.ndarray:
 
 def repeated_starts(texts: list[bytes], length: int) -> list[np.ndarray]:
     """For each text, at which places a ``length``-byte string starts that also starts in an earlier text or place."""
-    data = np.frombuffer(b"".join(texts), np.uint8).astype(np.int64) + 2
+    data = np.frombuffer(b"".join(texts), np.uint8).astype(np.int16) + np.int16(2)
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-    data = np.concatenate((np.insert(data, np.cumsum(sizes), 1), [0]))
+    data = np.concatenate((np.insert(data, np.cumsum(sizes), 1), np.zeros(1, np.int16)))
     order = suffix_order(data, length)
     groups = np.cumsum(short_prefix_bounds(data[order - 1], length))
     begins = np.cumsum(sizes + 1) - sizes - 1
@@ -128,7 +134,7 @@ def remove_repeated_bytes(
     A string was seen before if it also starts in a document with a smaller id or earlier in
     the same one; overlaps count, and strings are judged on the corpus as it was. ``kept`` has
     the remaining bytes (which may cut a character in two) and ``spans`` the maximal removed runs
-    as ``(start, end)``. ``length`` must be at least 40. Fragments are told apart by 64-bit hashes.
+    as ``(start, end)``. ``length`` must be at least 56. Fragments are told apart by 64-bit hashes.
 
     NULL texts count as empty. Rows with equal ids follow each other in the order of their
     texts. Rows without an id keep everything and remove nothing elsewhere. Other columns are left out.

@@ -139,7 +139,7 @@ def near_links(prints: DataFrame, radius: int, bucket_rows: int = BUCKET_ROWS) -
         for flipped in combinations([i for i in range(BITS) if not m >> i & 1], k)
     ]
     steps = prints.sparkSession.createDataFrame(steps, "table int, step long")
-    between = large.join(F.broadcast(steps), "table").withColumn("key", F.col("fingerprint").bitwiseXOR("step"))
+    between = large.join(F.broadcast(steps), "table").withColumn("key", F.col("fingerprint").bitwiseXOR(F.col("step")))
     return _links_within(small, radius).union(_links_within(between, radius))
 
 
