@@ -29,8 +29,9 @@ from sitrep.session import cut_lineage, shared_dir
 from sitrep.sources.case_sheet import read_case_sheet, typed_case_rows
 from sitrep.sources.dimensions import load_dimension
 from sitrep.sources.lab_feed import TYPED_COLUMNS, ingest, quarantined_rows, read_lab_feed, usable_rows
+from sitrep.sources.sheet_range import facility_deaths_from_sheets
 from sitrep.sources.sinks import read_report, write_report
-from sitrep.sources.tables import CASE_COLUMNS, read_table, table_path
+from sitrep.sources.tables import CASE_COLUMNS, SCHEMAS, read_table, table_path
 from sitrep.sources.typed_tables import read_typed, write_typed
 
 #: First date the weekly report trusts: earlier history is incomplete for some jurisdictions.
@@ -47,6 +48,25 @@ def output_dir(spark: SparkSession, product: str, tables_dir: str) -> str:
     return f"{shared_dir(spark)}/sitrep/{product}/{tag}"
 
 
+def import_exports(spark: SparkSession, exports_dir: str, tables_dir: str) -> None:
+    """Fill ``tables_dir`` from exported files, so that every job can run on them.
+
+    ``exports_dir`` has ``lab_submissions.csv``, ``case_counts.csv``, ``population.csv``
+    and ``jurisdiction_codes.csv`` (files or folders of files with headers, columns by name) and
+    ``facility_deaths``, a folder of sheets whose table starts at ``B3``.
+    """
+    tables = {
+        "lab_submissions": read_lab_feed(spark, f"{exports_dir}/lab_submissions.csv", "csv"),
+        "case_counts": read_case_sheet(spark, f"{exports_dir}/case_counts.csv", "csv"),
+        "facility_deaths": facility_deaths_from_sheets(spark, f"{exports_dir}/facility_deaths"),
+    }
+    for name in ("population", "jurisdiction_codes"):
+        rows = spark.read.csv(f"{exports_dir}/{name}.csv", header=True, nullValue="NA", escape='"', multiLine=True)
+        tables[name] = rows.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in SCHEMAS[name]])
+    for name, table in tables.items():
+        table.write.parquet(table_path(tables_dir, name))
+
+
 def _usable(spark: SparkSession, tables_dir: str) -> DataFrame:
     return usable_rows(read_lab_feed(spark, table_path(tables_dir, "lab_submissions")))
 
@@ -339,17 +359,15 @@ def daily_brief_run(spark: SparkSession, tables_dir: str, as_of=None) -> DataFra
     return brief_plan.run_brief(spark, inputs, run_date, folder)
 
 
-def backfill_daily_brief(spark: SparkSession, tables_dir: str, start=None, end=None, days: int = 3) -> DataFrame:
-    """Publishes one brief per run date from ``start`` to ``end`` (default: the feed's last ``days`` dates).
+def backfill_daily_brief(spark: SparkSession, tables_dir: str, start: str | _dt.date, end: str | _dt.date) -> DataFrame:
+    """Publishes one brief per run date from ``start`` to ``end``.
 
     Each run sees only reports and case rows dated up to its run date. Finished runs
     and products are skipped on a rerun. Returns (as_of, product, row_count).
     """
-    inputs = _brief_inputs(spark, tables_dir)
-    last = _dt.date.fromisoformat(end) if isinstance(end, str) else (end or _latest_report_date(inputs))
-    first = _dt.date.fromisoformat(start) if isinstance(start, str) else (start or last - _dt.timedelta(days=days - 1))
+    first, last = (_dt.date.fromisoformat(d) if isinstance(d, str) else d for d in (start, end))
     run_dates = [first + _dt.timedelta(days=i) for i in range((last - first).days + 1)]
-    return brief_plan.run_backfill(spark, inputs, run_dates, output_dir(spark, "backfill_daily_brief", tables_dir))
+    return brief_plan.run_backfill(spark, _brief_inputs(spark, tables_dir), run_dates, output_dir(spark, "backfill_daily_brief", tables_dir))
 
 
 def seven_day_formatted(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:

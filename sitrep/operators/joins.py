@@ -1,10 +1,7 @@
 """Joins: dimension enrichment, entity-by-date grids and scalar lookups.
 
 Dimension tables (population, codes, facility sheets) grow with the number of
-entities, so they are not hinted as broadcasts blindly. ``sized_broadcast`` counts a
-dimension once and broadcasts it only below a row bound; above it the join stays a
-shuffle join, and adaptive execution may still switch to a broadcast from the sizes it
-measures at run time.
+entities, so no join is hinted: Spark broadcasts a dimension whose measured size allows it.
 """
 
 from __future__ import annotations
@@ -14,18 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Largest dimension, in rows, that is broadcast without asking adaptive execution.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(dim)`` if it has at most ``max_rows`` rows, else ``dim`` unchanged.
-
-    Meant for dimensions read straight from files, whose row count comes from file
-    metadata without a scan.
-    """
-    return F.broadcast(dim) if dim.limit(max_rows + 1).count() <= max_rows else dim
-
 
 def enrich(df: DataFrame, dim: DataFrame, left_on: str, right_on: str, cols: Sequence[str | Column]) -> DataFrame:
     """Left join ``cols`` of ``dim`` onto ``df`` where ``df[left_on] == dim[right_on]``.

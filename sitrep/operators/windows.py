@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitrep.functions._cols import ColumnOrName, col_of
+from sitrep.session import cut_lineage
 
 _PART = "_range_part"
 
@@ -23,6 +24,15 @@ def _n_parts(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _in_ranges(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """``df`` range-partitioned once and written with each row's partition number.
+
+    Range limits come from a sample and may differ between two runs of the same plan, so
+    everything that uses the partition numbers must read this one copy.
+    """
+    return cut_lineage(df.repartitionByRange(_n_parts(df), *order).withColumn(_PART, F.spark_partition_id()))
+
+
 def running_total(
     df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], cols: dict[str, str]
 ) -> DataFrame:
@@ -114,7 +124,7 @@ def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> Data
     partition its offset. ``order`` should be total, or ties are numbered arbitrarily.
     """
     order_cols = [col_of(o) for o in order]
-    ranged = df.repartitionByRange(_n_parts(df), *order_cols).withColumn(_PART, F.spark_partition_id())
+    ranged = _in_ranges(df, order_cols)
     local = ranged.withColumn("_local_no", F.row_number().over(Window.partitionBy(_PART).orderBy(*order_cols)))
     offsets = (
         ranged.groupBy(_PART)
@@ -141,7 +151,7 @@ def carry_across_keys(df: DataFrame, order: Sequence[ColumnOrName], cols: Sequen
     last value of every earlier partition fills the start of the next.
     """
     order_cols = [col_of(o) for o in order]
-    ranged = df.repartitionByRange(_n_parts(df), *order_cols).withColumn(_PART, F.spark_partition_id())
+    ranged = _in_ranges(df, order_cols)
     within = Window.partitionBy(_PART).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumns({f"_in_{c}": F.last(c, ignorenulls=True).over(within) for c in cols})
     order_struct = F.struct(*order_cols)

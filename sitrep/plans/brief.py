@@ -5,8 +5,7 @@ protocol leaves a ``_SUCCESS`` marker only on a finished write, so a rerun skips
 finished products and rewrites (overwrites) an interrupted one: a stopped run resumes
 at its first unfinished product, and no product is ever written twice.
 
-The products share their inputs; the feed's usable rows and the case sheet are read
-once per run and reused through Spark's plan (no driver-side copies).
+Products that build on others read them as published, so each is computed once per run.
 """
 
 from __future__ import annotations
@@ -56,7 +55,7 @@ class BriefInputs:
     weeks: int = 12
 
     def known_by(self, run_date) -> BriefInputs:
-        """The inputs as they stood on ``run_date``: reports and case rows dated up to it."""
+        """Reports and case rows dated up to ``run_date``, with the corrections made to them since."""
         d = as_date(run_date)
         return replace(
             self,
@@ -65,11 +64,14 @@ class BriefInputs:
         )
 
 
-def _builders(inputs: BriefInputs, as_of) -> dict[str, Callable[[], DataFrame]]:
-    """Lazy builders of every product; shared intermediate plans are built once per run."""
+def _builders(inputs: BriefInputs, as_of, folder: str | None = None) -> dict[str, Callable[[], DataFrame]]:
+    """Lazy builders of every product; those that need another product read it from ``folder`` if it is there."""
     memo: dict[str, DataFrame] = {}
 
     def get(name: str, make: Callable[[], DataFrame]) -> DataFrame:
+        spark = inputs.usable.sparkSession
+        if folder and is_published(spark, f"{folder}/{name}"):
+            return read_report(spark, f"{folder}/{name}")
         if name not in memo:
             memo[name] = make()
         return memo[name]
@@ -81,16 +83,16 @@ def _builders(inputs: BriefInputs, as_of) -> dict[str, Callable[[], DataFrame]]:
         return panel_plan.panel_latest_date(inputs.usable)
 
     def summary():
-        return get("summary", lambda: seven_day.seven_day_summary(inputs.usable, inputs.population, as_of))
+        return get("seven_day_summary", lambda: seven_day.seven_day_summary(inputs.usable, inputs.population, as_of))
 
     def weekly_rows():
-        return get("weekly", lambda: weekly.weekly_summary(inputs.usable, inputs.weekly_cutoff, inputs.weeks))
+        return get("weekly_summary", lambda: weekly.weekly_summary(inputs.usable, inputs.weekly_cutoff, inputs.weeks))
 
     def positivity():
-        return get("positivity", lambda: weekly.latest_week_positivity(weekly_rows()))
+        return get("latest_week_positivity", lambda: weekly.latest_week_positivity(weekly_rows()))
 
     def rates():
-        return get("rates", lambda: cases_plan.latest_case_rates(inputs.cases, inputs.population))
+        return get("latest_case_rates", lambda: cases_plan.latest_case_rates(inputs.cases, inputs.population))
 
     def situation():
         row = positivity().select("header").limit(1).collect()
@@ -125,8 +127,11 @@ def build_product(inputs: BriefInputs, as_of, name: str) -> DataFrame:
     return _builders(inputs, as_of)[name]()
 
 
-def _row_count(spark: SparkSession, path: str, fmt: str) -> int:
-    return read_report(spark, path, fmt=fmt).count() if fmt != "csv" else spark.read.option("header", True).csv(path).count()
+def _row_count(spark: SparkSession, name: str, path: str, fmt: str) -> int:
+    """Rows of a published product; the wide case table counts its cells, one per jurisdiction and date."""
+    table = read_report(spark, path, fmt=fmt)
+    rows = table.count()
+    return rows * len(set(table.columns) - {"row_order", "Location"}) if name == "recent_cases_wide" else rows
 
 
 def run_brief(spark: SparkSession, inputs: BriefInputs, as_of, folder: str) -> DataFrame:
@@ -135,18 +140,18 @@ def run_brief(spark: SparkSession, inputs: BriefInputs, as_of, folder: str) -> D
     Returns one row per product with the number of rows it holds. Finished products
     are left as they are; their counts are read from the published tables.
     """
-    builders = _builders(inputs, as_of)
+    builders = _builders(inputs, as_of, folder)
     counts = []
     for name, fmt in PRODUCTS:
         path = f"{folder}/{name}"
         if not is_published(spark, path):
             publish_once(builders[name](), path, fmt)
-        counts.append((name, _row_count(spark, path, fmt)))
+        counts.append((name, _row_count(spark, name, path, fmt)))
     return spark.createDataFrame(counts, RUN_SCHEMA)
 
 
 def run_backfill(spark: SparkSession, inputs: BriefInputs, run_dates: list[_dt.date], folder: str) -> DataFrame:
-    """One brief per run date, each from the inputs as they stood on that date.
+    """One brief per run date, each from reports and case rows dated up to it.
 
     Runs are independent and restartable: a finished run's products are skipped.
     Returns (as_of, product, row_count) for every run.

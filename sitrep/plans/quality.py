@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sitrep.functions import parse_date_prefix
 from sitrep.sources.tables import CASE_COLUMNS, distinct_cases
 
-_EDGE_SPACE = r"^\s+|\s+$"
+_EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 
 def _rule_rows(counts: DataFrame, rules: list[str]) -> DataFrame:
@@ -27,9 +27,8 @@ def _flag(cond: Column) -> Column:
 def lab_feed_validation(raw: DataFrame) -> DataFrame:
     """Rows of the raw lab feed breaking each rule the reports depend on, resends included.
 
-    The rule counts are one global aggregate (partial sums per task, no rows
-    shuffled). ``resent_row`` counts copies beyond the first per submission id: the
-    row count minus the number of distinct ids, for which only the ids are shuffled.
+    The feed is read once: rule counts are summed per submission id, then in total.
+    ``resent_row`` counts copies beyond the first of each submission id.
     """
     tests, pos, pct, jur = (
         F.col("tests_performed"),
@@ -49,17 +48,12 @@ def lab_feed_validation(raw: DataFrame) -> DataFrame:
         "positives_exceed_tests": pos > tests,
         "padded_jurisdiction": jur != F.regexp_replace(jur, _EDGE_SPACE, ""),
     }
-    counts = raw.agg(
-        F.count(F.lit(1)).alias("_rows"), *[F.coalesce(F.sum(_flag(c)), F.lit(0)).alias(n) for n, c in rules.items()]
-    )
-    ids = raw.select("submission_id").distinct().agg(F.count(F.lit(1)).alias("_ids"))
-    resent = counts.select("_rows").join(ids, how="inner").select((F.col("_rows") - F.col("_ids")).alias("resent_row"))
-    names = list(rules)
-    return (
-        _rule_rows(counts, names[:-1])
-        .unionByName(_rule_rows(resent, ["resent_row"]))
-        .unionByName(_rule_rows(counts, names[-1:]))
+    per_id = raw.groupBy("submission_id").agg(
+        (F.count(F.lit(1)) - 1).alias("resent_row"), *[F.sum(_flag(c)).alias(n) for n, c in rules.items()]
     )
+    *before, last = rules
+    names = [*before, "resent_row", last]
+    return _rule_rows(per_id.agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names]), names)
 
 
 def case_sheet_validation(cases: DataFrame) -> DataFrame:
@@ -94,7 +88,7 @@ def case_sheet_validation(cases: DataFrame) -> DataFrame:
 
 def normalized_name(name: Column) -> Column:
     """Name with edge white space removed, inner runs made one space, upper-cased."""
-    return F.upper(F.regexp_replace(F.regexp_replace(name, _EDGE_SPACE, ""), r"\s+", " "))
+    return F.upper(F.regexp_replace(F.regexp_replace(name, _EDGE_SPACE, ""), r"(?U)\s+", " "))
 
 
 def name_alignment_report(

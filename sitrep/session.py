@@ -15,18 +15,24 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 LOCAL_KEY = "sitrep.localWorkDir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "sitrep") -> SparkSession:
+def build_session(
+    master: str | None = None, shuffle_partitions: int | None = None, app_name: str = "sitrep"
+) -> SparkSession:
     """A session with the settings the jobs are tuned for.
 
     Adaptive execution re-plans joins and coalesces shuffle partitions from the sizes
     it measures at run time, which is how dimension joins become broadcasts only when
     the dimension turns out to be small. The session time zone is pinned so that
-    date and timestamp text parses the same way everywhere.
+    date and timestamp text parses the same way everywhere. The master and the number of
+    shuffle partitions stay as ``spark-submit`` or the cluster set them unless given here.
     """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

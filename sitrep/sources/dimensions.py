@@ -4,17 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitrep.operators.joins import sized_broadcast
 from sitrep.sources.tables import SCHEMAS
 from sitrep.sources.typed_tables import assert_unique
 
 
 def load_dimension(spark: SparkSession, path: str, name: str, key: str) -> DataFrame:
-    """Read dimension ``name`` with its declared schema and fail if ``key`` repeats.
-
-    The result is broadcast-hinted only when its row count is within the broadcast
-    bound (``operators.joins.sized_broadcast``).
-    """
+    """Read dimension ``name`` with its declared schema and fail if ``key`` repeats."""
     dim = spark.read.schema(SCHEMAS[name]).parquet(path)
     assert_unique(dim, [key], name)
-    return sized_broadcast(dim)
+    return dim

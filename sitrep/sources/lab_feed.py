@@ -41,20 +41,6 @@ TYPED_COLUMNS = [
     "percent_positive_test_results",
 ]
 
-TYPED_SCHEMA = T.StructType(
-    [
-        T.StructField("submission_id", T.LongType()),
-        T.StructField("jurisdiction", T.StringType()),
-        T.StructField("submitted_by", T.StringType()),
-        T.StructField("report_day", T.DateType()),
-        T.StructField("report_ts", T.TimestampNTZType()),
-        T.StructField("update_day", T.DateType()),
-        T.StructField("tests_performed", T.LongType()),
-        T.StructField("positive_test_results", T.LongType()),
-        T.StructField("percent_positive_test_results", T.DoubleType()),
-    ]
-)
-
 
 def read_lab_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The raw feed with the declared schema (no inference); ``fmt`` is ``parquet`` or ``csv``.
@@ -62,16 +48,16 @@ def read_lab_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     CSV exports have a header row whose names may be in display form
     (``Report.Date``, ``Tests.Performed``); the columns are matched by position to
     the declared schema after their names are checked in snake case. ``NA`` and
-    empty fields read as NULL.
+    empty fields read as NULL; quoted notes may hold quotes, commas and line breaks.
     """
     if fmt == "csv":
-        header = spark.read.option("header", True).csv(path).limit(0).columns
+        header = spark.read.csv(path, header=True, escape='"', multiLine=True).limit(0).columns
         names = [snake_case(c) for c in header]
         missing = [f.name for f in LAB_SCHEMA.fields if f.name not in names]
         if missing:
             raise ValueError(f"lab feed export lacks columns {missing}")
         text = T.StructType([T.StructField(c, T.StringType()) for c in header])
-        rows = spark.read.schema(text).csv(path, header=True, nullValue="NA", emptyValue=None).toDF(*names)
+        rows = spark.read.schema(text).csv(path, header=True, nullValue="NA", emptyValue=None, escape='"', multiLine=True).toDF(*names)
         return rows.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in LAB_SCHEMA.fields])
     return spark.read.schema(LAB_SCHEMA).format(fmt).load(path)
 

@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def _fs_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system of ``path`` and the path in it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -25,7 +26,7 @@ def _fs_path(spark: SparkSession, path: str):
 
 def is_published(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a completely written table."""
-    fs, hpath = _fs_path(spark, path.rstrip("/") + "/_SUCCESS")
+    fs, hpath = hadoop_path(spark, path.rstrip("/") + "/_SUCCESS")
     return bool(fs.exists(hpath))
 
 

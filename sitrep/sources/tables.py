@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sitrep.operators.joins import sized_broadcast
 from sitrep.sources.lab_feed import LAB_SCHEMA
 
 CASE_SCHEMA = T.StructType(
@@ -54,21 +53,13 @@ SCHEMAS = {
     "jurisdiction_codes": REGISTRY_SCHEMA,
 }
 
-DIMENSIONS = ("population", "facility_deaths", "jurisdiction_codes")
-
-
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Table ``name`` from ``tables_dir`` with its declared schema.
-
-    Dimensions come back wrapped by ``sized_broadcast``: broadcast when their row
-    count is within the bound, otherwise joined by shuffle.
-    """
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
-    return sized_broadcast(df) if name in DIMENSIONS else df
+    """Table ``name`` from ``tables_dir`` with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
 def distinct_cases(cases: DataFrame) -> DataFrame:

@@ -1,36 +1,33 @@
 """Typed tables on shared storage: first ingest, in-place merges and dimension checks.
 
-A typed table is a Parquet folder partitioned by ``part_period``, the month
-(``yyyy-MM``, the default) or the day (``yyyy-MM-dd``) of the row's report date, a
-value that never changes for a given key. A merge rewrites only the periods a
-delivery touches, using dynamic partition overwrite:
-
-1. read the touched periods of the table (partition pruning through a semi-join on
-   the delivery's periods, so no list passes through the driver),
-2. drop the rows whose key the delivery carries and add the delivered rows,
-3. cut the lineage with a reliable checkpoint, so the write does not read the files
-   it replaces,
-4. overwrite just those periods.
-
-Months suit batch deliveries; on a very large table fed by frequent small batches,
-day periods keep each merge's rewrite to the days it touches.
-
-Merging is idempotent: replaying a delivery, or rerunning one after a stop, yields
-the same table. A table format with transactional MERGE (Delta Lake, Iceberg) would
-also make the partition swap itself atomic; plain Parquet cannot.
+A typed table is a folder of Parquet files partitioned by ``part_period``, the month
+(``yyyy-MM``, the default) or the day (``yyyy-MM-dd``) of the row's date. Every write goes
+to a new folder. The table's latest file under ``versions`` lists the folder that holds each
+period, and appears by one rename after all data is written: readers see the table before
+a write or after it, never in between, and a stopped write changes nothing.
+
+A merge rewrites only the periods that hold a delivered row or an older row of the same
+key, so a row whose date was corrected moves. Replaying a delivery, or rerunning one after
+a stop, yields the same table. Folders that no version in use lists may be deleted by hand.
+
+Months suit batch deliveries; on a very large table fed by frequent small batches, day
+periods keep each merge's rewrite to the days it touches.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from sitrep.session import cut_lineage
-from sitrep.sources.sinks import is_published
+from sitrep.sources.sinks import hadoop_path
 
 PART = "part_period"
+NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 GRANULARITY = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}
 
 
@@ -40,18 +37,62 @@ def period_of(date_col, granularity: str = "month"):
     return F.date_format(col, GRANULARITY[granularity])
 
 
-def _dedupe_on_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return df.dropDuplicates(list(keys))
+def _latest_version(spark: SparkSession, path: str) -> tuple[int, dict | None]:
+    """Number and content (row schema and folder per period) of the latest version; 0 and None before the first."""
+    fs, folder = hadoop_path(spark, f"{path}/versions")
+    names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    latest = max((int(n) for n in names if n.isdigit()), default=0)
+    if not latest:
+        return 0, None
+    _, file = hadoop_path(spark, f"{path}/versions/{latest}")
+    stream = fs.open(file)
+    try:
+        return latest, json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def _write_version(spark: SparkSession, df: DataFrame, path: str, number: int, kept: dict[str, str]) -> None:
+    """Write ``df``, which has its period, beside the folders ``kept``, then make both the version ``number``."""
+    written = f"written={uuid.uuid4().hex}"
+    df.hint("rebalance", PART).write.partitionBy(PART).parquet(f"{path}/{written}")
+    fs, folder = hadoop_path(spark, f"{path}/{written}")
+    names = [f.getPath().getName() for f in fs.listStatus(folder) if f.isDirectory()]
+    new = {n.partition("=")[2]: f"{written}/{n}" for n in names if n.startswith(f"{PART}=")}
+    _switch(spark, path, number, {"schema": df.drop(PART).schema.jsonValue(), "folders": kept | new})
+
+
+def _switch(spark: SparkSession, path: str, number: int, version: dict) -> None:
+    """Make ``version`` the table's latest by one rename; an error if another writer took its number."""
+    fs, draft = hadoop_path(spark, f"{path}/versions/draft-{uuid.uuid4().hex}")
+    stream = fs.create(draft, False)
+    stream.write(bytearray(json.dumps(version).encode()))
+    stream.close()
+    _, final = hadoop_path(spark, f"{path}/versions/{number}")
+    if fs.exists(final) or not fs.rename(draft, final):
+        raise RuntimeError(f"{path}: another writer made version {number} first")
+
+
+def _read_folders(spark: SparkSession, path: str, version: dict, folders: Sequence[str]) -> DataFrame:
+    schema = T.StructType.fromJson(version["schema"]).add(PART, T.StringType())
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*[f"{path}/{f}" for f in folders]).select(schema.names)
 
 
 def write_typed(df: DataFrame, path: str, date_col: str, granularity: str = "month") -> None:
     """Write ``df`` as the whole typed table at ``path`` (replacing any previous one)."""
-    df.withColumn(PART, period_of(date_col, granularity)).write.mode("overwrite").partitionBy(PART).parquet(path)
+    spark = df.sparkSession
+    _write_version(spark, df.withColumn(PART, period_of(date_col, granularity)), path, _latest_version(spark, path)[0] + 1, {})
 
 
-def read_typed(spark: SparkSession, path: str) -> DataFrame:
-    """A typed table without its partition column."""
-    return spark.read.parquet(path).drop(PART)
+def read_typed(spark: SparkSession, path: str, with_period: bool = False) -> DataFrame:
+    """The latest version of a typed table, without its partition column unless ``with_period``."""
+    number, version = _latest_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no typed table at {path}")
+    table = _read_folders(spark, path, version, list(version["folders"].values()))
+    return table if with_period else table.drop(PART)
 
 
 def merge_into(
@@ -60,22 +101,22 @@ def merge_into(
     """Upsert ``delivery`` into the typed table at ``path`` by ``keys``.
 
     Present keys take the delivered row, new keys are inserted, nothing is deleted.
-    Creates the table when it does not exist yet.
+    Creates the table when it does not exist yet. Only the names of the touched periods, bounded by the
+    calendar, pass through the driver.
     """
-    delivered = _dedupe_on_key(delivery, keys).withColumn(PART, period_of(date_col, granularity))
-    if not is_published(spark, path):
-        delivered.write.mode("overwrite").partitionBy(PART).parquet(path)
+    delivered = delivery.dropDuplicates(list(keys)).withColumn(PART, period_of(date_col, granularity))
+    number, version = _latest_version(spark, path)
+    if version is None:
+        _write_version(spark, delivered, path, 1, {})
         return
-    periods = delivered.select(PART).distinct()
-    current = spark.read.parquet(path).join(F.broadcast(periods), PART, "left_semi")
-    kept = current.join(delivered.select(*keys), list(keys), "left_anti")
-    merged = cut_lineage(kept.unionByName(delivered.select(*current.columns)))
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PART)
-        .parquet(path)
-    )
+    folders = version["folders"]
+    stored = _read_folders(spark, path, version, list(folders.values())).select(PART, *keys)
+    replaced = stored.join(delivered.select(*keys), list(keys), "left_semi").select(PART)
+    touched = {r[0] or NO_PERIOD for r in replaced.union(delivered.select(PART)).distinct().collect()}
+    current = _read_folders(spark, path, version, [f for p, f in folders.items() if p in touched])
+    merged = current.join(delivered.select(*keys), list(keys), "left_anti").select(current.columns)
+    merged = merged.unionByName(delivered.select(*current.columns))
+    _write_version(spark, merged, path, number + 1, {p: f for p, f in folders.items() if p not in touched})
 
 
 def assert_unique(df: DataFrame, keys: Sequence[str], what: str) -> DataFrame:

@@ -12,9 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitrep.session import cut_lineage
-from sitrep.sources.sinks import is_published
 from sitrep.sources.tables import CASE_COLUMNS, CASE_SCHEMA
+from sitrep.sources.typed_tables import merge_into
 
 
 def read_case_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -35,22 +34,16 @@ def latest_rows(stream: DataFrame) -> DataFrame:
 
 
 class LatestRowSink:
-    """Replaces the changed jurisdictions' rows in the (one row per jurisdiction) result table.
+    """Replaces the changed jurisdictions' rows in the result table, a typed table with one row each.
 
-    The table is small, bounded by the number of jurisdictions, so a batch rewrites
-    it whole after cutting the lineage; a replayed batch writes the same rows.
+    A stopped batch leaves the table as it was, and a replayed one writes the same rows.
     """
 
     def __init__(self, path: str):
         self.path = path
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        merged = changed
-        if is_published(spark, self.path):
-            current = spark.read.parquet(self.path)
-            merged = current.join(changed.select("prname"), "prname", "left_anti").unionByName(changed)
-        cut_lineage(merged.select(*CASE_COLUMNS)).write.mode("overwrite").parquet(self.path)
+        merge_into(changed.sparkSession, changed.select(*CASE_COLUMNS), self.path, ["prname"], "date")
 
 
 def run_case_stream(stream: DataFrame, path: str, checkpoint: str, until_caught_up: bool = True):

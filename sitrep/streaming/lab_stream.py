@@ -73,7 +73,7 @@ class LabStreamSink:
             batch.unpersist()
 
     def _typed(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.submissions)
+        return read_typed(spark, self.submissions, with_period=True)
 
     def _refresh_days(self, spark: SparkSession, usable: DataFrame) -> None:
         if self.daily:
@@ -120,7 +120,3 @@ def run_lab_stream(
         query.awaitTermination()
         return query
     return writer.start()
-
-
-def read_result(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return read_typed(spark, path).select(*columns)

@@ -1,4 +1,4 @@
-"""Shared test setup: the data folder from TEST_DATA_DIR and one local Spark session."""
+"""Shared test setup: one local Spark session."""
 
 from __future__ import annotations
 
@@ -9,14 +9,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def sf_dir(name: str = "sf0.01") -> str:
-    return os.path.join(data_root(), name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import sf_dir
+from data_folders import sf_dir
 from sitrep.__main__ import job_names, main
 from sitrep.sources.sinks import read_report
 

@@ -8,7 +8,7 @@ from collections import defaultdict
 
 import pytest
 
-from conftest import sf_dir
+from data_folders import sf_dir
 from sitrep import jobs
 
 

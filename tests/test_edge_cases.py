@@ -76,12 +76,14 @@ def test_trend_series_keeps_negative_revisions(spark):
     assert len(values) == 3
 
 
-def test_sheet_range_width_limits_the_rectangle(spark, tmp_path):
+def test_sheet_range_limits_the_rectangle(spark, tmp_path):
     from sitrep.sources.sheet_range import read_sheet_range
 
     folder = tmp_path / "sheets"
     folder.mkdir()
-    (folder / "one.csv").write_text("t\nt\nx,code,deaths_in_ltc,extra\nx,AB,3,9\n")
-    df = read_sheet_range(spark, str(folder), "B3", width=2)
-    assert df.columns == ["code", "deaths_in_ltc"]
-    assert [tuple(r) for r in df.collect()] == [("AB", "3")]
+    (folder / "one.csv").write_text("t\nt\nx,code,deaths_in_ltc,extra\nx,AB,3,9\nx,As of today,,\n")
+    (folder / "two.csv").write_text("t\nt\nx,staff_cases,code\nx,5,BC\n")
+    columns = {c: c for c in ("code", "deaths_in_ltc", "extra", "staff_cases")}
+    df = read_sheet_range(spark, str(folder), columns, "B3", width=2, last_row=4)
+    assert df.columns == list(columns)
+    assert sorted(map(tuple, df.collect())) == [("AB", "3", None, None), ("BC", None, None, "5")]

@@ -123,7 +123,7 @@ def test_sheet_range_reads_every_file(spark, tmp_path):
     folder.mkdir()
     for name, text in sheets.items():
         (folder / name).write_text(text)
-    df = read_sheet_range(spark, str(folder), "B3", columns={"code": "code", "deaths": "deaths_in_ltc", "note": "note"}, types={"deaths": "bigint"})
+    df = read_sheet_range(spark, str(folder), {"code": "code", "deaths": "deaths_in_ltc", "note": "note"}, types={"deaths": "bigint"})
     assert rowset(df) == sorted(
         [("AB ", 12, "Dec 30, 2022"), ("bc", None, 'said "hi"'), ("CA", 7, "")], key=repr
     )

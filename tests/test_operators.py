@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sitrep.operators.aggregates import column_max, grand_total, strict_sum, summarise_totals
 from sitrep.operators.cleaning import as_of_window, complete_weeks, latest_snapshot, recode, trailing_days
-from sitrep.operators.joins import enrich, expand_grid, lookup_scalar, sized_broadcast
+from sitrep.operators.joins import enrich, expand_grid, lookup_scalar
 from sitrep.operators.windows import label_latest, last_n_per_group, period_change, running_total
 
 D = dt.date
@@ -45,7 +45,7 @@ def test_grid_and_joins(spark):
         [(k, D(2021, 1, d)) for k in "ab" for d in (1, 2, 3)], key=repr
     )
     dim = spark.createDataFrame([("a", 10)], "key string, pop long")
-    assert rows(enrich(seen.where("k is not null"), sized_broadcast(dim), "k", "key", ["pop"])) == [
+    assert rows(enrich(seen.where("k is not null"), dim, "k", "key", ["pop"])) == [
         ("a", D(2021, 1, 1), 10),
         ("b", D(2021, 1, 3), None),
     ]

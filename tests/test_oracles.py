@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from conftest import sf_dir
+from data_folders import sf_dir
 from oracle import assert_same_rows
 from sitrep import jobs
 

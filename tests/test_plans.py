@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from conftest import sf_dir
+from data_folders import sf_dir
 from sitrep import jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
