@@ -13,7 +13,6 @@ from sitrep.functions.numbers import (
     per_capita,
     relative_change,
     round_half_even,
-    round_to_long,
     safe_ratio,
 )
 from sitrep.functions.text import format_count, format_percent, interpret
@@ -30,7 +29,6 @@ __all__ = [
     "per_capita",
     "relative_change",
     "round_half_even",
-    "round_to_long",
     "safe_ratio",
     "week_label",
     "week_start",

@@ -21,11 +21,6 @@ def round_half_even(x: ColumnOrName, digits: int = 0) -> Column:
     return F.rint(c * F.lit(scale)) / F.lit(scale)
 
 
-def round_to_long(x: ColumnOrName) -> Column:
-    """Half-to-even rounding to a whole count."""
-    return F.rint(col_of(x)).cast("long")
-
-
 def safe_ratio(num: ColumnOrName, den: ColumnOrName, digits: int | None = None) -> Column:
     """``num / den`` as a double; NULL when either side is NULL or ``den`` is 0."""
     r = F.try_divide(col_of(num).cast("double"), col_of(den).cast("double"))

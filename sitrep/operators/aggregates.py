@@ -28,16 +28,6 @@ def strict_sum(x: ColumnOrName, zero_when_empty: bool = False) -> Column:
     return F.when(F.count(c) == F.count(F.lit(1)), total)
 
 
-def summed_or_null(x: ColumnOrName) -> Column:
-    """Sum skipping NULLs; NULL only when every term is NULL (Spark's ``sum``)."""
-    return F.sum(col_of(x))
-
-
-def summed_or_zero(x: ColumnOrName) -> Column:
-    """Sum skipping NULLs; 0 when every term is NULL."""
-    return F.coalesce(F.sum(col_of(x)), F.lit(0).cast("long"))
-
-
 def summarise_totals(df: DataFrame, keys: Sequence[str], cols: Sequence[str], count_name: str = "n") -> DataFrame:
     """Row count and strict sums of ``cols`` per group of ``keys``."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name), *[strict_sum(c).alias(c) for c in cols])

@@ -68,6 +68,16 @@ def recode(df: DataFrame, col: str, mapping: Mapping[str, str]) -> DataFrame:
     return df.replace(dict(mapping), subset=[col])
 
 
+def text_dates_between(df: DataFrame, text: str, first, last=None) -> DataFrame:
+    """Rows whose ``text`` starts with a ``yyyy-MM-dd`` date from ``first`` to ``last`` (open if not given).
+
+    Such text sorts as its date does, so Parquet can skip row groups by this filter, which it
+    can't by one on the parsed date. Use it beside that one.
+    """
+    df = df.where(F.col(text) >= F.date_format(first, "yyyy-MM-dd"))
+    return df if last is None else df.where(F.col(text) < F.date_format(F.date_add(last, 1), "yyyy-MM-dd"))
+
+
 def as_of_window(df: DataFrame, date: str, as_of, days: int = 7, lag: int = 1) -> DataFrame:
     """Rows dated ``as_of - days - lag`` .. ``as_of - lag - 1``: the reporting week
     that ended before the run date, leaving ``lag`` days for late reports."""
