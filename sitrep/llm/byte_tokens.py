@@ -6,6 +6,7 @@ import base64
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -70,6 +71,7 @@ def encode_corpus(
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     chunks, buckets = in_chunks(rows, "doc_id", "text", chunk_bytes)
+    kind = np.uint16 if max(ranks.values()) < 1 << 16 else np.uint32
 
     def words_of(table: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         """Each document's words as codes, the distinct words by bucket, and their codes in that order."""
@@ -84,24 +86,36 @@ def encode_corpus(
 
     def ask(table: pa.Table) -> Iterator[tuple[int, bytes]]:
         for bucket, words in words_of(table)[1]:
-            yield int(bucket), pack(pa.record_batch([pa.array(words, pa.string())], ["word"]))
+            sizes = np.fromiter(map(len, words), np.uint32, len(words))
+            yield int(bucket), pack(pa.record_batch([pa.array(["".join(words)]), pa.array([sizes.tobytes()])], ["text", "sizes"]))
+
+    def asked_words(question: bytes) -> list[str]:
+        text, sizes = unpack([pa.scalar(question)]).to_pylist()[0].values()
+        ends = np.cumsum(np.frombuffer(sizes, np.uint32), dtype=np.int64).tolist()
+        return [text[a:b] for a, b in zip([0, *ends], ends)]
 
     def answer(asked: list[bytes]) -> list[bytes]:
         encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         codes = Codes()
-        parts = [[codes[w] for w in unpack([pa.scalar(a)])["word"].to_pylist()] for a in asked]
-        kind = pa.uint16() if encoding.max_token_value < 1 << 16 else pa.uint32()
-        tokens = pa.array([encoding.encode_ordinary(w) for w in codes], pa.list_(kind))
-        return [pack(pa.record_batch([tokens.take(pa.array(p))], ["tokens"])) for p in parts]
+        parts = [np.array([codes[w] for w in asked_words(a)]) for a in asked]
+        tokens = [encoding.encode_ordinary(w) for w in codes]
+        lengths = np.fromiter(map(len, tokens), np.uint32, len(tokens))
+        starts = np.cumsum(lengths, dtype=np.int64) - lengths
+        flat = np.fromiter(chain.from_iterable(tokens), kind, int(lengths.sum()))
+        return [
+            pack(pa.record_batch([pa.array([v.tobytes()]) for v in (gather(flat, starts[p], lengths[p].astype(np.int64)), lengths[p])], ["tokens", "sizes"]))
+            for p in parts
+        ]
 
     def use(table: pa.Table, answers: list[bytes]) -> pa.Table:
         docs, _, order = words_of(table)
         tokens = []
         if answers:
-            given = pa.chunked_array([c for a in answers for c in unpack([pa.scalar(a)])["tokens"].chunks]).combine_chunks()
-            flat, offsets = given.values.to_numpy(), given.offsets.to_numpy().astype(np.int64)
-            place = np.argsort(order)
-            starts, lengths = offsets[:-1][place], np.diff(offsets)[place]
+            given = unpack(pa.array(answers, pa.binary())).to_pylist()
+            flat = np.concatenate([np.frombuffer(g["tokens"], kind) for g in given])
+            lengths = np.concatenate([np.frombuffer(g["sizes"], np.uint32) for g in given]).astype(np.int64)
+            starts, place = np.cumsum(lengths) - lengths, np.argsort(order)
+            starts, lengths = starts[place], lengths[place]
             tokens = [gather(flat, starts[d], lengths[d]).astype("<u4").tobytes() for d in docs]
         made = {"doc_id": table["doc_id"], "tokens": pa.array(tokens or [b""] * len(docs), pa.binary())}
         if decoded:
