@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,9 @@ from sitrep.plans import brief as brief_plan
 from sitrep.plans import cases as cases_plan
 from sitrep.plans import daily_panel as panel_plan
 from sitrep.plans import distributions
+from sitrep.plans import document as document_plan
 from sitrep.plans import lab_products as lab_plan
+from sitrep.plans import outlook
 from sitrep.plans import quality as quality_plan
 from sitrep.plans import report_tables
 from sitrep.plans import seven_day
@@ -48,6 +51,14 @@ def output_dir(spark: SparkSession, product: str, tables_dir: str) -> str:
     return f"{shared_dir(spark)}/sitrep/{product}/{tag}"
 
 
+def _exported_feeds(spark: SparkSession, exports_dir: str, sheet_last_row: int | None = None) -> dict[str, DataFrame]:
+    return {
+        "lab_submissions": read_lab_feed(spark, f"{exports_dir}/lab_submissions.csv", "csv"),
+        "case_counts": read_case_sheet(spark, f"{exports_dir}/case_counts.csv", "csv"),
+        "facility_deaths": facility_deaths_from_sheets(spark, f"{exports_dir}/facility_deaths", last_row=sheet_last_row),
+    }
+
+
 def import_exports(spark: SparkSession, exports_dir: str, tables_dir: str) -> None:
     """Fill ``tables_dir`` from exported files, so that every job can run on them.
 
@@ -55,11 +66,7 @@ def import_exports(spark: SparkSession, exports_dir: str, tables_dir: str) -> No
     and ``jurisdiction_codes.csv`` (files or folders of files with headers, columns by name) and
     ``facility_deaths``, a folder of sheets whose table starts at ``B3``.
     """
-    tables = {
-        "lab_submissions": read_lab_feed(spark, f"{exports_dir}/lab_submissions.csv", "csv"),
-        "case_counts": read_case_sheet(spark, f"{exports_dir}/case_counts.csv", "csv"),
-        "facility_deaths": facility_deaths_from_sheets(spark, f"{exports_dir}/facility_deaths"),
-    }
+    tables = _exported_feeds(spark, exports_dir)
     for name in ("population", "jurisdiction_codes"):
         rows = spark.read.csv(f"{exports_dir}/{name}.csv", header=True, nullValue="NA", escape='"', multiLine=True)
         tables[name] = rows.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in SCHEMAS[name]])
@@ -332,13 +339,14 @@ def load_population_dimension(spark: SparkSession, tables_dir: str) -> DataFrame
     return load_dimension(spark, table_path(tables_dir, "population"), "population", "jurisdiction")
 
 
-def _brief_inputs(spark: SparkSession, tables_dir: str) -> brief_plan.BriefInputs:
+def _brief_inputs(spark: SparkSession, tables_dir: str, registry_dir: str | None = None) -> brief_plan.BriefInputs:
+    registry_dir = registry_dir or tables_dir
     return brief_plan.BriefInputs(
         usable=_usable(spark, tables_dir),
         cases=_cases(spark, tables_dir),
-        population=read_table(spark, tables_dir, "population"),
+        population=read_table(spark, registry_dir, "population"),
         facility=read_table(spark, tables_dir, "facility_deaths"),
-        registry=read_table(spark, tables_dir, "jurisdiction_codes"),
+        registry=read_table(spark, registry_dir, "jurisdiction_codes"),
         weekly_cutoff=WEEKLY_CUTOFF,
         weeks=WEEKS_KEPT,
     )
@@ -398,3 +406,50 @@ def deaths_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def site_weekly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly tests, positives and positivity per jurisdiction and testing site."""
     return weekly_plan.site_weekly_summary(_ingested(spark, tables_dir))
+
+
+def case_aberration_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a jurisdiction's new cases are unusually high against its own preceding week."""
+    return outlook.case_aberration_alerts(_cases(spark, tables_dir))
+
+
+def case_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each jurisdiction's expected new cases for the next seven days, and a backtest on the last seven."""
+    return outlook.case_forecast(_cases(spark, tables_dir))
+
+
+def late_report_nowcast(spark: SparkSession, tables_dir: str, as_of=AS_KNOWN_RUN_DATE) -> DataFrame:
+    """National tests and positives of the latest 28 days, scaled up for reports still to come."""
+    return outlook.late_report_nowcast(_usable(spark, tables_dir), as_of)
+
+
+def brief_document(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Every printed cell of the brief: its two tables, its charts' values and the deaths table."""
+    return _document(_brief_inputs(spark, tables_dir), as_of)
+
+
+def _document(inputs: brief_plan.BriefInputs, as_of) -> DataFrame:
+    run_date = as_of or _latest_report_date(inputs)
+    situation, trends, deaths = (
+        brief_plan.build_product(inputs, run_date, name) for name in ("situation_table", "trend_series", "deaths_table")
+    )
+    cells = cases_plan.recent_cases_cells(inputs.cases, inputs.registry)
+    return document_plan.brief_document(situation, cells, trends, deaths)
+
+
+def brief_document_from_exports(
+    spark: SparkSession, exports_dir: str, registry_dir: str, as_of=None, sheet_last_row: int | None = None
+) -> DataFrame:
+    """Reads exported files, writes the brief's printed cells as a table and returns it.
+
+    ``exports_dir`` has the CSV lab feed, the CSV case sheet and the long-term-care sheets, as
+    for ``import_exports``; ``registry_dir`` has the tables ``population`` and
+    ``jurisdiction_codes``. Each sheet's table ends at ``sheet_last_row``. The files are parsed
+    once, into Parquet, because the brief reads them several times.
+    """
+    folder = f"{output_dir(spark, 'brief_document', exports_dir)}/{uuid.uuid4().hex}"
+    for name, table in _exported_feeds(spark, exports_dir, sheet_last_row).items():
+        table.write.parquet(table_path(folder, name))
+    inputs = _brief_inputs(spark, folder, registry_dir)
+    _document(inputs, as_of).write.parquet(f"{folder}/document")
+    return read_report(spark, f"{folder}/document")
