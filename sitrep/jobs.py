@@ -16,6 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitrep.functions import parse_date_prefix
 from sitrep.operators.aggregates import column_max
 from sitrep.plans import brief as brief_plan
 from sitrep.plans import cases as cases_plan
@@ -51,6 +52,10 @@ def output_dir(spark: SparkSession, product: str, tables_dir: str) -> str:
     return f"{shared_dir(spark)}/sitrep/{product}/{tag}"
 
 
+def _new_output_dir(spark: SparkSession, product: str, tables_dir: str) -> str:
+    return f"{output_dir(spark, product, tables_dir)}/{uuid.uuid4().hex}"
+
+
 def _exported_feeds(spark: SparkSession, exports_dir: str, sheet_last_row: int | None = None) -> dict[str, DataFrame]:
     return {
         "lab_submissions": read_lab_feed(spark, f"{exports_dir}/lab_submissions.csv", "csv"),
@@ -116,7 +121,7 @@ def _export(spark: SparkSession, tables_dir: str, product: str, build) -> DataFr
     usable = _usable(spark, tables_dir)
     panel = panel_plan.daily_panel(usable, materialize=False)
     out = build(panel, panel_plan.panel_latest_date(usable))
-    path = output_dir(spark, product, tables_dir)
+    path = _new_output_dir(spark, product, tables_dir)
     write_report(out, path, "csv")
     return read_report(spark, path, out.schema, "csv")
 
@@ -223,9 +228,8 @@ def report_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recent_cases_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publishes the wide recent-cases table (one column per date and measure) and returns its cells."""
     cells = cases_plan.recent_cases_cells(_cases(spark, tables_dir), read_table(spark, tables_dir, "jurisdiction_codes"))
-    path = output_dir(spark, "recent_cases_wide", tables_dir)
     cells = cut_lineage(cells)
-    write_report(cases_plan.recent_cases_wide(cells), path)
+    write_report(cases_plan.recent_cases_wide(cells), _new_output_dir(spark, "recent_cases_wide", tables_dir))
     return cells
 
 
@@ -317,11 +321,11 @@ def approx_update_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataF
 def ingest_lab_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the typed submissions table and the quarantine of unusable rows; returns the typed table.
 
-    Both are overwritten as a whole, so a rerun after a stop leaves the same tables.
+    Both are replaced as a whole by a new version, so a rerun after a stop leaves the same tables.
     """
     raw = read_lab_feed(spark, table_path(tables_dir, "lab_submissions"))
     out = output_dir(spark, "ingest_lab_submissions", tables_dir)
-    write_report(quarantined_rows(raw), f"{out}/quarantine")
+    write_typed(quarantined_rows(raw), f"{out}/quarantine", parse_date_prefix("latest_update_date"))
     write_typed(ingest(raw), f"{out}/submissions", "report_day")
     return read_typed(spark, f"{out}/submissions").select(*TYPED_COLUMNS)
 
@@ -447,7 +451,7 @@ def brief_document_from_exports(
     ``jurisdiction_codes``. Each sheet's table ends at ``sheet_last_row``. The files are parsed
     once, into Parquet, because the brief reads them several times.
     """
-    folder = f"{output_dir(spark, 'brief_document', exports_dir)}/{uuid.uuid4().hex}"
+    folder = _new_output_dir(spark, "brief_document", exports_dir)
     for name, table in _exported_feeds(spark, exports_dir, sheet_last_row).items():
         table.write.parquet(table_path(folder, name))
     inputs = _brief_inputs(spark, folder, registry_dir)

@@ -1,9 +1,8 @@
 """The daily brief: every report product for one run date, published once each.
 
-Each product is written to its own folder under the run's folder. Spark's commit
-protocol leaves a ``_SUCCESS`` marker only on a finished write, so a rerun skips
-finished products and rewrites (overwrites) an interrupted one: a stopped run resumes
-at its first unfinished product, and no product is ever written twice.
+Each product has its own folder under the run's folder, where ``sources.sinks.published``
+finds its table. A rerun skips finished products: a stopped run resumes at its first
+unfinished product, and no product is ever published twice.
 
 Products that build on others read them as published, so each is computed once per run.
 """
@@ -23,7 +22,7 @@ from sitrep.plans import cases as cases_plan
 from sitrep.plans import daily_panel as panel_plan
 from sitrep.plans import report_tables, seven_day, weekly
 from sitrep.session import cut_lineage
-from sitrep.sources.sinks import is_published, publish_once, read_report
+from sitrep.sources.sinks import publish_once, published, read_report
 
 #: Products in publication order, with the format each is published in.
 PRODUCTS: list[tuple[str, str]] = [
@@ -70,8 +69,9 @@ def _builders(inputs: BriefInputs, as_of, folder: str | None = None) -> dict[str
 
     def get(name: str, make: Callable[[], DataFrame]) -> DataFrame:
         spark = inputs.usable.sparkSession
-        if folder and is_published(spark, f"{folder}/{name}"):
-            return read_report(spark, f"{folder}/{name}")
+        finished = folder and published(spark, f"{folder}/{name}")
+        if finished:
+            return read_report(spark, finished)
         if name not in memo:
             memo[name] = make()
         return memo[name]
@@ -128,10 +128,12 @@ def build_product(inputs: BriefInputs, as_of, name: str) -> DataFrame:
 
 
 def _row_count(spark: SparkSession, name: str, path: str, fmt: str) -> int:
-    """Rows of a published product; the wide case table counts its cells, one per jurisdiction and date."""
+    """Rows of a published product; the wide case table counts its filled cells."""
     table = read_report(spark, path, fmt=fmt)
-    rows = table.count()
-    return rows * len(set(table.columns) - {"row_order", "Location"}) if name == "recent_cases_wide" else rows
+    if name != "recent_cases_wide":
+        return table.count()
+    cells = [F.count(F.col(f"`{c}`")) for c in table.columns if c not in ("row_order", "Location")]
+    return table.agg(sum(cells, F.lit(0))).first()[0]
 
 
 def run_brief(spark: SparkSession, inputs: BriefInputs, as_of, folder: str) -> DataFrame:
@@ -143,9 +145,7 @@ def run_brief(spark: SparkSession, inputs: BriefInputs, as_of, folder: str) -> D
     builders = _builders(inputs, as_of, folder)
     counts = []
     for name, fmt in PRODUCTS:
-        path = f"{folder}/{name}"
-        if not is_published(spark, path):
-            publish_once(builders[name](), path, fmt)
+        path = published(spark, f"{folder}/{name}") or publish_once(builders[name](), f"{folder}/{name}", fmt)
         counts.append((name, _row_count(spark, name, path, fmt)))
     return spark.createDataFrame(counts, RUN_SCHEMA)
 

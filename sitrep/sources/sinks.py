@@ -1,13 +1,15 @@
 """Publishing tables: one folder per product, written atomically and at most once.
 
-Spark's file commit protocol writes a ``_SUCCESS`` marker only after every task of a
-write has committed. A product folder with the marker is finished; one without it
-was interrupted and is rewritten from scratch (``overwrite``), so a rerun never
-leaves a half-written or doubled table.
+Every attempt to publish a product writes a folder of its own. Spark's file commit protocol
+puts a ``_SUCCESS`` marker there only after every task of the write has committed, so the
+folder with the marker is the product. An interrupted attempt is ignored, and nothing that
+already exists is ever replaced or removed.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -24,23 +26,24 @@ def hadoop_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
-def is_published(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a completely written table."""
-    fs, hpath = hadoop_path(spark, path.rstrip("/") + "/_SUCCESS")
-    return bool(fs.exists(hpath))
+def published(spark: SparkSession, path: str) -> str | None:
+    """The folder of the finished table of the product at ``path``; None while there is none."""
+    fs, folder = hadoop_path(spark, path)
+    attempts = sorted(f.getPath().getName() for f in fs.listStatus(folder)) if fs.exists(folder) else []
+    finished = (f"{path}/{name}" for name in attempts if fs.exists(hadoop_path(spark, f"{path}/{name}/_SUCCESS")[1]))
+    return next(finished, None)
 
 
-def write_report(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
-    """Write ``df`` to ``path`` as ``parquet`` or headered ``csv``.
+def write_report(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write ``df`` to the new folder ``path`` as ``parquet`` or headered ``csv``; an error if it exists.
 
     Display headers such as ``Total cases, March 01, 2021`` are kept as column names
     in both formats.
     """
-    writer = df.write.mode(mode)
     if fmt == "csv":
-        writer.options(**CSV_OPTIONS).csv(path)
+        df.write.options(**CSV_OPTIONS).csv(path)
     else:
-        writer.format(fmt).save(path)
+        df.write.format(fmt).save(path)
 
 
 def read_report(spark: SparkSession, path: str, schema: T.StructType | None = None, fmt: str = "parquet") -> DataFrame:
@@ -51,9 +54,9 @@ def read_report(spark: SparkSession, path: str, schema: T.StructType | None = No
     return spark.read.format(fmt).load(path)
 
 
-def publish_once(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
-    """Write ``df`` unless ``path`` already holds a finished table; True if it wrote."""
-    if is_published(df.sparkSession, path):
-        return False
-    write_report(df, path, fmt)
-    return True
+def publish_once(df: DataFrame, path: str, fmt: str = "parquet") -> str:
+    """Write ``df`` as the product at ``path`` unless that is finished; returns the finished table's folder."""
+    spark = df.sparkSession
+    if published(spark, path) is None:
+        write_report(df, f"{path}/attempt-{uuid.uuid4().hex}", fmt)
+    return published(spark, path)

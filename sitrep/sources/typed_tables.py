@@ -20,7 +20,7 @@ import json
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -80,7 +80,7 @@ def _read_folders(spark: SparkSession, path: str, version: dict, folders: Sequen
     return spark.read.schema(schema).option("basePath", path).parquet(*[f"{path}/{f}" for f in folders]).select(schema.names)
 
 
-def write_typed(df: DataFrame, path: str, date_col: str, granularity: str = "month") -> None:
+def write_typed(df: DataFrame, path: str, date_col: str | Column, granularity: str = "month") -> None:
     """Write ``df`` as the whole typed table at ``path`` (replacing any previous one)."""
     spark = df.sparkSession
     _write_version(spark, df.withColumn(PART, period_of(date_col, granularity)), path, _latest_version(spark, path)[0] + 1, {})

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sitrep.functions import week_start
 from sitrep.plans.lab_products import daily_lab_totals, national_daily_totals, repaired_submissions
 from sitrep.sources.lab_feed import LAB_SCHEMA, ingest, quarantined_rows, usable_rows, with_imputed_positives
-from sitrep.sources.sinks import write_report
+from sitrep.sources.sinks import publish_once
 from sitrep.sources.typed_tables import PART, merge_into, period_of, read_typed
 
 
@@ -42,8 +42,8 @@ def _touched(table: DataFrame, keys: DataFrame, date_col: str, granularity: str)
 class LabStreamSink:
     """The per-batch work: quarantine, merge into the typed table, refresh chosen totals.
 
-    ``folder`` holds ``submissions`` (typed table), ``quarantine`` (one folder per
-    batch, overwritten on replay) and the totals tables that are switched on.
+    ``folder`` holds ``submissions`` (typed table), ``quarantine`` (per batch,
+    published once) and the totals tables that are switched on.
     ``granularity`` is the typed tables' partition period, ``month`` or ``day``.
     """
 
@@ -62,7 +62,7 @@ class LabStreamSink:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            write_report(quarantined_rows(batch), f"{self.folder}/quarantine/batch_id={batch_id}")
+            publish_once(quarantined_rows(batch), f"{self.folder}/quarantine/batch_id={batch_id}")
             merge_into(spark, ingest(batch), self.submissions, ["submission_id"], "report_day", self.granularity)
             usable = usable_rows(batch)
             if self.daily or self.national:

@@ -7,9 +7,9 @@ import math
 
 import pytest
 
-from sitrep.plans import cases, lab_products, seven_day
+from sitrep.plans import brief, cases, lab_products, seven_day
 from sitrep.sources.lab_feed import LAB_SCHEMA, usable_rows
-from sitrep.sources.tables import CASE_COLUMNS, CASE_SCHEMA
+from sitrep.sources.tables import CASE_COLUMNS, CASE_SCHEMA, REGISTRY_SCHEMA
 
 D = dt.date
 
@@ -66,3 +66,12 @@ def test_rolling_summary_equals_each_run_dates_summary(spark):
     assert found[D(2021, 3, 16), "A"] == (10, 1)
     assert found[D(2021, 3, 10), "B"] == (None, 1)
     assert min(found)[0] == D(2021, 3, 3) and max(found)[0] == D(2021, 3, 16)
+
+
+def test_brief_counts_only_filled_cells(spark, tmp_path):
+    days = [("A", 1), ("A", 2), ("B", 2), ("B", 3), ("B", 3)]
+    rows = sheet(spark, *[{"prname": n, "date": D(2021, 3, d), "numtotal": d, "numtoday": 1} for n, d in days])
+    registry = spark.createDataFrame([], REGISTRY_SCHEMA)
+    published = str(tmp_path / "wide")
+    cases.recent_cases_wide(cases.recent_cases_cells(rows, registry)).write.parquet(published)
+    assert brief._row_count(spark, "recent_cases_wide", published, "parquet") == 8

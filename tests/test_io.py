@@ -11,7 +11,7 @@ from sitrep.sources.case_sheet import merge_export, typed_case_rows
 from sitrep.sources.dimensions import load_dimension
 from sitrep.sources.lab_feed import TYPED_COLUMNS, ingest, merge_delivery, quarantined_rows
 from sitrep.sources.sheet_range import parse_cell_ref, read_sheet_range
-from sitrep.sources.sinks import is_published, publish_once, read_report, write_report
+from sitrep.sources.sinks import publish_once, published, read_report, write_report
 from sitrep.sources.tables import CASE_COLUMNS, CASE_SCHEMA
 from sitrep.sources.typed_tables import read_typed, write_typed
 
@@ -34,11 +34,12 @@ def test_csv_round_trip_keeps_headers_and_padding(spark, tmp_path):
 def test_publish_once_writes_a_product_once(spark, tmp_path):
     path = str(tmp_path / "product")
     df = spark.range(3)
-    assert not is_published(spark, path)
-    assert publish_once(df, path)
-    assert is_published(spark, path)
-    assert not publish_once(spark.range(5), path)
-    assert read_report(spark, path).count() == 3
+    assert published(spark, path) is None
+    (tmp_path / "product" / "attempt-0" / "_temporary").mkdir(parents=True)  # as a stopped write leaves it
+    assert published(spark, path) is None
+    written = publish_once(df, path)
+    assert published(spark, path) == written == publish_once(spark.range(5), path)
+    assert read_report(spark, written).count() == 3
 
 
 def test_parquet_keeps_display_headers(spark, tmp_path):
