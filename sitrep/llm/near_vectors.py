@@ -21,6 +21,7 @@ from sitrep.session import cut_lineage
 
 CELL_ROWS, BLOCK_ROWS = 256, 2_048
 TRAINING_ROWS = 64
+SAMPLE_ROWS = 2_048
 RECALL = 0.99
 
 
@@ -28,7 +29,7 @@ def train_codebook(points: np.ndarray, size: int, rounds: int = 12) -> np.ndarra
     """``size`` centres of ``points`` by k-means, from a fixed random start."""
     centres = points[np.random.default_rng(7).permutation(len(points))[:size]]
     for _ in range(rounds):
-        nearest = distances(points, centres).argmin(1)
+        nearest = np.concatenate([distances(points[i : i + SAMPLE_ROWS], centres).argmin(1) for i in range(0, len(points), SAMPLE_ROWS)])
         centres = np.stack([points[nearest == i].mean(0) if (nearest == i).any() else c for i, c in enumerate(centres)])
     return centres
 
@@ -48,27 +49,39 @@ def nearest_cells(vectors: np.ndarray, books: tuple[np.ndarray, np.ndarray], vis
     half = vectors.shape[1] // 2
     first, second = distances(vectors[:, :half], books[0]), distances(vectors[:, half:], books[1])
     a, b = first.argsort(1, kind="stable"), second.argsort(1, kind="stable")
-    ranks = np.array([(r, s) for r in range(a.shape[1]) for s in range(b.shape[1]) if (r + 1) * (s + 1) <= visits])
+    ranks = np.array([(r, s) for r in range(a.shape[1]) for s in range(min(b.shape[1], visits // (r + 1)))])
     i, j = a[:, ranks[:, 0]], b[:, ranks[:, 1]]
     total = np.take_along_axis(first, i, 1) + np.take_along_axis(second, j, 1)
     order = total.argsort(1, kind="stable")[:, :visits]
     return np.take_along_axis(i * len(books[1]) + j, order, 1)
 
 
+def cell_ranks(vectors: np.ndarray, cells: np.ndarray, books: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """How many cells are as near to each vector as the one given for it, that cell included.
+
+    They are counted per centre of the first half in the sorted distances of the second, so the
+    grid is never laid out.
+    """
+    half, rows = vectors.shape[1] // 2, np.arange(len(vectors))
+    first, second = distances(vectors[:, :half], books[0]), distances(vectors[:, half:], books[1])
+    total = first[rows, cells // len(books[1])] + second[rows, cells % len(books[1])] + 1e-9
+    return np.array([np.searchsorted(np.sort(b), t - a, "right").sum() for a, b, t in zip(first, second, total)])
+
+
 def visits_needed(sample: np.ndarray, books: tuple[np.ndarray, np.ndarray], threshold: float, recall: float) -> int:
     """Cells to visit so that, of vectors just at the threshold, a share of ``recall`` meet.
 
     Each vector of the sample gets a made-up partner with exactly that cosine, in a random
-    direction. The two meet if either visits the other's cell.
+    direction. The two meet if either visits the other's cell. At most SAMPLE_ROWS vectors are tried.
     """
+    sample = sample[:SAMPLE_ROWS]
     noise = np.random.default_rng(11).standard_normal(sample.shape)
     noise -= (noise * sample).sum(1, keepdims=True) * sample
     noise /= np.maximum(np.linalg.norm(noise, axis=1, keepdims=True), 1e-12)
     partners = threshold * sample + math.sqrt(max(0.0, 1 - threshold**2)) * noise
-    cells = len(books[0]) * len(books[1])
-    mine, theirs = nearest_cells(sample, books, cells), nearest_cells(partners, books, cells)
-    rank = np.minimum((mine == theirs[:, :1]).argmax(1), (theirs == mine[:, :1]).argmax(1))
-    return int(np.quantile(rank, recall, method="higher")) + 1
+    mine, theirs = nearest_cells(sample, books, 1)[:, 0], nearest_cells(partners, books, 1)[:, 0]
+    rank = np.minimum(cell_ranks(sample, theirs, books), cell_ranks(partners, mine, books))
+    return int(np.quantile(rank, recall, method="higher"))
 
 
 def linked(near: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -39,6 +39,17 @@ def test_near_vectors_are_found_and_verified(vectors):
     assert (found.kept == (found.index == found.component_id)).all()
 
 
+def test_cell_ranks_follow_the_visiting_order():
+    rng = np.random.default_rng(5)
+    books = rng.standard_normal((9, 4)), rng.standard_normal((7, 4))
+    points = rng.standard_normal((40, 8))
+    order = near_vectors.nearest_cells(points, books, 63)
+    assert (np.sort(order, axis=1) == np.arange(63)).all()
+    for rank in (1, 2, 30, 63):
+        assert (near_vectors.cell_ranks(points, order[:, rank - 1], books) == rank).all()
+        assert (near_vectors.nearest_cells(points, books, rank) == order[:, :rank]).all()
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(2)
     rows = rng.integers(-9, 9, (700, 5))
