@@ -6,6 +6,10 @@ an anchor overlap and form a fragment. Chunks first ask which fragments occur ea
 whole: those are copies. Fragments that only share their anchor with different ones may
 still have strings in common. They meet in the anchor's bucket, where a Burrows-Wheeler
 transform of the fragments tells equal strings apart.
+
+The edges of a frequent passage differ in every document but share an anchor. The strings of
+such crowded anchors are compared by their own hashes instead, each distinct one once per
+chunk, so they spread over all buckets.
 """
 
 from __future__ import annotations
@@ -24,6 +28,8 @@ from sitrep.llm.chunks import CHUNK_BYTES, ask_buckets, in_chunks
 GRAM = 48
 SLICE_BYTES = 1 << 20
 FINER = 8
+CROWD_IN_CHUNK = 64
+CROWD = 4096
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 PLACE_BITS = 30
 
@@ -138,6 +144,9 @@ def remove_repeated_bytes(
 
     NULL texts count as empty. Rows with equal ids follow each other in the order of their
     texts. Rows without an id keep everything and remove nothing elsewhere. Other columns are left out.
+
+    An anchor is crowded if one chunk has more than ``CROWD_IN_CHUNK`` different fragments of
+    it, or all chunks together more than ``CROWD``. Its strings are told apart by 64-bit hashes too.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     chunks, buckets = in_chunks(rows, "doc_id", "text", chunk_bytes)
@@ -175,34 +184,47 @@ def remove_repeated_bytes(
     def firsts(hashes: np.ndarray) -> np.ndarray:
         return np.sort(np.unique(hashes, return_index=True)[1])
 
+    def distinct(anchors: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Fragments to ask about, the hashes to send, and the different fragments of anchors crowded in this chunk.
+
+        A crowded anchor is asked about once, with its own hash in place of a fragment's.
+        """
+        first = firsts(hashes)
+        _, one, place, count = np.unique(anchors[first], return_index=True, return_inverse=True, return_counts=True)
+        crowded = count[place] > CROWD_IN_CHUNK
+        asked = np.sort(np.concatenate((np.flatnonzero(~crowded), one[count > CROWD_IN_CHUNK])))
+        return first[asked], np.where(crowded[asked], anchors[first[asked]], hashes[first[asked]]), first[crowded]
+
     def ask_copies(table: pa.Table) -> Iterator[tuple[int, bytes]]:
         _, _, _, (_, _, anchors), hashes = cut(table)
-        first = firsts(hashes)
+        first, sent, _ = distinct(anchors, hashes)
         for part in by_bucket(anchors[first], buckets):
-            yield bucket_of(anchors[first[part[0]]], buckets), np.concatenate((anchors[first[part]], hashes[first[part]])).tobytes()
+            yield bucket_of(anchors[first[part[0]]], buckets), np.concatenate((anchors[first[part]], sent[part])).tobytes()
 
     def answer_copies(asked: list[bytes]) -> list[bytes]:
-        """Per fragment: 1 if an earlier chunk has it, 2 if it is new but others share its anchor, else 0."""
+        """Per fragment: 1 if an earlier chunk has it, 3 if it is new and its anchor crowded, 2 if it is new but others share its anchor, else 0."""
         parts = [np.frombuffer(a, np.uint64).reshape(2, -1) for a in asked]
         anchors, hashes = np.concatenate(parts, axis=1)
         known = np.ones(len(hashes), bool)
         first = firsts(hashes)
         known[first] = False
         _, place, count = np.unique(anchors[first], return_inverse=True, return_counts=True)
+        crowded = (count > CROWD) | (np.bincount(place, anchors[first] == hashes[first], len(count)) > 0)
         result = known.astype(np.uint8)
-        result[first] = np.where(count[place] > 1, 2, 0)
+        result[first] = np.where(crowded[place], 3, np.where(count[place] > 1, 2, 0))
         return [r.tobytes() for r in np.split(result, np.cumsum([p.shape[1] for p in parts])[:-1])]
 
     def use_copies(table: pa.Table, answers: list[bytes]) -> pa.Table:
         table, _, offsets, (starts, sizes, anchors), hashes = cut(table)
-        first = firsts(hashes)
+        first, _, crowded = distinct(anchors, hashes)
         state = np.ones(len(hashes), np.uint8)
         for part, told in zip(by_bucket(anchors[first], buckets), answers, strict=True):
             state[first[part]] = np.frombuffer(told, np.uint8)
+        state[crowded] = 3
         doc = np.searchsorted(offsets, starts, "right") - 1
         rows = np.stack((starts - offsets[doc], sizes, anchors.view(np.int64)), axis=1)
         ends = np.arange(len(offsets))
-        for name, wanted in (("copied", 1), ("open", 2)):
+        for name, wanted in (("copied", 1), ("open", 2), ("crowded", 3)):
             own = state == wanted
             cuts = np.searchsorted(doc[own], ends)
             data = rows[own]
@@ -220,14 +242,35 @@ def remove_repeated_bytes(
                 found.append(rows)
         return texts, np.array(owners, np.int64), np.concatenate(found)
 
+    def crowded_strings(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hashes of the strings that start in fragments of crowded anchors, their documents and their starts."""
+        hashes, owners, places = [], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for i, (text, held) in enumerate(zip(table["text"], table["crowded"])):
+            if len(held.as_buffer()):
+                rows, text = np.frombuffer(held.as_buffer(), np.int64).reshape(-1, 3), text.as_py().encode()
+                starts = np.concatenate([np.arange(a, a + n) for a, n, _ in rows.tolist()])
+                hashes += [xxhash.xxh3_64_intdigest(text[a : a + length]) for a in starts.tolist()]
+                owners.append(np.full(len(starts), i))
+                places.append(starts)
+        return np.array(hashes, np.uint64), np.concatenate(owners), np.concatenate(places)
+
     def ask_strings(table: pa.Table) -> Iterator[tuple[int, bytes]]:
         texts, _, found = open_fragments(table)
         anchors = found[:, 2].view(np.uint64) if len(found) else np.empty(0, np.uint64)
         for part in by_bucket(np.ascontiguousarray(anchors), FINER * buckets):
             sizes = np.array([len(part), *(len(texts[i]) for i in part)], np.int64)
             yield bucket_of(anchors[part[0]], FINER * buckets), sizes.tobytes() + b"".join([texts[i] for i in part])
+        hashes = np.unique(crowded_strings(table)[0])
+        for part in by_bucket(hashes, buckets):
+            yield FINER * buckets + bucket_of(hashes[part[0]], buckets), bytes(8) + hashes[part].tobytes()
 
     def answer_strings(asked: list[bytes]) -> list[bytes]:
+        """A bit per string: whether it starts earlier. Questions that begin with a count of 0 hold hashes of strings."""
+        if not any(asked[0][:8]):
+            parts = [np.frombuffer(a, np.uint64, offset=8) for a in asked]
+            earlier = np.ones(sum(map(len, parts)), bool)
+            earlier[firsts(np.concatenate(parts))] = False
+            return [np.packbits(e).tobytes() for e in np.split(earlier, np.cumsum([len(p) for p in parts])[:-1])]
         texts, counts = [], []
         for a in asked:
             n = int(np.frombuffer(a, np.int64, 1)[0])
@@ -244,8 +287,18 @@ def remove_repeated_bytes(
         _, owners, found = open_fragments(table)
         texts = [(t.as_py() or "").encode() for t in table["text"]]
         extra: dict[int, list[np.ndarray]] = {}
+        hashes, holders, starts = crowded_strings(table)
+        strings, first, place = np.unique(hashes, return_index=True, return_inverse=True)
+        by_hash = by_bucket(strings, buckets)
+        in_fragments, in_strings = answers[: len(answers) - len(by_hash)], answers[len(answers) - len(by_hash) :]
+        earlier = np.zeros(len(strings), bool)
+        for part, told in zip(by_hash, in_strings, strict=True):
+            earlier[part] = np.unpackbits(np.frombuffer(told, np.uint8), count=len(part))
+        seen = earlier[place] | (first[place] != np.arange(len(hashes)))
+        for doc, at in zip(holders[seen].tolist(), starts[seen].tolist()):
+            extra.setdefault(doc, []).append((at, 1, 0))
         if len(found):
-            for part, told in zip(by_bucket(np.ascontiguousarray(found[:, 2]).view(np.uint64), FINER * buckets), answers, strict=True):
+            for part, told in zip(by_bucket(np.ascontiguousarray(found[:, 2]).view(np.uint64), FINER * buckets), in_fragments, strict=True):
                 sizes = found[part, 1]
                 seen = np.flatnonzero(np.unpackbits(np.frombuffer(told, np.uint8), count=int(sizes.sum())))
                 own = np.searchsorted(np.cumsum(sizes), seen, "right")

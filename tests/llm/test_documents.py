@@ -117,6 +117,31 @@ def test_repeated_bytes_go_as_by_brute_force(docs, chunk_bytes):
     assert {r.doc_id: (bytes(r.kept), r.n_bytes, len(r.spans)) for r in rest} == expected
 
 
+@pytest.mark.parametrize("crowds", [(2, 4096), (10**9, 5)])
+def test_a_frequent_passage_is_not_compared_in_one_place(spark, monkeypatch, crowds):
+    # Made-up texts: one passage in every document between words that are mostly its own, some of them shared.
+    monkeypatch.setattr(repeated_bytes, "CROWD_IN_CHUNK", crowds[0])
+    monkeypatch.setattr(repeated_bytes, "CROWD", crowds[1])
+    rng, length, seen, expected = random.Random(8), 60, set(), {}
+    say = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage, edges = say(90), [say(40) for _ in range(30)]
+    texts = [say(50) + (rng.choice(edges) if i % 3 else say(40)) + passage + (rng.choice(edges) if i % 2 else say(40)) for i in range(400)]
+    for i, text in enumerate(texts):
+        gone = set()
+        for k in range(len(text) - length + 1):
+            if text[k : k + length] in seen:
+                gone.update(range(k, k + length))
+            seen.add(text[k : k + length])
+        expected[i] = "".join(c for k, c in enumerate(text) if k not in gone).encode()
+    size = spark.sparkContext.accumulator(0)
+    compare = repeated_bytes.repeated_starts
+    monkeypatch.setattr(repeated_bytes, "repeated_starts", lambda texts, n: size.add(len(texts) > 150) or compare(texts, n))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rest = repeated_bytes.remove_repeated_bytes(rows, length=length, chunk_bytes=30_000).collect()
+    assert {r.doc_id: bytes(r.kept) for r in rest} == expected
+    assert size.value == 0
+
+
 def test_transform_finds_repeated_starts():
     rng = random.Random(3)
     for _ in range(200):
