@@ -7,12 +7,13 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
-from sitrep.llm import byte_tokens, language, packing, piece_counts, repeated_bytes, repeated_text, simhash, word_tokens
+from sitrep.llm import byte_tokens, chunks, language, packing, piece_counts, repeated_bytes, repeated_text, simhash, word_tokens
 
 SCHEMA = "doc_id long, text string, lang string, n_removed string"
 VOCABULARY = os.environ["TOKENIZER_DIR"]
@@ -164,6 +165,21 @@ def test_byte_tokens_equal_the_library_and_decode_to_the_text(docs):
         assert r.first == r.decoded == texts[r.doc_id].encode()
 
 
+def test_chunks_are_bounded_by_their_bytes(spark):
+    # Made-up rows: long texts with neighbouring ids among short ones, and many rows without an id.
+    rows = [(i, f"{i} " + "long " * 400 if 500 <= i < 540 else f"{i} short") for i in range(2000)] + [(None, f"no id {i} " * 9) for i in range(1500)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    packed, _ = chunks.in_chunks(table, "doc_id", "text", 10_000)
+    held = {}
+    for chunk, part in packed.collect():
+        held.setdefault(chunk, []).extend(chunks.unpack([pa.scalar(bytes(part))]).to_pylist())
+    assert sorted((r["doc_id"] or -1, r["text"]) for own in held.values() for r in own) == sorted((i or -1, t) for i, t in rows)
+    assert max(sum(len(r["text"]) for r in own) for own in held.values()) <= 10_000 + 2100
+    named = sorted((chunk, r["doc_id"]) for chunk, own in held.items() for r in own if r["doc_id"] is not None)
+    assert [i for _, i in named] == list(range(2000))
+    assert len(held) < 60
+
+
 def test_words_are_cut_only_where_tokens_may_be():
     ranks = byte_tokens.read_ranks(f"{VOCABULARY}/byte_bpe_50k.tiktoken")
     encoding = tiktoken.Encoding("test", pat_str=byte_tokens.SPLIT, mergeable_ranks=ranks, special_tokens={})
