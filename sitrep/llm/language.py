@@ -17,11 +17,14 @@ GRAMS = 1 << 16
 TEXT_WEIGHT = 0.3
 HOST_STRENGTH = 5.0
 LEAST_POSTERIOR = 0.5
+PASSAGE = 64
+SMOOTHING = 5000.0
+ANY_LANGUAGE = 0.3
 
 
 @dataclass
 class LanguageModel:
-    """Log-likelihoods of hashed byte trigrams: ``weights[gram, i]`` for ``languages[i]``."""
+    """Log-likelihoods of hashed byte trigrams: ``weights[gram, i]`` for ``languages[i]``, the last column for none of them."""
 
     languages: list[str]
     weights: np.ndarray
@@ -33,48 +36,72 @@ def trigrams(text: str) -> np.ndarray:
     return ((data[:-2] << 16 | data[1:-1] << 8 | data[2:]) * np.uint32(2654435761)) >> np.uint32(16)
 
 
+def background(letters: np.ndarray) -> np.ndarray:
+    """Likelihood of each hashed trigram if its bytes are independent, with shares ``letters``, or if all trigrams are equally likely."""
+    every, total = np.arange(256, dtype=np.uint32), np.zeros(GRAMS)
+    pairs = np.outer(letters, letters).ravel()
+    for first in np.flatnonzero(letters).tolist():
+        grams = (np.uint32(first << 16) | every[:, None] << 8 | every) * np.uint32(2654435761) >> np.uint32(16)
+        total += np.bincount(grams.ravel(), letters[first] * pairs, GRAMS)
+    return 0.5 * total + 0.5 / GRAMS
+
+
 def train_language_model(
-    labelled: DataFrame, text_col: str = "text", label_col: str = "lang", sample_rows: int = 5000
+    labelled: DataFrame, text_col: str = "text", label_col: str = "lang", label_rows: int = 1000
 ) -> LanguageModel:
-    """Trigram frequencies per label from at most ``sample_rows`` labelled texts, picked by a hash of the text.
+    """Trigram frequencies of every label in the table, each from about ``label_rows`` of its texts, or all if it has fewer.
 
-    Rows with a NULL text or label are left out. Raises ``ValueError`` if no labelled text is left.
+    Trigrams that a label's texts lack are as likely as in the background: what a text in
+    none of the languages looks like. Rows with a NULL text or label are left out. Raises
+    ``ValueError`` if no labelled text is left.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).alias("label")).dropna()
-    share = min(1.0, sample_rows / max(1, rows.select("label").count()))
-    picked = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).limit(sample_rows)
+    sizes = rows.groupBy("label").count().collect()
+    if not sizes:
+        raise ValueError("no labelled text to learn from")
+    shares = F.create_map(*[F.lit(x) for label, n in sizes for x in (label, min(1.0, label_rows / n))])
+    picked = rows.filter(F.rand(7) < shares[F.col("label")]).repartition("label")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
         for batch in batches:
             for text, label in zip(batch.column("text"), batch.column("label").to_pylist()):
-                grams = np.bincount(trigrams(text.as_py()), minlength=GRAMS)
-                counts[label] = counts.get(label, 0) + grams
+                text = text.as_py()
+                own = counts.setdefault(label, np.zeros(GRAMS + 256, np.int64))
+                own[:GRAMS] += np.bincount(trigrams(text), minlength=GRAMS)
+                own[GRAMS:] += np.bincount(np.frombuffer(f" {text.lower()} ".encode(), np.uint8), minlength=256)
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(counts), pa.string()), pa.array([c.tobytes() for c in counts.values()], pa.binary())],
             ["label", "counts"],
         )
 
-    totals: dict[str, np.ndarray] = {}
-    for label, counts in picked.mapInArrow(count, "label string, counts binary").collect():
-        totals[label] = totals.get(label, 0) + np.frombuffer(counts, np.int64)
-    if not totals:
-        raise ValueError("no labelled text to learn from")
-    languages = sorted(totals)
-    counts = np.stack([totals[name] for name in languages], axis=1) + 0.5
-    return LanguageModel(languages, np.log(counts / counts.sum(0)).astype(np.float32))
+    found = {label: np.frombuffer(counts, np.int64) for label, counts in picked.mapInArrow(count, "label string, counts binary").collect()}
+    languages = sorted(found)
+    counts = np.stack([found[name] for name in languages], axis=1)
+    letters = (counts[GRAMS:] / counts[GRAMS:].sum(0)).mean(1)
+    none = background(letters)[:, None]
+    likely = (counts[:GRAMS] + SMOOTHING * none) / (counts[:GRAMS].sum(0) + SMOOTHING)
+    return LanguageModel(languages, np.hstack((np.log(likely), np.log(none) + ANY_LANGUAGE)).astype(np.float32))
 
 
 def _text_evidence(rows: DataFrame, model: LanguageModel) -> DataFrame:
-    """Adds ``evidence`` (log-likelihood per language, 0 for the best) and drops ``text``; NULL without a letter."""
+    """Adds ``evidence`` and drops ``text``: log-likelihood per language, 0 for the best, and of none; NULL without a letter.
+
+    None of the languages is weighed against the best one of each short passage, so a text
+    that mixes known languages isn't taken for an unknown one.
+    """
     weights = model.weights
     fields = [f for f in rows.schema if f.name != "text"]
 
     def score(text: str | None) -> list[float] | None:
         if not text or not any(map(str.isalpha, text)):
             return None
-        total = weights[trigrams(text)].sum(0, dtype=np.float64) * TEXT_WEIGHT
-        return (total - total.max()).tolist()
+        grams = trigrams(text)
+        passages = np.add.reduceat(weights[grams], np.arange(0, len(grams), PASSAGE)).astype(np.float64)
+        total = passages.sum(0)
+        total[:-1] -= total[:-1].max()
+        total[-1] -= passages[:, :-1].max(1).sum()
+        return (total * TEXT_WEIGHT).tolist()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,10 +133,11 @@ def identify_languages(
       address suffix, which are smoothed towards those of all rows.
 
     A row without a letter has no language and isn't accepted; nor is one whose best language
-    has a posterior under one half. NULL or unknown declarations and NULL hosts say nothing.
+    has a posterior under one half, as when the text is unlike every known language. NULL or unknown declarations and NULL hosts say nothing.
     Repeated rows and repeated keys stay. Other columns are left out.
     """
-    size = len(model.languages)
+    known = len(model.languages)
+    size = known + 1
     code = F.lower(F.regexp_extract(F.coalesce(declared if declared is not None else F.lit(None).cast("string"), F.lit("")), r"^\s*([A-Za-z]+)", 1))
     scored = cut_lineage(
         _text_evidence(
@@ -127,7 +155,8 @@ def identify_languages(
     by_declared = {r["declared"]: r[1:] for r in scored.groupBy("declared").agg(*sums).collect()}
     seen = np.array([[x or 0.0 for x in by_declared.get(d, [0.0] * size)] for d in model.languages])
     overall = np.array([[x or 0.0 for x in n] for n in by_declared.values()] or [[0.0] * size]).sum(0) + 1
-    likely = np.log((seen + np.eye(size) + 0.1) / (seen.sum(0) + 1 + 0.1 * size))
+    before = np.hstack((np.eye(known), np.full((known, 1), 1 / known))) + 0.1
+    likely = np.log((seen + before) / (seen + before).sum(0))
     said = F.create_map(*[x for d, logs in zip(model.languages, likely.tolist()) for x in (F.lit(d), F.array(*map(F.lit, logs)))])
 
     hosts = scored.filter("host IS NOT NULL").groupBy("host").agg(*sums).na.fill(0.0)
@@ -145,7 +174,7 @@ def identify_languages(
     ).otherwise(start)
     none = F.array(*[F.lit(0.0)] * size)
     logs = F.zip_with(F.zip_with("evidence", prior, lambda a, b: a + b), F.coalesce(said[F.col("declared")], none), lambda a, b: a + b)
-    best = F.array_max(F.arrays_zip(F.col("posteriors").alias("posterior"), F.array(*map(F.lit, model.languages)).alias("language")))
+    best = F.array_max(F.arrays_zip(F.slice("posteriors", 1, known).alias("posterior"), F.array(*map(F.lit, model.languages)).alias("language")))
     return (
         scored.join(hosts, "host", "left")
         .select("key", _shares(logs).alias("posteriors"))

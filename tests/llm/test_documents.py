@@ -266,6 +266,21 @@ def test_language_evidence(spark):
         language.train_language_model(table.filter("false"), "text", "said")
 
 
+def test_rare_languages_are_known_and_unknown_ones_rejected(spark):
+    # Made-up toy languages of a few syllables each; "zz" is never labelled, "yy" seldom.
+    rng = random.Random(6)
+    syllables = {name: ["".join(rng.choice("abcdefghijklmnoprstuvz") for _ in range(3)) for _ in range(25)] for name in ("xx", "yy", "zz")}
+    say = lambda name, n: " ".join("".join(rng.choices(syllables[name], k=2)) for _ in range(n))
+    rows = [(i, say("xx", 30), "xx") for i in range(3000)] + [(i, say("yy", 30), "yy") for i in range(3000, 3010)]
+    model = language.train_language_model(spark.createDataFrame(rows, "id long, text string, lang string"), label_rows=20)
+    assert model.languages == ["xx", "yy"]
+    texts = [(i, say(("xx", "yy", "zz")[i % 3], 30)) for i in range(90)] + [(90, say("xx", 40) + " " + say("yy", 40) + " " + say("xx", 40)), (91, "Это предложение написано по-русски.")]
+    found = {r.id: r for r in language.identify_languages(spark.createDataFrame(texts, "id long, text string"), model, ["id"], F.col("text")).collect()}
+    assert all(found[i].accepted == (i % 3 < 2) for i in range(90))
+    assert all(found[i].language == ("xx", "yy")[i % 3] for i in range(90) if i % 3 < 2)
+    assert found[90].accepted and found[90].language == "xx" and not found[91].accepted
+
+
 def test_pages_lose_their_markup(spark):
     html = "<!DOCTYPE html><HTML class=x lang='de-AT'><script>var t='</p>'</script><!-- a --><p>Guten <b>Tag</b></p>"
     row = spark.createDataFrame([(html,)], "html string").select(language.page_text(F.col("html")).alias("t"), language.page_language(F.col("html")).alias("l")).first()
