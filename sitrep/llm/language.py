@@ -52,13 +52,13 @@ def train_language_model(
     """Trigram frequencies of every label in the table, each from about ``label_rows`` of its texts, or all if it has fewer.
 
     Trigrams that a label's texts lack are as likely as in the background: what a text in
-    none of the languages looks like. Rows with a NULL text or label are left out. Raises
-    ``ValueError`` if no labelled text is left.
+    none of the languages looks like. Rows with a NULL text or label are left out; if no
+    other is there, the model has no languages and accepts nothing.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).alias("label")).dropna()
     sizes = rows.groupBy("label").count().collect()
     if not sizes:
-        raise ValueError("no labelled text to learn from")
+        return LanguageModel([], np.zeros((GRAMS, 1), np.float32))
     shares = F.create_map(*[F.lit(x) for label, n in sizes for x in (label, min(1.0, label_rows / n))])
     picked = rows.filter(F.rand(7) < shares[F.col("label")]).repartition("label")
 
@@ -137,6 +137,9 @@ def identify_languages(
     Repeated rows and repeated keys stay. Other columns are left out.
     """
     known = len(model.languages)
+    if not known:
+        nothing = F.lit(None)
+        return rows.select(*keys, nothing.cast("string").alias("language"), nothing.cast("double").alias("posterior"), F.lit(False).alias("accepted"))
     size = known + 1
     code = F.lower(F.regexp_extract(F.coalesce(declared if declared is not None else F.lit(None).cast("string"), F.lit("")), r"^\s*([A-Za-z]+)", 1))
     scored = cut_lineage(

@@ -262,8 +262,7 @@ def test_language_evidence(spark):
     assert all(r.language == ("xx" if r.id % 2 else "yy") for r in alone)
     assert (found[1000].language, found[1001].language, found[None].language) == ("xx", "yy", "xx")
     assert not found[1002].accepted and found[1002].language is None and not found[1003].accepted
-    with pytest.raises(ValueError):
-        language.train_language_model(table.filter("false"), "text", "said")
+    assert language.train_language_model(table.filter("false"), "text", "said").languages == []
 
 
 def test_rare_languages_are_known_and_unknown_ones_rejected(spark):
@@ -320,6 +319,18 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     assert {r.doc_id for r in packed.select("doc_id").collect()} == set(kept)
 
 
+@pytest.mark.parametrize("n", [0, 3])
+def test_nothing_is_accepted_without_labelled_texts(spark, tmp_path, n):
+    import corpus_pipeline
+
+    docs = spark.createDataFrame([(i, "some text", None, "s", 9) for i in range(n)], "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, "http://a.example/", "<p>text</p>")], "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = language.languages_of_texts(spark, str(tmp_path)).collect()
+    assert len(found) == n + 1 and not any(r.accepted or r.language for r in found)
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
 def test_digest_columns_of_the_whole_table(spark, docs, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     texts = dict(in_order(docs))
