@@ -24,14 +24,15 @@ from sitrep.plans import daily_panel as panel_plan
 from sitrep.plans import distributions
 from sitrep.plans import document as document_plan
 from sitrep.plans import lab_products as lab_plan
-from sitrep.plans import outlook
+from sitrep.plans import name_matching, outlook, positivity
 from sitrep.plans import quality as quality_plan
 from sitrep.plans import report_tables
 from sitrep.plans import seven_day
 from sitrep.plans import weekly as weekly_plan
-from sitrep.session import cut_lineage, shared_dir
+from sitrep.session import cut_lineage, shared_dir, staged
 from sitrep.sources.case_sheet import read_case_sheet, typed_case_rows
 from sitrep.sources.dimensions import load_dimension
+from sitrep.sources.exports import read_exports
 from sitrep.sources.lab_feed import TYPED_COLUMNS, ingest, quarantined_rows, read_lab_feed, usable_rows
 from sitrep.sources.sheet_range import facility_deaths_from_sheets
 from sitrep.sources.sinks import read_report, write_report
@@ -73,8 +74,7 @@ def import_exports(spark: SparkSession, exports_dir: str, tables_dir: str) -> No
     """
     tables = _exported_feeds(spark, exports_dir)
     for name in ("population", "jurisdiction_codes"):
-        rows = spark.read.csv(f"{exports_dir}/{name}.csv", header=True, nullValue="NA", escape='"', multiLine=True)
-        tables[name] = rows.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in SCHEMAS[name]])
+        tables[name] = read_exports(spark, f"{exports_dir}/{name}.csv", SCHEMAS[name], ["jurisdiction"])
     for name, table in tables.items():
         table.write.parquet(table_path(tables_dir, name))
 
@@ -157,6 +157,11 @@ def week_over_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weekly_plan.week_over_week(_weekly(spark, tables_dir))
 
 
+def week_over_week_formatted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest two weeks side by side as display text, under headers naming both weeks."""
+    return weekly_plan.week_over_week_formatted(_weekly(spark, tables_dir))
+
+
 def latest_week_positivity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest weekly positivity per jurisdiction as percent text, under a header naming the week."""
     return weekly_plan.latest_week_positivity(_weekly(spark, tables_dir))
@@ -287,6 +292,32 @@ def reporting_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lab_plan.reporting_completeness(_usable(spark, tables_dir))
 
 
+def reporting_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stretch of report dates that a jurisdiction missed, with its length and whether it lasts."""
+    return lab_plan.reporting_outages(_usable(spark, tables_dir))
+
+
+def positivity_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each week's change in national positivity, split into the jurisdictions' own changes and shifts in who tests."""
+    return positivity.positivity_change_drivers(repaired_submissions(spark, tables_dir))
+
+
+def small_area_positivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly positivity that stays reliable for jurisdictions with few tests."""
+    return positivity.small_area_positivity(repaired_submissions(spark, tables_dir))
+
+
+def positivity_death_lead(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many weeks positivity runs ahead of deaths in each jurisdiction."""
+    return positivity.positivity_death_lead(repaired_submissions(spark, tables_dir), weekly_case_summary(spark, tables_dir))
+
+
+def jurisdiction_name_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The registry name meant by each spelling of a jurisdiction in the lab feed."""
+    spellings = read_lab_feed(spark, table_path(tables_dir, "lab_submissions")).select(F.col("jurisdiction").alias("spelling"))
+    return name_matching.match_names(spellings, read_table(spark, tables_dir, "jurisdiction_codes"))
+
+
 def lab_feed_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of the raw lab feed breaking each data-quality rule."""
     return quality_plan.lab_feed_validation(read_lab_feed(spark, table_path(tables_dir, "lab_submissions")))
@@ -318,16 +349,29 @@ def approx_update_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataF
     return distributions.update_delay_quantiles(_ingested(spark, tables_dir))
 
 
+def _ingest_feed(raw: DataFrame, out: str) -> DataFrame:
+    spark = raw.sparkSession
+    write_typed(quarantined_rows(raw), f"{out}/quarantine", parse_date_prefix("latest_update_date"))
+    write_typed(ingest(raw), f"{out}/submissions", "report_day")
+    return read_typed(spark, f"{out}/submissions").select(*TYPED_COLUMNS)
+
+
 def ingest_lab_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the typed submissions table and the quarantine of unusable rows; returns the typed table.
 
     Both are replaced as a whole by a new version, so a rerun after a stop leaves the same tables.
     """
     raw = read_lab_feed(spark, table_path(tables_dir, "lab_submissions"))
-    out = output_dir(spark, "ingest_lab_submissions", tables_dir)
-    write_typed(quarantined_rows(raw), f"{out}/quarantine", parse_date_prefix("latest_update_date"))
-    write_typed(ingest(raw), f"{out}/submissions", "report_day")
-    return read_typed(spark, f"{out}/submissions").select(*TYPED_COLUMNS)
+    return _ingest_feed(raw, output_dir(spark, "ingest_lab_submissions", tables_dir))
+
+
+def ingest_lab_exports(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """``ingest_lab_submissions`` for a folder of CSV exports that differ in column order, headers and columns.
+
+    The files are parsed once, into Parquet.
+    """
+    raw = staged(read_lab_feed(spark, exports_dir, "csv"))
+    return _ingest_feed(raw, output_dir(spark, "ingest_lab_exports", exports_dir))
 
 
 def ingest_case_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -422,6 +466,11 @@ def case_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outlook.case_forecast(_cases(spark, tables_dir))
 
 
+def reproduction_number(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many people each case infects, per jurisdiction and day, with a 95% range."""
+    return outlook.reproduction_number(_cases(spark, tables_dir))
+
+
 def late_report_nowcast(spark: SparkSession, tables_dir: str, as_of=AS_KNOWN_RUN_DATE) -> DataFrame:
     """National tests and positives of the latest 28 days, scaled up for reports still to come."""
     return outlook.late_report_nowcast(_usable(spark, tables_dir), as_of)

@@ -50,3 +50,21 @@ def column_max(df: DataFrame, col: str) -> Column:
     value never passes through Python.
     """
     return df.agg(F.max(col)).scalar()
+
+
+def period_labels(df: DataFrame, index: str, label: str, start: str, offsets: Sequence[int] = (0, 1)) -> DataFrame:
+    """Labels of the latest period and of earlier ones, as one row of columns ``label_<offset>``.
+
+    The latest period is the one with the highest ``index``, the later of equal ones; entities may
+    number their periods differently, so the ones before it follow from their ``start``. NULL where
+    no row has a period that early. One entry per period of the calendar is gathered.
+    """
+    periods = df.where(F.col(start).isNotNull()).groupBy(F.col(start).alias("_start")).agg(
+        F.max(index).alias("_index"), F.max(label).alias("_label")
+    )
+    found = periods.agg(
+        F.sort_array(F.collect_list(F.struct("_start", "_label")), asc=False).alias("_periods"),
+        F.max(F.struct("_index", "_start")).alias("_top"),
+    )
+    upto = F.filter("_periods", lambda p: p["_start"] <= F.col("_top._start"))
+    return found.select(*[F.try_element_at(upto, F.lit(offset + 1))["_label"].alias(f"label_{offset}") for offset in offsets])

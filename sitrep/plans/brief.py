@@ -76,8 +76,15 @@ def _builders(inputs: BriefInputs, as_of, folder: str | None = None) -> dict[str
             memo[name] = make()
         return memo[name]
 
+    def recent_panel():
+        latest = panel_plan.panel_latest_date(inputs.usable)
+        recent = panel_plan.last_dates(panel_plan.daily_panel(inputs.usable, materialize=False), latest)
+        if folder is None:
+            return recent
+        return read_report(recent.sparkSession, publish_once(recent, f"{folder}/recent_panel"))
+
     def panel():
-        return get("panel", lambda: panel_plan.daily_panel(inputs.usable, materialize=False))
+        return get("recent_panel", recent_panel)
 
     def latest():
         return panel_plan.panel_latest_date(inputs.usable)

@@ -203,3 +203,34 @@ def reporting_completeness(usable: DataFrame) -> DataFrame:
         (last_no - F.col("_last_no")).cast("long").alias("trailing_gap"),
         "days_null_tests",
     )
+
+
+def reporting_outages(usable: DataFrame) -> DataFrame:
+    """Every stretch of feed dates that a jurisdiction missed after its first report.
+
+    Feed dates are those on which anyone reported; a date without any report neither ends an
+    outage nor counts in it. Each reported date is compared with the jurisdiction's next one by
+    their places in the calendar of feed dates, so no grid of missing dates is built. The last
+    outage is ``ongoing`` if it reaches the latest feed date.
+    """
+    day = usable.select("jurisdiction", F.col("report_day").alias("date")).distinct()
+    in_order = Window.orderBy("date")
+    calendar = number_dates(day, "date", "_no").select(
+        "date",
+        "_no",
+        F.lead("date").over(in_order).alias("_date_after"),
+        F.lag("date").over(in_order).alias("_date_before"),
+        F.last("date").over(in_order.rowsBetween(Window.currentRow, Window.unboundedFollowing)).alias("_latest"),
+        F.last("_no").over(in_order.rowsBetween(Window.currentRow, Window.unboundedFollowing)).alias("_latest_no"),
+    )
+    reports = Window.partitionBy("jurisdiction").orderBy("date")
+    next_no = F.lead("_no").over(reports)
+    stretches = day.join(calendar, "date").select(
+        "jurisdiction",
+        F.col("_date_after").alias("start_date"),
+        F.coalesce(F.lead("_date_before").over(reports), "_latest").alias("end_date"),
+        (F.coalesce(next_no - 1, "_latest_no") - F.col("_no")).cast("long").alias("missing_days"),
+        F.col("date").alias("last_report"),
+        next_no.isNull().alias("ongoing"),
+    )
+    return stretches.where(F.col("missing_days") > 0)

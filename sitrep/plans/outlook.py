@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitrep.functions import as_date, safe_ratio
+from sitrep.functions.gamma import gamma_point
 from sitrep.operators.aggregates import column_max
 from sitrep.operators.cleaning import non_negative, text_dates_between
+from sitrep.plans.cases import case_panel_filled
 from sitrep.sources.lab_feed import with_imputed_positives
 from sitrep.sources.tables import distinct_cases
 
+#: Days from a case to those it infects: ``s * exp(-s / 2)`` for ``s`` = 1 to 14, scaled to a sum of 1.
+_RAW_DELAYS = [s * math.exp(-s / 2) for s in range(1, 15)]
+INFECTION_DELAYS = [w / sum(_RAW_DELAYS) for w in _RAW_DELAYS]
+_WEEK = 7
+
 
 def case_aberration_alerts(cases: DataFrame) -> DataFrame:
     """Every jurisdiction's days, with an alert where new cases are unusually high.
@@ -130,3 +139,33 @@ def late_report_nowcast(usable: DataFrame, as_of) -> DataFrame:
         total("final_tests").alias("final_tests"),
         total("final_positives").alias("final_positives"),
     )
+
+
+def reproduction_number(cases: DataFrame) -> DataFrame:
+    """How many people each case infects, per jurisdiction and day, with a 95% range.
+
+    A day's ``pressure`` is the number of recent cases weighted by ``INFECTION_DELAYS``, the new cases to expect
+    if each case infected one person. ``reproduction`` compares the new cases of the seven days ending
+    on the date with their pressure, both with a small prior count, and its range is that of a
+    gamma distribution. Rows start when all 20 earlier days are known. A jurisdiction's filled
+    panel has one row a day, so earlier days are earlier rows.
+    """
+    panel = case_panel_filled(cases).select("prname", "date", F.greatest("numtoday", F.lit(0)).alias("_new"))
+    in_order = Window.partitionBy("prname").orderBy("date")
+    weighted = [F.lag("_new", s).over(in_order) * F.lit(w) for s, w in enumerate(INFECTION_DELAYS, 1)]
+    days = panel.withColumns({"_pressure": sum(weighted[1:], weighted[0]), "_day": F.row_number().over(in_order)})
+    week = in_order.rowsBetween(1 - _WEEK, Window.currentRow)
+    sums = days.select(
+        "prname", "date", "_day", F.sum("_new").over(week).alias("new_cases"), F.sum("_pressure").over(week).alias("pressure")
+    ).where(F.col("_day") >= len(INFECTION_DELAYS) + _WEEK)
+    shape = F.col("new_cases") + 1
+    found = sums.withColumn("reproduction", shape / (F.col("pressure") + 0.2))
+    return found.select(
+        "prname",
+        "date",
+        "new_cases",
+        "pressure",
+        "reproduction",
+        gamma_point(shape, "reproduction", 0.025).alias("lower"),
+        gamma_point(shape, "reproduction", 0.975).alias("upper"),
+    )

@@ -27,8 +27,8 @@ def _flag(cond: Column) -> Column:
 def lab_feed_validation(raw: DataFrame) -> DataFrame:
     """Rows of the raw lab feed breaking each rule the reports depend on, resends included.
 
-    The feed is read once: rule counts are summed per submission id, then in total.
-    ``resent_row`` counts copies beyond the first of each submission id.
+    ``resent_row`` counts copies beyond the first of each submission id: rows less distinct ids,
+    from a second scan of that column alone, so that the other counts need no shuffle by id.
     """
     tests, pos, pct, jur = (
         F.col("tests_performed"),
@@ -48,12 +48,11 @@ def lab_feed_validation(raw: DataFrame) -> DataFrame:
         "positives_exceed_tests": pos > tests,
         "padded_jurisdiction": jur != F.regexp_replace(jur, _EDGE_SPACE, ""),
     }
-    per_id = raw.groupBy("submission_id").agg(
-        (F.count(F.lit(1)) - 1).alias("resent_row"), *[F.sum(_flag(c)).alias(n) for n, c in rules.items()]
-    )
     *before, last = rules
     names = [*before, "resent_row", last]
-    return _rule_rows(per_id.agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names]), names)
+    distinct_ids = raw.select("submission_id").distinct().agg(F.count(F.lit(1))).scalar()
+    sums = raw.agg(F.count(F.lit(1)).alias("_rows"), *[F.coalesce(F.sum(_flag(c)), F.lit(0)).alias(n) for n, c in rules.items()])
+    return _rule_rows(sums.withColumn("resent_row", F.col("_rows") - distinct_ids), names)
 
 
 def case_sheet_validation(cases: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ Jobs that publish tables or keep streaming state write under the folder named by
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,3 +76,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def staged(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet to a new folder of the shared folder and read back.
+
+    Like ``cut_lineage``, but readers can skip columns and row groups. For tables that several
+    later steps read in part; the folder stays until someone deletes it.
+    """
+    path = f"{shared_dir(df.sparkSession)}/staged/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

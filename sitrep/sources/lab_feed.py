@@ -2,7 +2,7 @@
 
 A submission is *usable* when it names a jurisdiction and characters 1-10 of its
 report date form a valid date. The typed table keeps each usable submission once;
-a resent submission repeats its id and its whole row.
+a resent submission repeats its id and its whole row, a corrected one repeats its id.
 """
 
 from __future__ import annotations
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sitrep.functions import parse_date_prefix, parse_report_timestamp
-from sitrep.operators.cleaning import imputed_count, snake_case
-from sitrep.sources.typed_tables import merge_into
+from sitrep.operators.cleaning import imputed_count
+from sitrep.sources.exports import read_exports
+from sitrep.sources.typed_tables import merge_into, newest_per_key
 
 LAB_SCHEMA = T.StructType(
     [
@@ -42,23 +43,18 @@ TYPED_COLUMNS = [
 ]
 
 
+#: Without these, no row of an export can be placed in a report.
+REQUIRED_COLUMNS = ["submission_id", "report_date", "jurisdiction"]
+
+
 def read_lab_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The raw feed with the declared schema (no inference); ``fmt`` is ``parquet`` or ``csv``.
 
-    CSV exports have a header row whose names may be in display form
-    (``Report.Date``, ``Tests.Performed``); the columns are matched by position to
-    the declared schema after their names are checked in snake case. ``NA`` and
-    empty fields read as NULL; quoted notes may hold quotes, commas and line breaks.
+    CSV exports, a file or a folder of files, have their columns by name in any order and in
+    plain or display form (``report_date``, ``Report.Date``); see ``exports.read_exports``.
     """
     if fmt == "csv":
-        header = spark.read.csv(path, header=True, escape='"', multiLine=True).limit(0).columns
-        names = [snake_case(c) for c in header]
-        missing = [f.name for f in LAB_SCHEMA.fields if f.name not in names]
-        if missing:
-            raise ValueError(f"lab feed export lacks columns {missing}")
-        text = T.StructType([T.StructField(c, T.StringType()) for c in header])
-        rows = spark.read.schema(text).csv(path, header=True, nullValue="NA", emptyValue=None, escape='"', multiLine=True).toDF(*names)
-        return rows.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in LAB_SCHEMA.fields])
+        return read_exports(spark, path, LAB_SCHEMA, REQUIRED_COLUMNS)
     return spark.read.schema(LAB_SCHEMA).format(fmt).load(path)
 
 
@@ -93,10 +89,13 @@ def quarantined_rows(raw: DataFrame) -> DataFrame:
 def ingest(raw: DataFrame) -> DataFrame:
     """The typed submissions table: one row per usable ``submission_id``.
 
-    Resends are dropped with a shuffle on the id, which is uniform, so no hot
-    jurisdiction concentrates in one task. The free-text notes are not carried.
+    Of several versions of a submission the one updated last stays; one without an update
+    date counts as the oldest. Resends are dropped with a shuffle on the id, which is uniform,
+    so no hot jurisdiction concentrates in one task. The free-text notes are not carried.
     """
-    return usable_rows(raw).dropDuplicates(["submission_id"]).select(*TYPED_COLUMNS)
+    clock = F.right("latest_update_date", F.lit(8)).alias("_update_clock")
+    rows = usable_rows(raw).select(*TYPED_COLUMNS, clock)
+    return newest_per_key(rows, ["submission_id"], ["update_day", "_update_clock"]).select(*TYPED_COLUMNS)
 
 
 def with_imputed_positives(df: DataFrame, out: str = "positives") -> DataFrame:
@@ -109,7 +108,12 @@ def with_imputed_positives(df: DataFrame, out: str = "positives") -> DataFrame:
 def merge_delivery(spark: SparkSession, delivery: DataFrame, table: str, granularity: str = "month") -> None:
     """Merge a raw delivery of the feed into the typed table at ``table`` by ``submission_id``.
 
-    The delivery is typed the same way as a first ingest (usable rows, one per id);
-    a delivered id replaces the stored row, a new id is inserted, none is deleted.
+    The delivery is typed the same way as a first ingest (usable rows, the latest version of
+    each id); a delivered id replaces the stored row, a new id is inserted, none is deleted.
     """
-    merge_into(spark, ingest(delivery), table, ["submission_id"], "report_day", granularity)
+    merge_typed_delivery(spark, ingest(delivery), table, granularity)
+
+
+def merge_typed_delivery(spark: SparkSession, delivery: DataFrame, table: str, granularity: str = "month") -> None:
+    """``merge_delivery`` for rows that have the typed table's columns already."""
+    merge_into(spark, delivery.select(*TYPED_COLUMNS), table, ["submission_id"], "report_day", granularity, ["update_day"])

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sitrep.session import staged
 from sitrep.sources.sinks import hadoop_path
 
 PART = "part_period"
@@ -37,21 +38,24 @@ def period_of(date_col, granularity: str = "month"):
     return F.date_format(col, GRANULARITY[granularity])
 
 
-def _latest_version(spark: SparkSession, path: str) -> tuple[int, dict | None]:
-    """Number and content (row schema and folder per period) of the latest version; 0 and None before the first."""
-    fs, folder = hadoop_path(spark, f"{path}/versions")
-    names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
-    latest = max((int(n) for n in names if n.isdigit()), default=0)
-    if not latest:
-        return 0, None
-    _, file = hadoop_path(spark, f"{path}/versions/{latest}")
+def _version(spark: SparkSession, path: str, number: int) -> dict:
+    """Content of a version: the row schema and the folder of each period."""
+    fs, file = hadoop_path(spark, f"{path}/versions/{number}")
     stream = fs.open(file)
     try:
-        return latest, json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        return json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
     finally:
         stream.close()
 
 
+def _latest_version(spark: SparkSession, path: str) -> tuple[int, dict | None]:
+    """Number and content of the latest version; 0 and None before the first."""
+    fs, folder = hadoop_path(spark, f"{path}/versions")
+    names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    latest = max((int(n) for n in names if n.isdigit()), default=0)
+    return latest, _version(spark, path, latest) if latest else None
+
+
 def _write_version(spark: SparkSession, df: DataFrame, path: str, number: int, kept: dict[str, str]) -> None:
     """Write ``df``, which has its period, beside the folders ``kept``, then make both the version ``number``."""
     written = f"written={uuid.uuid4().hex}"
@@ -95,20 +99,41 @@ def read_typed(spark: SparkSession, path: str, with_period: bool = False) -> Dat
     return table if with_period else table.drop(PART)
 
 
+def newest_per_key(df: DataFrame, keys: Sequence[str], newest: Sequence[str] = ()) -> DataFrame:
+    """One row per key: the greatest by the columns ``newest`` (NULL is least), ties settled by the other columns.
+
+    The choice depends on the rows alone, so every evaluation of the plan makes the same one.
+    """
+    rest = [c for c in df.columns if c not in keys and c not in newest]
+    if not newest and not rest:
+        return df.distinct()
+    best = df.groupBy(*keys).agg(F.max(F.struct(*newest, *rest)).alias("_row"))
+    return best.select(*keys, "_row.*").select(df.columns)
+
+
 def merge_into(
-    spark: SparkSession, delivery: DataFrame, path: str, keys: Sequence[str], date_col: str, granularity: str = "month"
+    spark: SparkSession,
+    delivery: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    date_col: str,
+    granularity: str = "month",
+    newest: Sequence[str] = (),
 ) -> None:
     """Upsert ``delivery`` into the typed table at ``path`` by ``keys``.
 
-    Present keys take the delivered row, new keys are inserted, nothing is deleted.
-    Creates the table when it does not exist yet. Only the names of the touched periods, bounded by the
-    calendar, pass through the driver.
+    Present keys take the delivered row, new keys are inserted, nothing is deleted. Where the
+    delivery has several rows of one key, the greatest by the columns ``newest`` counts.
+    Creates the table when it does not exist yet. The delivered rows are written first: the
+    touched periods and the merged rows must come from one copy of them. Only the names of the
+    touched periods, bounded by the calendar, pass through the driver.
     """
-    delivered = delivery.dropDuplicates(list(keys)).withColumn(PART, period_of(date_col, granularity))
+    delivered = newest_per_key(delivery, keys, newest).withColumn(PART, period_of(date_col, granularity))
     number, version = _latest_version(spark, path)
     if version is None:
         _write_version(spark, delivered, path, 1, {})
         return
+    delivered = staged(delivered)
     folders = version["folders"]
     stored = _read_folders(spark, path, version, list(folders.values())).select(PART, *keys)
     replaced = stored.join(delivered.select(*keys), list(keys), "left_semi").select(PART)
@@ -119,6 +144,25 @@ def merge_into(
     _write_version(spark, merged, path, number + 1, {p: f for p, f in folders.items() if p not in touched})
 
 
+def current_version(spark: SparkSession, path: str) -> int:
+    """Number of the typed table's latest version, 0 before the first."""
+    return _latest_version(spark, path)[0]
+
+
+def rows_changed_since(spark: SparkSession, path: str, number: int) -> tuple[DataFrame, DataFrame]:
+    """Rows of every period rewritten since version ``number``, as they were then and as they are now.
+
+    Periods whose folder both versions share are not read.
+    """
+    _, now = _latest_version(spark, path)
+    then = _version(spark, path, number) if number else {"schema": now["schema"], "folders": {}}
+    shared = set(then["folders"].values()) & set(now["folders"].values())
+    before, after = (
+        _read_folders(spark, path, v, [f for f in v["folders"].values() if f not in shared]).drop(PART) for v in (then, now)
+    )
+    return before, after
+
+
 def assert_unique(df: DataFrame, keys: Sequence[str], what: str) -> DataFrame:
     """Fail if two rows share ``keys``; returns ``df`` unchanged otherwise."""
     dup = df.groupBy(*keys).count().where(F.col("count") > 1).limit(1).collect()
