@@ -105,7 +105,8 @@ def near_vector_groups(vectors: DataFrame, threshold: float = 0.98, recall: floa
 
     Equal vectors are compared once and counted for all their copies. A NULL label, and a vector that
     is NULL, empty, zero or has a NULL or non-finite component, links with nothing. So do
-    rows without an id. Vectors of different lengths are never linked.
+    rows without an id. Vectors of different lengths are never linked. The grid is fitted to the
+    commonest length and sized for its largest label; vectors of other lengths share one cell a label.
     """
     rows = vectors.select("vec_id", "embedding", "label")
     takes_part = usable(F.col("embedding")) & F.exists("embedding", lambda x: x != 0) & F.expr("label IS NOT NULL AND vec_id IS NOT NULL")
@@ -113,10 +114,11 @@ def near_vector_groups(vectors: DataFrame, threshold: float = 0.98, recall: floa
         rows.filter(takes_part).groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
         .withColumn("dims", F.size("embedding"))
     )
-    groups = distinct.groupBy("label", "dims").count().agg(F.count("*"), F.sum("count"), F.max("dims")).first()
-    size = max(1, math.ceil(math.sqrt((groups[1] or 0) / max(1, groups[0]) / CELL_ROWS)))
-    share = min(1.0, 2 * TRAINING_ROWS * size / max(1, groups[1] or 0))
-    picked = distinct.filter((F.col("dims") == (groups[2] or 0)) & (F.pmod(F.xxhash64("node"), F.lit(1_000_000)) < share * 1_000_000))
+    lengths = distinct.groupBy("label", "dims").count().groupBy("dims").agg(F.sum("count").alias("rows"), F.max("count").alias("largest"))
+    total, dims, largest = lengths.agg(F.max(F.struct("rows", "dims", "largest"))).first()[0] or (0, 0, 0)
+    size = max(1, math.ceil(math.sqrt(largest / CELL_ROWS)))
+    share = min(1.0, 2 * TRAINING_ROWS * size / max(1, total))
+    picked = distinct.filter((F.col("dims") == dims) & (F.pmod(F.xxhash64("node"), F.lit(1_000_000)) < share * 1_000_000))
     sample = unit(np.array([r[0] for r in picked.select("embedding").limit(2 * TRAINING_ROWS * size).collect()] or [[1.0, 0.0]]))
     half = sample.shape[1] // 2
     books = (train_codebook(sample[:, :half], size), train_codebook(sample[:, half:], size))
@@ -143,7 +145,8 @@ def near_vector_groups(vectors: DataFrame, threshold: float = 0.98, recall: floa
     lying = placed.withColumn("cell", F.col("cells")[0])
     visiting = placed.withColumn("cell", F.explode("cells"))
     blocks = lambda name: F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias(name)
-    parts = lying.groupBy(*grid).agg(blocks("rows")).join(visiting.groupBy(*grid).agg(blocks("columns")), grid)
+    # Written, so that Spark can split the joins below where one cell holds many vectors.
+    parts = cut_lineage(lying.groupBy(*grid).agg(blocks("rows")).join(visiting.groupBy(*grid).agg(blocks("columns")), grid))
     spread = lambda own, others: (
         F.pmod(F.xxhash64("node"), F.col(own)).cast("int"), F.explode(F.sequence(F.lit(0), F.col(others) - 1)),
     )

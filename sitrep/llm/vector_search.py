@@ -60,12 +60,14 @@ def top_k_products(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
     Both tables have ``vec_id`` and an integer ``vector`` (array of longs). Every query meets
     every row but those with its own id; queries and rows of different lengths never meet.
     Ties go to the smaller ``vec_id``. A query with fewer than ``k`` partners gets them all,
-    one without any is absent. Rows with a NULL id are left out; repeated rows count each.
+    one without any is absent. Rows with a NULL id are left out. Repeated rows count each, but a
+    repeated query is asked once, with the least vector if they differ.
 
     Rows are hashed into shards and queries into lanes of bounded size. A task searches one
     shard for one lane, so no task grows with the tables.
     """
     rows, queries = (t.filter("vec_id IS NOT NULL").select(F.col("vec_id").alias("vec_id"), F.col("vector").alias("vector"), F.size("vector").alias("dims")) for t in (rows, queries))
+    queries = queries.groupBy("vec_id").agg(F.min(F.struct("vector", "dims")).alias("asked")).select("vec_id", "asked.*")
     shards, lanes = (max(1, math.ceil(t.count() / n)) for t, n in ((rows, SHARD_ROWS), (queries, LANE_QUERIES)))
     own, every = (lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")), (lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
     rows = rows.withColumn("shard", own(shards)).withColumn("lane", every(lanes))

@@ -65,6 +65,33 @@ def test_top_k_equals_brute_force(spark):
     assert vector_search.top_k_products(table.filter("false"), table, 7).count() == 0
 
 
+def test_a_repeated_query_is_asked_once(spark):
+    # Made-up rows: the query's row three times, and ten partners.
+    rows = [(0, [1, 0])] * 3 + [(i, [i, 1]) for i in range(1, 11)]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<bigint>")
+    found = vector_search.top_k_products(table.filter("vec_id = 0"), table, 6).collect()
+    assert sorted((r["rank"], r.vec_id, r.score) for r in found) == [(n, 11 - n, 11 - n) for n in range(1, 7)]
+
+
+def test_one_long_vector_and_many_small_labels_leave_the_grid_in_use(spark, monkeypatch):
+    # Made-up vectors: one label with 3,000, 500 labels with one each, and one vector that is far longer.
+    rng = np.random.default_rng(6)
+    base = rng.standard_normal((3500, 8))
+    base[1500:3000] = base[:1500] * 2 + 0.01
+    rows = [(i, v.tolist(), 0 if i < 3000 else i) for i, v in enumerate(base)] + [(9000, [1.0] * 99, 0)]
+    sizes, fit = [], near_vectors.train_codebook
+    monkeypatch.setattr(near_vectors, "CELL_ROWS", 100)
+    monkeypatch.setattr(near_vectors, "train_codebook", lambda points, size, *a: sizes.append((points.shape[1], size)) or fit(points, size, *a))
+    found = {r.vec_id: r for r in near_vectors.near_vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    assert sizes == [(4, 6), (4, 6)]
+    assert len(found) == 3501 and sum(found[i].component_id == found[i + 1500].component_id for i in range(1500)) > 1400
+
+
+def test_empty_vector_tables(spark):
+    none = spark.createDataFrame([], "vec_id long, embedding array<double>, label int")
+    assert near_vectors.near_vector_groups(none).count() == 0
+
+
 def test_components_reach_the_smallest_node(spark):
     rng = random.Random(3)
     path = [(i, i + 1) for i in range(100, 160)]
