@@ -2,10 +2,11 @@
 
 No phrase is spelled out before it is known to be frequent. Each chunk of documents hashes
 its word sequences by numpy prefix polynomials and asks, once per distinct fingerprint, whether
-the whole corpus has it often enough; an answer is a bit for each fingerprint asked, so the place
-in the question points back to the occurrences. This happens twice: for single words and pairs,
-then for longer sequences, which can be frequent only where all their pairs are. What is left is
-written out and counted by its text, so two phrases that share a fingerprint are told apart.
+the whole corpus has it often enough; the place in the question points back to the occurrences.
+The first chunk that asks about a frequent fingerprint spells it out, with its total count. This happens
+twice: for single words and pairs, then for longer sequences, which can be frequent only where all
+their pairs are. Every question also has a second hash of the words. Where these differ, several texts
+share a fingerprint: then every chunk spells out its own, and they are counted by their text.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from sitrep.llm.chunks import CHUNK_BYTES, ask_buckets, in_chunks
 from sitrep.session import cut_lineage
 
 BASE = 0x9E3779B97F4A7C15
+CHECK_BASE = 0xD6E8FEB86659FD93
 #: Stands for punctuation and line ends between words; no UTF-8 text has this byte.
 BREAK = b"\xff"
 _FOLD = bytearray(range(256))
@@ -54,33 +56,39 @@ class Sequences:
         self.counts = np.repeat(np.ones(len(spans), np.int64) if counts is None else counts, lengths)
         is_break = self.codes == codes.get(BREAK, -1)
         self.breaks = np.concatenate(([0], np.cumsum(is_break)))
-        powers = np.full(len(self.codes), BASE, np.uint64).cumprod()
-        self.inverse = np.full(len(self.codes), pow(BASE, -1, 1 << 64), np.uint64).cumprod()
-        self.prefix = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes[self.codes] * powers, dtype=np.uint64)))
+        self.hashes = hashes[self.codes]
 
     def starts(self, length: int) -> np.ndarray:
         """Where sequences of ``length`` words without a break start."""
         return np.flatnonzero(self.breaks[length:] == self.breaks[: len(self.breaks) - length])
 
-    def fingerprints(self, length: int, starts: np.ndarray) -> np.ndarray:
-        """Hashes of the sequences at ``starts``; equal words in another language or number differ."""
-        found = (self.prefix[starts + length] - self.prefix[starts]) * self.inverse[starts]
+    def fingerprints(self, length: int, starts: np.ndarray, base: int = BASE) -> np.ndarray:
+        """Hashes of the sequences at ``starts``; equal words in another language or number differ.
+
+        Prefix sums of a polynomial over all words give each sequence's own by one subtraction.
+        """
+        powers = np.full(len(self.codes), base, np.uint64).cumprod()
+        prefix = np.concatenate((np.zeros(1, np.uint64), np.cumsum(self.hashes * powers, dtype=np.uint64)))
+        inverse = np.full(len(self.codes), pow(base, -1, 1 << 64), np.uint64).cumprod()
+        found = (prefix[starts + length] - prefix[starts]) * inverse[starts]
         found = (found ^ self.salts[self.lang[starts]]) + np.uint64(length)
         found = (found ^ (found >> np.uint64(32))) * np.uint64(BASE)
         return found ^ (found >> np.uint64(29))
 
-    def spell(self, length: int, starts: np.ndarray, fingerprints: np.ndarray) -> dict[str, list]:
+    def spell(self, length: int, starts: np.ndarray, fingerprints: np.ndarray, totals: np.ndarray) -> dict[str, list]:
         """The distinct sequences at ``starts`` as rows ``lang, phrase, words, count``.
 
         Sequences with one fingerprint are compared word by word: each is spelled out by itself.
+        ``totals`` are their counts in the whole corpus; 0 stands for the count here.
         """
         order = np.argsort(fingerprints, kind="stable")
-        starts, ordered = starts[order], fingerprints[order]
+        starts, ordered, totals = starts[order], fingerprints[order], totals[order]
         columns = [self.lang[starts], *[self.codes[starts + i] for i in range(length)]]
         new = np.ones(len(starts), bool)
         new[1:] = (ordered[1:] != ordered[:-1]) | np.any([c[1:] != c[:-1] for c in columns], axis=0)
         first = np.flatnonzero(new)
         counts = np.add.reduceat(self.counts[starts], first) if len(first) else np.empty(0, np.int64)
+        counts = np.where(totals[first] > 0, totals[first], counts)
         words = [[self.words[c] for c in self.codes[starts[first] + i].tolist()] for i in range(length)]
         return {
             "lang": [self.langs[i] for i in self.lang[starts[first]].tolist()],
@@ -95,49 +103,69 @@ def _joined(parts: list[dict[str, list]]) -> pa.Table:
     return pa.table({name: pa.array([v for p in parts for v in p[name]], kind) for name, kind in types.items()})
 
 
+_QUESTION = np.dtype([("print", "<u8"), ("check", "<u4"), ("count", "<u4")])
+#: Marks a fingerprint that several texts of one chunk share.
+_SHARED = 0
+
+
 class _Frequent:
     """One round of questions: which of the sequences of some lengths occur ``fewest`` times or more."""
 
     def __init__(self, lengths: range, fewest: int, buckets: int):
         self.lengths, self.fewest, self.buckets = lengths, fewest, buckets
-        self.kind = np.min_scalar_type(fewest)
 
-    def distinct(self, found: Sequences) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
-        """Starts and fingerprints by length; the distinct fingerprints, their bucket and each occurrence's place among them."""
+    def distinct(self, found: Sequences) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Starts by length, all fingerprints; the distinct ones, where each bucket's begin, and each occurrence's place among them."""
         starts = [found.starts(n) for n in self.lengths]
-        prints = [found.fingerprints(n, s) for n, s in zip(self.lengths, starts)]
-        distinct, place = np.unique(np.concatenate(prints), return_inverse=True)
+        prints = np.concatenate([found.fingerprints(n, s) for n, s in zip(self.lengths, starts)])
+        distinct, place = np.unique(prints, return_inverse=True)
         own = (distinct >> np.uint64(32)) * np.uint64(self.buckets) >> np.uint64(32)
-        return starts, prints, distinct, own, place
+        return starts, prints, own, np.flatnonzero(np.diff(own, prepend=np.uint64(1 << 63))), place
 
     def ask(self, found: Sequences) -> Iterator[tuple[int, bytes]]:
-        starts, _, distinct, own, place = self.distinct(found)
-        counts = np.bincount(place, np.concatenate([found.counts[s] for s in starts]), len(distinct))
-        counts = np.minimum(counts, self.fewest).astype(self.kind)
-        cuts = np.flatnonzero(np.diff(own)) + 1
-        for bucket, prints, n in zip(own[np.concatenate(([0], cuts))] if len(own) else [], np.split(distinct, cuts), np.split(counts, cuts)):
-            yield int(bucket), prints.tobytes() + n.tobytes()
+        starts, prints, own, cuts, place = self.distinct(found)
+        checks = np.concatenate([found.fingerprints(n, s, CHECK_BASE) for n, s in zip(self.lengths, starts)]).astype(np.uint32) | np.uint32(1)
+        asked = np.zeros(len(own), _QUESTION)
+        asked["print"][place] = prints
+        asked["check"][place] = checks
+        asked["check"][place[asked["check"][place] != checks]] = _SHARED
+        asked["count"] = np.bincount(place, np.concatenate([found.counts[s] for s in starts]), len(own))
+        for bucket, part in zip(own[cuts].tolist(), np.split(asked, cuts[1:])):
+            yield bucket, part["print"].tobytes() + part["check"].tobytes() + part["count"].tobytes()
 
     def answer(self, asked: list[bytes]) -> list[bytes]:
-        sizes = [len(a) // (8 + self.kind.itemsize) for a in asked]
-        prints = np.concatenate([np.frombuffer(a, np.uint64, n) for a, n in zip(asked, sizes)])
-        counts = np.concatenate([np.frombuffer(a, self.kind, n, 8 * n) for a, n in zip(asked, sizes)])
+        """Per question: a bit for each frequent fingerprint, then a bit for each to spell out and those's totals."""
+        sizes = [len(a) // _QUESTION.itemsize for a in asked]
+        column = lambda kind, at: np.concatenate([np.frombuffer(a, kind, n, at * n) for a, n in zip(asked, sizes)])
+        prints, checks, counts = column("<u8", 0), column("<u4", 8), column("<u4", 12)
         order = np.argsort(prints, kind="stable")
-        first = np.flatnonzero(np.concatenate(([True], np.diff(prints[order]) != 0)))
-        enough = np.add.reduceat(counts[order].astype(np.int64), first) >= self.fewest
-        often = np.empty(len(prints), bool)
-        often[order] = np.repeat(enough, np.diff(np.append(first, len(prints))))
-        return [np.packbits(part).tobytes() for part in np.split(often, np.cumsum(sizes)[:-1])]
+        first = np.flatnonzero(np.diff(prints[order], prepend=~prints[order[:1]]))
+        spread = lambda values: np.repeat(values, np.diff(np.append(first, len(prints))))
+        totals = np.add.reduceat(counts[order].astype(np.int64), first)
+        low, high = np.minimum.reduceat(checks[order], first), np.maximum.reduceat(checks[order], first)
+        often, shared = totals >= self.fewest, (low != high) | (low == _SHARED)
+        spell = spread(often & shared)
+        spell[first] |= often
+        result = np.zeros((3, len(prints)), np.int64)
+        result[:, order] = spread(often), spell, spread(np.where(shared, 0, totals))
+        parts = np.split(result, np.cumsum(sizes)[:-1], axis=1)
+        return [np.packbits(p[0] > 0).tobytes() + np.packbits(p[1] > 0).tobytes() + p[2][p[1] > 0].tobytes() for p in parts]
 
     def use(self, found: Sequences, answers: list[bytes]) -> tuple[list[dict[str, list]], list[np.ndarray]]:
-        """The frequent sequences spelled out, and where they start, by length."""
-        starts, prints, distinct, own, place = self.distinct(found)
-        sizes = np.diff(np.concatenate(([0], np.flatnonzero(np.diff(own)) + 1, [len(own)]))) if len(own) else []
-        bits = [np.unpackbits(np.frombuffer(a, np.uint8), count=n) for a, n in zip(answers, sizes, strict=True)]
-        often = np.concatenate([*bits, np.empty(0, np.uint8)]).astype(bool)[place]
-        often = np.split(often, np.cumsum([len(s) for s in starts])[:-1])
-        kept = [(s[o], p[o]) for s, p, o in zip(starts, prints, often)]
-        return [found.spell(n, s, p) for n, (s, p) in zip(self.lengths, kept)], [s for s, _ in kept]
+        """The sequences that this chunk spells out, and where all frequent ones start, by length."""
+        starts, prints, own, cuts, place = self.distinct(found)
+        often, totals = np.zeros(len(own), bool), np.full(len(own), -1, np.int64)
+        for start, end, given in zip(cuts, np.append(cuts, len(own))[1:], answers, strict=True):
+            n, width = end - start, (end - start + 7) // 8
+            often[start:end], spell = (np.unpackbits(np.frombuffer(given, np.uint8, width, i * width), count=n).astype(bool) for i in (0, 1))
+            totals[start:end][spell] = np.frombuffer(given, np.int64, -1, 2 * width)
+        ends = np.cumsum([len(s) for s in starts])[:-1]
+        by_length = zip(self.lengths, starts, *(np.split(a, ends) for a in (prints, often[place], totals[place])))
+        spelled, kept = [], []
+        for length, at, own_prints, is_often, total in by_length:
+            spelled.append(found.spell(length, at[total >= 0], own_prints[total >= 0], total[total >= 0]))
+            kept.append(at[is_often])
+        return spelled, kept
 
 
 def frequent_phrases(

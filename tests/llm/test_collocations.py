@@ -70,13 +70,33 @@ def test_phrases_that_share_a_fingerprint_are_told_apart():
     rows = made_up_documents()
     found = collocations.Sequences([collocations.words_and_breaks(r[1]) for r in rows], [r[2] or "und" for r in rows])
     starts = found.starts(2)
-    spelled = found.spell(2, starts, np.zeros(len(starts), np.uint64))
+    spelled = found.spell(2, starts, np.zeros(len(starts), np.uint64), np.zeros(len(starts), np.int64))
     counts = Counter()
     for lang, phrase, n in zip(spelled["lang"], spelled["phrase"], spelled["count"]):
         counts[lang, tuple(phrase.split(" "))] += n
     assert counts == {k: n for k, n in count_all(rows, 2)[0].items() if len(k[1]) == 2}
 
 
+def test_counts_are_right_when_many_phrases_share_a_fingerprint(spark):
+    # Fingerprints cut down to a few values, so that unlike phrases meet within and between chunks.
+    rows = made_up_documents()
+    documents = [collocations.Sequences([collocations.words_and_breaks(r[1])], [r[2] or "und"]) for r in rows]
+    whole = collocations.Sequences.fingerprints
+    few = lambda self, n, s, base=collocations.BASE: whole(self, n, s, base) % np.uint64(50) if base == collocations.BASE else whole(self, n, s, base)
+    with pytest.MonkeyPatch.context() as m:
+        m.setattr(collocations.Sequences, "fingerprints", few)
+        rounds = collocations._Frequent(range(1, 3), 3, 1)
+        asked = [[q for _, q in rounds.ask(d)] for d in documents]
+        answers = iter(rounds.answer([q for questions in asked for q in questions]))
+        counts = Counter()
+        for document, questions in zip(documents, asked):
+            for part in rounds.use(document, [next(answers) for _ in questions])[0]:
+                for lang, phrase, n in zip(part["lang"], part["phrase"], part["count"]):
+                    counts[lang, tuple(phrase.split(" "))] += n
+    expected = count_all(rows, 2)[0]
+    assert all(counts[k] == n for k, n in expected.items() if n >= 3) and set(counts) <= set(expected)
+
+
 def test_scores_beyond_64_bits_are_exact(spark):
     a, n, l, r = 10**11 + 3, 10**13 + 7, 10**12 + 9, 10**11 + 11
     rows = [("en", "x y", 2, a), ("en", "x", 1, l), ("en", "y", 1, r), ("en", None, 0, n)]
