@@ -13,8 +13,9 @@ from pyspark.sql import types as T
 
 from sitrep.functions import parse_date_prefix, parse_report_timestamp
 from sitrep.operators.cleaning import imputed_count
+from sitrep.operators.windows import last_n_per_group
 from sitrep.sources.exports import read_exports
-from sitrep.sources.typed_tables import merge_into, newest_per_key
+from sitrep.sources.typed_tables import merge_into
 
 LAB_SCHEMA = T.StructType(
     [
@@ -95,7 +96,7 @@ def ingest(raw: DataFrame) -> DataFrame:
     """
     clock = F.right("latest_update_date", F.lit(8)).alias("_update_clock")
     rows = usable_rows(raw).select(*TYPED_COLUMNS, clock)
-    return newest_per_key(rows, ["submission_id"], ["update_day", "_update_clock"]).select(*TYPED_COLUMNS)
+    return last_n_per_group(rows, ["submission_id"], ["update_day", "_update_clock"], 1).select(*TYPED_COLUMNS)
 
 
 def with_imputed_positives(df: DataFrame, out: str = "positives") -> DataFrame:
