@@ -17,31 +17,43 @@ from sitrep.llm.language import identify_languages, train_language_model
 from sitrep.llm.packing import pack_documents
 from sitrep.llm.repeated_text import remove_repeated_passages
 from sitrep.llm.simhash import simhash_groups
-from sitrep.session import cut_lineage, shared_dir
+from sitrep.session import cut_lineage, shared_dir, staged
 
 
-def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    """``docs`` but those whose id is in ``gone``; the ids are written first, so that Spark knows their size."""
-    return docs.join(cut_lineage(gone.select("doc_id")), "doc_id", "left_anti").select(*docs.columns)
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """``(row, doc)``: every row of ``docs`` with a number of its own, written so that both stay together."""
+    return staged(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")))
 
 
 def keep_recognized_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose language is recognized; texts that are NULL or have no letters go."""
-    model = train_language_model(docs)
-    found = identify_languages(docs, model, ["doc_id"], F.col("text"), F.col("lang"), F.col("source"))
-    return _without(docs, found.filter("NOT accepted"))
+    """Documents whose language is recognized; texts that are NULL or have no letters go.
+
+    Each row is judged by itself, also if it has no ``doc_id`` or shares it with others.
+    """
+    rows = _with_keys(docs)
+    found = identify_languages(rows, train_language_model(docs), ["row"], F.col("doc.text"), F.col("doc.lang"), F.col("doc.source"))
+    gone = cut_lineage(found.filter("NOT accepted").select("row"))
+    return rows.join(gone, "row", "left_anti").select("doc.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    groups = simhash_groups(docs, shingle_words=4, radius=4)
-    return _without(docs, groups.filter("doc_id != component_id"))
+    """One document of each group of near duplicates: the one with the smallest ``doc_id``.
+
+    Exactly one row stays, also of repeated rows and of rows that share an id. A row without an id
+    stays only if its whole group has none.
+    """
+    rows = _with_keys(docs)
+    groups = simhash_groups(rows.select("row", "doc.text"), "row", shingle_words=4, radius=4)
+    groups = groups.withColumnRenamed("doc_id", "row").join(rows.select("row", "doc.doc_id"), "row")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "row")).alias("first"))
+    return rows.join(cut_lineage(first.select("first.row")), "row", "left_semi").select("doc.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without passages of 13 words or more that an earlier document holds.
 
-    Documents that lose nothing keep their text as it was; those that lose every word go.
+    Documents that lose nothing keep their text as it was; those that lose every word go. Rows
+    without an id lose nothing, and rows that share one lose nothing to each other.
     """
     rest = remove_repeated_passages(docs.withColumn("original", F.col("text")))
     text = F.when(F.col("n_removed") == 0, F.col("original")).otherwise(F.col("text"))
@@ -50,7 +62,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pieces of documents in training sequences of up to 4096 tokens."""
+    """Pieces of documents in training sequences of up to 4096 tokens; every row is packed, whatever its id."""
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2)
 
 
