@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitrep.session import cut_lineage
 
 
+def _lowest(edges: DataFrame, low: Column) -> DataFrame:
+    """``low`` per node ``a``, written first: Spark splits the joins on a node with many links only then."""
+    return cut_lineage(edges.groupBy("a").agg(low.alias("low")))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to its smallest neighbour."""
     both = edges.union(edges.select("b", "a")).toDF("a", "b")
-    low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+    low = _lowest(both, F.least(F.min("b"), F.col("a")))
     return both.filter("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    low = edges.groupBy("a").agg(F.min("b").alias("low"))
+    low = _lowest(edges, F.min("b"))
     moved = edges.join(low, "a").filter("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
     return moved.union(low).toDF("a", "b").distinct()
 
@@ -40,7 +45,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         if mark == seen or not mark[0]:
             break
         seen = mark
-        edges = cut_lineage(_small_star(_large_star(edges)))
+        edges = cut_lineage(_small_star(cut_lineage(_large_star(edges))))
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select("b", "b").distinct()
     )

@@ -46,21 +46,30 @@ def background(letters: np.ndarray) -> np.ndarray:
     return 0.5 * total + 0.5 / GRAMS
 
 
+def language_code(label: Column) -> Column:
+    """A label's or declaration's leading letters in lower case (``EN-us`` is ``en``), or NULL if it has none."""
+    code = F.lower(F.regexp_extract(label.cast("string"), r"^\s*([A-Za-z]+)", 1))
+    return F.when(code != "", code)
+
+
 def train_language_model(
     labelled: DataFrame, text_col: str = "text", label_col: str = "lang", label_rows: int = 1000
 ) -> LanguageModel:
-    """Trigram frequencies of every label in the table, each from about ``label_rows`` of its texts, or all if it has fewer.
+    """Trigram frequencies of every language in the table, each from about ``label_rows`` of its texts, or all if it has fewer.
 
+    Labels are taken as language codes, so ``EN`` and ``en-us`` are both ``en``. Texts are picked
+    by their hash and copies count once: the same rows give the same model however they are stored.
     Trigrams that a label's texts lack are as likely as in the background: what a text in
-    none of the languages looks like. Rows with a NULL text or label are left out; if no
+    none of the languages looks like. Rows with a NULL text or without a code are left out; if no
     other is there, the model has no languages and accepts nothing.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).alias("label")).dropna()
-    sizes = rows.groupBy("label").count().collect()
+    rows = labelled.select(F.col(text_col).alias("text"), language_code(F.col(label_col)).alias("label")).dropna()
+    rows = rows.withColumn("place", F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30))
+    sizes = rows.groupBy("label").agg(F.approx_count_distinct("place"), F.min("place")).collect()
     if not sizes:
         return LanguageModel([], np.zeros((GRAMS, 1), np.float32))
-    shares = F.create_map(*[F.lit(x) for label, n in sizes for x in (label, min(1.0, label_rows / n))])
-    picked = rows.filter(F.rand(7) < shares[F.col("label")]).repartition("label")
+    shares = F.create_map(*[F.lit(x) for label, n, first in sizes for x in (label, max(label_rows / n, first))])
+    picked = rows.filter(F.col("place") <= shares[F.col("label")]).distinct().repartition("label")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -141,7 +150,7 @@ def identify_languages(
         nothing = F.lit(None)
         return rows.select(*keys, nothing.cast("string").alias("language"), nothing.cast("double").alias("posterior"), F.lit(False).alias("accepted"))
     size = known + 1
-    code = F.lower(F.regexp_extract(F.coalesce(declared if declared is not None else F.lit(None).cast("string"), F.lit("")), r"^\s*([A-Za-z]+)", 1))
+    code = language_code(declared if declared is not None else F.lit(None))
     scored = cut_lineage(
         _text_evidence(
             rows.select(
@@ -169,6 +178,7 @@ def identify_languages(
     smoothed = [(F.col(f"m{i}") + HOST_STRENGTH * float(overall[i] / overall.sum())) / (total + HOST_STRENGTH) for i in range(size)]
     suffixes = suffixes.select("suffix", F.array(*smoothed).alias("parent"))
     hosts = hosts.join(suffixes, "suffix").select("host", "parent", F.array(*[f"n{i}" for i in range(size)]).alias("own"))
+    hosts = cut_lineage(hosts)  # Spark splits a host with many rows only if neither side is aggregated in the stage of the join
 
     start = F.array(*[F.lit(math.log(x / overall.sum())) for x in overall])
     prior = F.when(

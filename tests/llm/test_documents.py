@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
 
 from sitrep.llm import byte_tokens, chunks, language, packing, piece_counts, repeated_bytes, repeated_text, simhash, word_tokens
@@ -243,6 +244,21 @@ def test_piece_counts_equal_a_unigram_tokenizer(docs):
             assert rows[doc_id].n_tokens == sum(len(unigram.encode(w).ids) for w in words)
 
 
+def test_fitted_scores_count_as_the_own_encoder_does(spark):
+    path = f"{VOCABULARY}/piece_bpe_32k.model"
+    docs = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/documents.parquet")
+    encoder = SentencePieceProcessor(model_file=path)
+    expected = sum(len(encoder.encode(r.text or "")) for r in docs.select("text").collect())
+    found = piece_counts.count_tokens(docs, piece_counts.fit_scores(docs, path, sample_rows=300)).agg(F.sum("n_tokens")).first()[0]
+    assert abs(found / expected - 1) < 0.03
+
+
+def test_every_piece_has_a_score_without_texts(no_docs):
+    path = f"{VOCABULARY}/piece_bpe_32k.model"
+    scores = piece_counts.fit_scores(no_docs, path)
+    assert scores.keys() == piece_counts.read_pieces(path).keys() and len(set(scores.values())) == 1
+
+
 def test_piece_counts_by_hand():
     counter = piece_counts.PieceCounter({"a": -1.0, "b": -1.0, "ab": -1.5, "abb": -9.0, "ba": -2.0})
     assert counter.count(["abba", "ab", "", "aéb", "ab", "ba"]).tolist() == [2, 1, 0, 4, 1, 1]
@@ -280,6 +296,27 @@ def test_rare_languages_are_known_and_unknown_ones_rejected(spark):
     assert found[90].accepted and found[90].language == "xx" and not found[91].accepted
 
 
+def test_labels_match_their_declarations(spark):
+    # Made-up toy languages under labels in several spellings.
+    rng = random.Random(2)
+    say = lambda letters: " ".join("".join(rng.choice(letters) for _ in range(5)) for _ in range(9))
+    rows = [(i, say("abcde" if i % 2 else "vwxyz"), ("XX", "yy-Abcd", "xx_us", "YY")[(i + 1) % 4 if i % 2 == 0 else (i - 1) % 4]) for i in range(200)]
+    table = spark.createDataFrame([*rows, (200, "m", "XX-us"), (201, "abcde", "42")], "id long, text string, lang string")
+    models = [language.train_language_model(t) for t in (table, table.repartition(7))]
+    assert models[0].languages == ["xx", "yy"] and (models[0].weights == models[1].weights).all()
+    found = {r.id: r.language for r in language.identify_languages(table, models[0], ["id"], F.col("text"), F.col("lang")).collect()}
+    assert found[200] == found[201] == "xx"
+
+
+def test_a_host_with_most_rows_is_split(spark, split_joins):
+    # Made-up texts, nearly all of one host.
+    rows = [(i, "abc abd" if i % 2 else "xyz xyw", "xx" if i % 2 else "yy", "hot.aa" if i % 20 else f"h{i}.bb") for i in range(20_000)]
+    table = spark.createDataFrame(rows, "id long, text string, lang string, host string").repartition(8)
+    found = language.identify_languages(table, language.train_language_model(table), ["id"], F.col("text"), host=F.col("host"))
+    assert {(r.id % 2, r.language) for r in found.collect()} == {(1, "xx"), (0, "yy")}
+    assert split_joins(found) == 1
+
+
 def test_pages_lose_their_markup(spark):
     html = "<!DOCTYPE html><HTML class=x lang='de-AT'><script>var t='</p>'</script><!-- a --><p>Guten <b>Tag</b></p>"
     row = spark.createDataFrame([(html,)], "html string").select(language.page_text(F.col("html")).alias("t"), language.page_language(F.col("html")).alias("l")).first()
@@ -319,6 +356,21 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     assert {r.doc_id for r in packed.select("doc_id").collect()} == set(kept)
 
 
+def test_pipeline_stages_judge_rows_not_ids(spark, tmp_path):
+    # Made-up rows: clean texts that share their id with a rejected one or have none, and repeated rows.
+    import corpus_pipeline
+
+    rng = random.Random(14)
+    clean = [" ".join("".join(rng.choice("abdegilmnorstu") for _ in range(6)) for _ in range(60)) for _ in range(6)]
+    rows = [(1, clean[0]), (1, "?!"), (1, None), (2, clean[1]), (2, clean[1]), (2, clean[2]), (None, clean[3]), (None, clean[3]), (None, clean[1]), (9, clean[4]), (8, clean[4]), (None, "42"), (7, clean[5])]
+    docs = spark.createDataFrame([(i, t, "en", "s", 0, "x", 5) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long, doc string, row int")
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, str(tmp_path))
+        assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars", "doc", "row"]
+    kept = sorted(((r.doc_id or 0, r.text) for r in docs.collect()))
+    assert kept == sorted([(1, clean[0]), (2, clean[1]), (2, clean[2]), (0, clean[3]), (8, clean[4]), (7, clean[5])])
+
+
 @pytest.mark.parametrize("n", [0, 3])
 def test_nothing_is_accepted_without_labelled_texts(spark, tmp_path, n):
     import corpus_pipeline

@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from sitrep.llm import near_vectors, preferences, vector_search
+from sitrep.llm import components, near_vectors, preferences, vector_search
 from sitrep.llm.components import connected_components
 
 NAN = float("nan")
@@ -103,6 +103,14 @@ def test_components_reach_the_smallest_node(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_a_node_with_most_links_is_split(spark, split_joins):
+    # Made-up links: one node with 20,000, and as many small groups.
+    links = spark.createDataFrame([(i, 0) for i in range(1, 20_000)] + [(30_000 + 2 * i, 30_001 + 2 * i) for i in range(2000)], "a long, b long").repartition(8)
+    for star in (components._large_star(links), components._small_star(links.select("b", "a").toDF("a", "b"))):
+        star.collect()
+        assert split_joins(star)
+
+
 def test_common_turns_are_rendered_once(spark):
     # Made-up chat turns.
     both = [(1, s, 0, "system", "Be kind.") for s in ("chosen", "rejected")] + [(1, s, 1, "user", "Hi") for s in ("chosen", "rejected", "rejected")]
