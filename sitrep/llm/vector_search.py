@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_ROWS, SHARD_ROWS, LANE_QUERIES = 128, 16_384, 1_024
+BLOCK_ROWS, SHARD_ROWS, LANE_QUERIES = 128, 8_192, 8_192
 
 
 def usable(vector: Column) -> Column:
@@ -18,15 +18,30 @@ def usable(vector: Column) -> Column:
     return F.coalesce((F.size(vector) > 0) & finite, F.lit(False))
 
 
+def in_boxes(rows: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The positions ``at`` in an order whose blocks of ``BLOCK_ROWS`` hold similar rows: halved along the widest component."""
+    if len(at) <= BLOCK_ROWS:
+        return at
+    values = rows[at]
+    order = at[np.argsort(values[:, np.ptp(values, axis=0).argmax()], kind="stable")]
+    half = math.ceil(len(at) / BLOCK_ROWS) // 2 * BLOCK_ROWS
+    return np.concatenate((in_boxes(rows, order[:half]), in_boxes(rows, order[half:])))
+
+
+def products(block: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Scores of a block's rows."""
+    return block @ query
+
+
 def best_in_shard(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[np.ndarray]:
     """Query ids, row ids and scores of each query's ``k`` best rows of one shard, its own id left out.
 
-    Rows lie in blocks of neighbouring ids. A block's bound for a query sums, over the
+    Rows lie in blocks of similar vectors. A block's bound for a query sums, over the
     query's components, the product with the block's largest (or, for negative ones, smallest)
     component. Blocks are scored from the highest bound on, until bounds fall below the
     k-th best score.
     """
-    order = np.argsort(ids, kind="stable")
+    order = in_boxes(rows, np.arange(len(ids)))
     ids, rows = ids[order], rows[order]
     if float(np.abs(rows).max()) * float(np.abs(queries).max()) * rows.shape[1] < 2**53:
         rows, queries = rows.astype(np.float64), queries.astype(np.float64)
@@ -40,7 +55,7 @@ def best_in_shard(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, quer
             if least is not None and bound[block] < least:
                 break
             at = slice(starts[block], starts[block] + BLOCK_ROWS)
-            scores = rows[at] @ query
+            scores = products(rows[at], query)
             hit = ids[at] != own
             if least is not None:
                 hit &= scores >= least
@@ -63,8 +78,9 @@ def top_k_products(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
     one without any is absent. Rows with a NULL id are left out. Repeated rows count each, but a
     repeated query is asked once, with the least vector if they differ.
 
-    Rows are hashed into shards and queries into lanes of bounded size. A task searches one
-    shard for one lane, so no task grows with the tables.
+    Rows are hashed into shards and queries into lanes of the same bounded size. A task searches
+    one shard for one lane, so no task grows with the tables, and a vector is sent once for
+    each ``LANE_QUERIES`` queries or ``SHARD_ROWS`` rows that it meets.
     """
     rows, queries = (t.filter("vec_id IS NOT NULL").select(F.col("vec_id").alias("vec_id"), F.col("vector").alias("vector"), F.size("vector").alias("dims")) for t in (rows, queries))
     queries = queries.groupBy("vec_id").agg(F.min(F.struct("vector", "dims")).alias("asked")).select("vec_id", "asked.*")

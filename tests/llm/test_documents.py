@@ -5,11 +5,14 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
+import xxhash
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
@@ -73,8 +76,6 @@ def test_masks_cover_every_set_of_bits(radius):
 
 
 def test_fingerprint_by_hand():
-    import xxhash
-
     hashes = [xxhash.xxh64_intdigest(s, 42) for s in ("a b", "b É", "É d")]
     expected = sum(1 << i for i in range(64) if sum(h >> i & 1 for h in hashes) > 1.5)
     assert simhash.fingerprint("A\tb  É\nD", 2) % 2**64 == expected
@@ -383,6 +384,79 @@ def test_nothing_is_accepted_without_labelled_texts(spark, tmp_path, n):
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
 
 
+def digest(data: bytes) -> str:
+    return hashlib.sha256(data).hexdigest()
+
+
+@pytest.fixture(scope="module")
+def tables(docs, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("tables"))
+    docs.write.parquet(f"{folder}/documents.parquet")
+    return folder
+
+
+def test_every_column_of_near_duplicate_documents(spark, docs, tables):
+    prints = {}
+    for i, text in in_order(docs):
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text))
+        shingles = [" ".join(words[k : k + 4]) for k in range(max(1, len(words) - 3))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        prints[i] = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+    ids, values = np.array(list(prints)), np.array(list(prints.values()), np.uint64)
+    groups = components(ids, np.bitwise_count(values[:, None] ^ values) <= 4)
+    found = sorted(simhash.near_duplicate_documents(spark, tables).select("doc_id", "fingerprint", "component_id").collect())
+    assert [tuple(r) for r in found] == [(i, f"{p:016x}", g) for (i, p), g in zip(prints.items(), groups)]
+
+
+def test_every_column_of_documents_without_repeats(spark, docs, tables):
+    texts = [(i, re.findall(r"[^\x20\x09-\x0D]+", t)) for i, t in in_order(docs)]
+    first, expected = {}, []
+    for i, words in texts:
+        for k in range(len(words) - 12):
+            first.setdefault(tuple(words[k : k + 13]), i)
+    for i, words in texts:
+        gone = {k + j for k in range(len(words) - 12) if first[tuple(words[k : k + 13])] < i for j in range(13)}
+        expected.append((i, len(words), len(gone), digest(" ".join(w for k, w in enumerate(words) if k not in gone).encode())))
+    assert sorted(map(tuple, repeated_text.documents_without_repeats(spark, tables).collect())) == expected
+
+
+def test_every_column_of_documents_without_repeated_bytes(spark, docs, tables):
+    seen, expected = set(), []
+    for i, text in in_order(docs):
+        text, gone = text.encode(), set()
+        for k in range(len(text) - 99):
+            if text[k : k + 100] in seen:
+                gone.update(range(k, k + 100))
+            seen.add(text[k : k + 100])
+        kept = bytes(b for k, b in enumerate(text) if k not in gone)
+        expected.append((i, len(text), len(gone), sum(k - 1 not in gone for k in gone), digest(kept)))
+    rows = repeated_bytes.documents_without_repeated_bytes(spark, tables).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+    assert sorted(map(tuple, rows.collect())) == expected
+
+
+def test_every_column_of_packed_documents(spark, docs, tables):
+    tokenizer = Tokenizer.from_file(f"{VOCABULARY}/word_bpe_49k.json")
+    tokenizer.encode_special_tokens = True
+    pieces, held, ends = packing.packed_documents(spark, tables).collect(), {}, {}
+    ids = {i: np.array(tokenizer.encode(t, add_special_tokens=False).ids + [2], "<u4") for i, t in in_order(docs)}
+    for p in sorted(pieces, key=lambda p: (p.doc_id, p.start)):
+        assert p.start == held.get(p.doc_id, 0) and p.doc_tokens == len(ids[p.doc_id])
+        held[p.doc_id] = p.start + p.length
+        assert p.ids_crc32 == zlib.crc32(ids[p.doc_id][p.start : held[p.doc_id]].tobytes())
+    for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset)):
+        assert p.offset == ends.get(p.sequence_id, 0)
+        ends[p.sequence_id] = p.offset + p.length
+    assert held == {i: len(own) for i, own in ids.items()} and max(ends.values()) <= 4096
+
+
+def test_every_column_of_document_token_counts(spark, docs, tables):
+    pieces = piece_counts.fit_scores(docs, f"{VOCABULARY}/piece_bpe_32k.model")
+    counter = piece_counts.PieceCounter(pieces)
+    words = {i: [piece_counts.WORD_START + w for w in re.findall(r"[^\x20\x09-\x0D]+", t)] for i, t in in_order(docs)}
+    expected = [(i, len(own), counter.count(own).sum()) for i, own in words.items()]
+    assert sorted(map(tuple, piece_counts.document_token_counts(spark, tables).collect())) == expected
+
+
 def test_digest_columns_of_the_whole_table(spark, docs, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     texts = dict(in_order(docs))

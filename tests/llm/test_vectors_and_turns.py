@@ -65,6 +65,56 @@ def test_top_k_equals_brute_force(spark):
     assert vector_search.top_k_products(table.filter("false"), table, 7).count() == 0
 
 
+def test_blocks_out_of_reach_are_not_scored(monkeypatch):
+    # Made-up vectors in 40 tight groups, dealt over all ids.
+    rng = np.random.default_rng(8)
+    centres = rng.integers(-500, 500, (40, 6))
+    rows = centres[np.arange(4000) % 40] + rng.integers(-5, 5, (4000, 6))
+    scored, score = [], vector_search.products
+    monkeypatch.setattr(vector_search, "products", lambda block, query: scored.append(len(block)) or score(block, query))
+    asked = np.arange(0, 4000, 100)
+    query_ids, found, scores = vector_search.best_in_shard(np.arange(4000), rows, asked, rows[asked], 5)
+    for q in asked:
+        exact = rows @ rows[q]
+        order = [i for i in np.lexsort((np.arange(4000), -exact)) if i != q][:5]
+        assert found[query_ids == q].tolist() == order and scores[query_ids == q].tolist() == exact[order].tolist()
+    assert sum(scored) < 0.2 * len(asked) * len(rows)
+
+
+def test_nearest_embeddings_of_every_twentieth_vector(spark, tmp_path):
+    rng = np.random.default_rng(11)
+    values = rng.uniform(-1, 1, (90, 4)).astype(np.float32)
+    odd = [(100, None), (120, [NAN] * 4), (121, [float("inf")] * 4), (122, [None, 1.0, 1.0, 1.0])]
+    rows = [(i, v.tolist()) for i, v in enumerate(values)] + odd
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    steps, expected = np.floor(values.astype(np.float64) * 64).astype(int), []
+    for q in range(0, 90, 20):
+        scores = steps @ steps[q]
+        order = [i for i in np.lexsort((np.arange(90), -scores)) if i != q][:20]
+        expected += [(q, n + 1, i, scores[i]) for n, i in enumerate(order)]
+    found = vector_search.nearest_embeddings(spark, str(tmp_path))
+    assert found.columns == ["query_id", "rank", "vec_id", "score"] and sorted(map(tuple, found.collect())) == expected
+
+
+def test_embedding_groups_equal_brute_force(spark, tmp_path):
+    # Made-up vectors: chains of close partners, copies, and two labels.
+    rng = np.random.default_rng(12)
+    base = rng.standard_normal((400, 16))
+    for i in range(100, 300):
+        base[i] = base[i - 100] + rng.standard_normal(16) * 0.01
+    base[390:] = base[0]
+    labels = np.arange(400) % 100 % 2
+    rows = [(i, v.tolist(), int(n)) for i, (v, n) in enumerate(zip(base, labels))]
+    spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").write.parquet(f"{tmp_path}/embeddings.parquet")
+    unit = near_vectors.unit(base)
+    near = (unit @ unit.T >= 0.98) & (labels[:, None] == labels)
+    group = np.arange(400)
+    for _ in range(9):
+        group = np.where(near, group, 400).min(1)
+    found = sorted(near_vectors.near_duplicate_embeddings(spark, str(tmp_path)).collect())
+    assert [tuple(r) for r in found] == [(i, near[i].sum() - 1, group[i], group[i] == i) for i in range(400)]
+
+
 def test_a_repeated_query_is_asked_once(spark):
     # Made-up rows: the query's row three times, and ten partners.
     rows = [(0, [1, 0])] * 3 + [(i, [i, 1]) for i in range(1, 11)]
