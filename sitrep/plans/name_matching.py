@@ -4,6 +4,10 @@ Comparing every spelling with every registry name would grow with the product of
 texts that are at most k edits apart become equal after deleting at most k characters from
 each, so spellings and names meet in an equality join on those shortened texts, and only names
 that met are compared letter by letter.
+
+A name has hundreds of shortened texts. Spark measures the names before they are shortened, so both
+sides are first spread over all shuffle partitions, and the join asks for a sorted one: a
+broadcast would pass every shortened text through the driver.
 """
 
 from __future__ import annotations
@@ -31,6 +35,12 @@ def _shortened(text: Column, edits: int) -> Column:
     return F.array_distinct(F.transform(texts, lambda t: F.xxhash64(t["text"])))
 
 
+def _with_keys(forms: DataFrame, form: str, edits: int) -> DataFrame:
+    """``forms`` once per shortened text of the column ``form``, whose hash is ``_key``."""
+    tasks = int(forms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return forms.repartition(tasks, form).withColumn("_key", F.explode(_shortened(F.col(form), edits)))
+
+
 def match_names(spellings: DataFrame, registry: DataFrame, edits: int = 2) -> DataFrame:
     """The registry name nearest to each distinct ``spelling``, at most ``edits`` characters away.
 
@@ -43,9 +53,7 @@ def match_names(spellings: DataFrame, registry: DataFrame, edits: int = 2) -> Da
     names = registry.where(F.col("jurisdiction").isNotNull()).select(F.col("jurisdiction").alias("name")).distinct()
     asked_forms = asked.withColumn("_form", normalized_name(F.col("spelling")))
     name_forms = names.withColumn("_name_form", normalized_name(F.col("name")))
-    met = asked_forms.withColumn("_key", F.explode(_shortened(F.col("_form"), edits))).join(
-        name_forms.withColumn("_key", F.explode(_shortened(F.col("_name_form"), edits))), "_key"
-    )
+    met = _with_keys(asked_forms, "_form", edits).hint("merge").join(_with_keys(name_forms, "_name_form", edits), "_key")
     near = met.withColumn("distance", F.levenshtein("_form", "_name_form", edits)).where(F.col("distance") >= 0)
     itself = F.when(F.col("name") == F.col("spelling"), F.col("name"))
     best = (

@@ -48,6 +48,14 @@ def test_names_match_as_by_comparing_all(spark):
     assert {r.spelling: (r.match, r.distance) for r in got} == expected
 
 
+def test_shortened_names_are_not_broadcast(spark):
+    names = spark.range(20).selectExpr("concat('place ', id * 1000) AS jurisdiction")
+    found = match_names(names.selectExpr("jurisdiction AS spelling"), names)
+    assert all(r.match == r.spelling for r in found.collect())
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "SortMergeJoin [_key" in plan and "BroadcastHashJoin [_key" not in plan
+
+
 def test_gamma_points_hold_their_probability():
     for shape in (1, 2, 7, 300, 1999, 2000, 50_000):
         for p in (0.025, 0.975):
