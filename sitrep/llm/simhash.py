@@ -123,12 +123,15 @@ def near_links(prints: DataFrame, radius: int, bucket_rows: int = BUCKET_ROWS) -
     A larger bucket is split without losing a pair: its members differ only in the bits
     that the table leaves out, and two of them within the radius share a value that is at
     most half the radius away from each. Such a value has a bounded number of neighbours.
+
+    Each fingerprint has a row per table. Spark measures them before they are repeated and might
+    send them all to every executor, so the join with the shared buckets asks for a sorted one.
     """
     masks = covering_masks(radius)
     tables = F.array(*[F.struct(F.lit(t).alias("table"), F.col("fingerprint").bitwiseAND(F.lit(_signed(m))).alias("key")) for t, m in enumerate(masks)])
     rows = prints.select("node", "fingerprint", F.inline(tables))
     shared = rows.groupBy("table", "key").count().filter("count > 1")
-    rows = cut_lineage(rows.join(shared, ["table", "key"]))
+    rows = cut_lineage(rows.hint("merge").join(shared, ["table", "key"]))
     small, large = rows.filter(F.col("count") <= bucket_rows), rows.filter(F.col("count") > bucket_rows)
     if large.isEmpty():
         return _links_within(small, radius)
