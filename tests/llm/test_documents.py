@@ -245,6 +245,16 @@ def test_piece_counts_equal_a_unigram_tokenizer(docs):
             assert rows[doc_id].n_tokens == sum(len(unigram.encode(w).ids) for w in words)
 
 
+def test_near_links_send_no_hash_table_whole(spark):
+    prints = spark.range(4000).selectExpr("id AS node", "shiftleft(xxhash64(id div 2), 1) + id % 2 AS fingerprint")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "4m")
+    try:
+        links = simhash.near_links(prints, 4).distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert links == 2000
+
+
 def test_fitted_scores_count_as_the_own_encoder_does(spark):
     path = f"{VOCABULARY}/piece_bpe_32k.model"
     docs = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/documents.parquet")
