@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import math
 import os
+import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +25,7 @@ WORD_START = "▁"
 UNKNOWN = 10.0
 PRIOR_PIECES = 1000.0
 CACHED_WORDS = 500_000
+_WORD_END = re.compile(rb"(?<=[^ ]) ")
 
 
 def read_pieces(path: str) -> dict[str, float]:
@@ -32,13 +35,30 @@ def read_pieces(path: str) -> dict[str, float]:
     return {model.id_to_piece(i): model.get_score(i) for i in range(model.vocab_size()) if not any(f(i) for f in special)}
 
 
-def fit_scores(docs: DataFrame, path: str, text_col: str = "text", sample_rows: int = 10_000) -> dict[str, float]:
+def _counted_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Counter[bytes]]:
+    """How often each part of the texts occurs, cut at spaces after words, about ``CACHED_WORDS`` distinct ones at a time.
+
+    No piece reaches from a word over a space, so these parts have the pieces of the whole texts.
+    """
+    words = Counter()
+    for batch in batches:
+        for text in batch.column("text"):
+            if len(text.as_buffer()):
+                words.update(_WORD_END.split(text.as_buffer().to_pybytes()))
+            if len(words) > CACHED_WORDS:
+                yield words
+                words = Counter()
+    yield words
+
+
+def fit_scores(docs: DataFrame, path: str, text_col: str = "text", sample_rows: int | None = None) -> dict[str, float]:
     """Log-probabilities of the pieces of a ``.model`` file, from how often its own encoder uses each.
 
     The scores in the file of a merging vocabulary are ranks of its merges, whose sums say nothing
-    about a split. Here about ``sample_rows`` texts (all, if there are fewer), picked by their hash
-    and copies counted once, are encoded. A thousand further uses are spread evenly over all
-    pieces, so those that the texts lack have a score too, as all do on an empty table.
+    about a split. Here the words of all texts, copies of a text counted once, are encoded, each
+    distinct word once per task. With ``sample_rows``, only about so many texts count, picked by
+    their hash. A thousand further uses are spread evenly over all pieces, so those that the texts
+    lack have a score too, as all do on an empty table.
     """
     pieces = read_pieces(path)
     with open(path, "rb") as file:
@@ -47,17 +67,19 @@ def fit_scores(docs: DataFrame, path: str, text_col: str = "text", sample_rows:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = SentencePieceProcessor(model_proto=spec)
         used = np.zeros(model.vocab_size(), np.int64)
-        for batch in batches:
-            for text in batch.column("text"):
-                used += np.bincount(np.array(model.encode(text.as_py()), np.int64), minlength=len(used))
+        for words in _counted_words(batches):
+            used[model.piece_to_id(WORD_START)] += words.pop(b"", 0)
+            for word, n in words.items():
+                for piece in model.encode(word.decode()):
+                    used[piece] += n
         ids = np.flatnonzero(used)
         yield pa.RecordBatch.from_arrays([pa.array([model.id_to_piece(i) for i in ids.tolist()], pa.string()), pa.array(used[ids])], ["piece", "n"])
 
     texts = docs.select(F.col(text_col).cast("string").alias("text")).dropna()
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    share = sample_rows / max(1, texts.agg(F.approx_count_distinct(place)).first()[0])
-    picked = texts.filter(place < share).distinct()
-    used = dict(picked.mapInArrow(run, "piece string, n long").groupBy("piece").sum("n").collect())
+    if sample_rows is not None:
+        place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
+        texts = texts.filter(place < sample_rows / max(1, texts.agg(F.approx_count_distinct(place)).first()[0]))
+    used = dict(texts.distinct().mapInArrow(run, "piece string, n long").groupBy("piece").sum("n").collect())
     total = sum(used.get(p, 0) for p in pieces) + PRIOR_PIECES
     return {p: math.log((used.get(p, 0) + PRIOR_PIECES / len(pieces)) / total) for p in pieces}
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -264,6 +266,18 @@ def test_fitted_scores_count_as_the_own_encoder_does(spark):
     assert abs(found / expected - 1) < 0.03
 
 
+def test_scores_are_fitted_on_every_text(spark):
+    path = f"{VOCABULARY}/piece_bpe_32k.model"
+    encoder = SentencePieceProcessor(model_file=path)
+    docs = spark.range(12_000).selectExpr("concat('number ', id, ' the') AS text")
+    scores = piece_counts.fit_scores(docs.union(docs), path)
+    texts = [f"number {i} the" for i in range(12_000)]
+    used = Counter(encoder.id_to_piece(p) for t in texts for p in encoder.encode(t))
+    total = used.total() + piece_counts.PRIOR_PIECES
+    for piece in ("▁number", "▁the", "▁", "7"):
+        assert scores[piece] == pytest.approx(math.log((used[piece] + piece_counts.PRIOR_PIECES / len(scores)) / total))
+
+
 def test_every_piece_has_a_score_without_texts(no_docs):
     path = f"{VOCABULARY}/piece_bpe_32k.model"
     scores = piece_counts.fit_scores(no_docs, path)
