@@ -105,7 +105,7 @@ def test_panel_accumulates_within_jurisdiction_days(spark):
     assert any("Jurisdiction" in p and "Date" in p for p in partitions)
 
 
-@pytest.mark.parametrize("name", ["daily_panel", "daily_panel_reference_fill"])
+@pytest.mark.parametrize("name", ["daily_panel", "daily_panel_reference_fill", "cumulative_positivity_history"])
 def test_panel_rows_without_copies_stay_where_they_were_written(spark, name):
     plan = formatted(getattr(jobs, name)(spark, sf_dir()))
     assert re.search(r"Condition : .*_copies#\d+L = 1", plan) and re.search(r"Condition : .*_copies#\d+L > 1", plan)
