@@ -109,3 +109,7 @@ def test_panel_accumulates_within_jurisdiction_days(spark):
 def test_panel_rows_without_copies_stay_where_they_were_written(spark, name):
     plan = formatted(getattr(jobs, name)(spark, sf_dir()))
     assert re.search(r"Condition : .*_copies#\d+L = 1", plan) and re.search(r"Condition : .*_copies#\d+L > 1", plan)
+
+
+def test_rolling_summary_adds_each_week_up_once(spark):
+    assert not re.search(r"keys=\[as_of#\d+, Jurisdiction", plan_text(jobs.rolling_seven_day_summary(spark, sf_dir())))
