@@ -35,7 +35,8 @@ def window_hashes(docs: list[list[bytes]], window: int) -> tuple[np.ndarray, np.
 
 
 def remove_repeated_passages(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 13, chunk_bytes: int = CHUNK_BYTES
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 13, chunk_bytes: int = CHUNK_BYTES,
+    respace: bool = True,
 ) -> DataFrame:
     """``docs`` without the words covered by a ``window`` that also starts in a document with a smaller id.
 
@@ -43,7 +44,8 @@ def remove_repeated_passages(
     over the whole corpus as it was before any removal; overlapping windows merge into
     maximal removed runs. The text column then holds the kept words joined by one space, and
     ``n_words`` and ``n_removed`` (replacing columns of those names) count words before and
-    removed. Windows are told apart by 64-bit hashes.
+    removed. Windows are told apart by 64-bit hashes. Without ``respace``, texts that lose
+    nothing stay as they were, NULL included.
 
     NULL texts count as empty and become empty. Rows without an id keep all their words and
     remove none elsewhere; rows with equal ids remove nothing from each other. All other
@@ -95,10 +97,10 @@ def remove_repeated_passages(
             np.subtract.at(removed, starts[order[repeated]] + window, 1)
         keep = (np.cumsum(removed)[:-1] == 0).tolist()
         texts, counts, at = [], [], 0
-        for words, ok in zip(docs, named):
+        for original, words, ok in zip(table[text_col], docs, named):
             kept = list(compress(words, keep[at : at + len(words)])) if ok else words
             at += len(words) if ok else 0
-            texts.append(b" ".join(kept).decode())
+            texts.append(b" ".join(kept).decode() if respace or len(kept) < len(words) else original.as_py())
             counts.append(len(words) - len(kept))
         made = {text_col: pa.array(texts, pa.string()), "n_words": pa.array(lengths), "n_removed": pa.array(counts, pa.int64())}
         return pa.table([made[f.name] if f.name in made else table[f.name] for f in schema], names=schema.names)

@@ -20,6 +20,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
 
 from sitrep.llm import byte_tokens, chunks, language, packing, piece_counts, repeated_bytes, repeated_text, simhash, word_tokens
+from sitrep.session import shared_dir
 
 SCHEMA = "doc_id long, text string, lang string, n_removed string"
 VOCABULARY = os.environ["TOKENIZER_DIR"]
@@ -396,6 +397,19 @@ def test_pipeline_stages_judge_rows_not_ids(spark, tmp_path):
     assert kept == sorted([(1, clean[0]), (2, clean[1]), (2, clean[2]), (0, clean[3]), (8, clean[4]), (7, clean[5])])
 
 
+def test_pipeline_stages_write_no_second_copy_of_the_texts(spark):
+    import corpus_pipeline
+
+    docs = spark.createDataFrame([(i, f"one  text {i}", "en", "s", 11) for i in range(3)], "doc_id long, text string, lang string, source string, n_chars long")
+    staged = os.path.join(shared_dir(spark), "staged")
+    before = set(os.listdir(staged)) if os.path.isdir(staged) else set()
+    for _, stage in corpus_pipeline.STAGES[:2]:
+        stage(spark, docs, "").collect()
+    assert (set(os.listdir(staged)) if os.path.isdir(staged) else set()) == before
+    kept = repeated_text.remove_repeated_passages(docs, respace=False)
+    assert sorted(r.text for r in kept.collect()) == [f"one  text {i}" for i in range(3)]
+
+
 @pytest.mark.parametrize("n", [0, 3])
 def test_nothing_is_accepted_without_labelled_texts(spark, tmp_path, n):
     import corpus_pipeline
