@@ -2,23 +2,24 @@
 
 A typed table is a folder of Parquet files partitioned by ``part_period``, the month
 (``yyyy-MM``, the default) or the day (``yyyy-MM-dd``) of the row's date. Every write goes
-to a new folder. The table's latest file under ``versions`` lists the folder that holds each
+to a new folder. The table's latest file under ``versions`` lists the folders that hold each
 period, and appears by one rename after all data is written: readers see the table before
 a write or after it, never in between, and a stopped write changes nothing.
 
-A merge rewrites only the periods that hold a delivered row or an older row of the same
-key, so a row whose date was corrected moves. Replaying a delivery, or rerunning one after
-a stop, yields the same table. Folders that no version in use lists may be deleted by hand.
+A merge puts new rows beside their period's stored ones and rewrites only the periods that
+hold an older version of a delivered row, so a row whose date was corrected moves. Delivered rows
+that are stored already are left out. Replaying a delivery, or rerunning one after a stop,
+yields the same table. Folders that no version in use lists may be deleted by hand.
 
-Months suit batch deliveries; on a very large table fed by frequent small batches, day
-periods keep each merge's rewrite to the days it touches.
+Months suit batch deliveries; on a very large table with frequent corrections, day periods
+keep each merge's rewrite to the days it corrects.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ from sitrep.sources.sinks import hadoop_path
 PART = "part_period"
 NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 GRANULARITY = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}
+#: A period in this many folders is rewritten into one by the next merge that adds to it.
+FOLDERS_PER_PERIOD = 32
 
 
 def period_of(date_col, granularity: str = "month"):
@@ -39,13 +42,16 @@ def period_of(date_col, granularity: str = "month"):
 
 
 def _version(spark: SparkSession, path: str, number: int) -> dict:
-    """Content of a version: the row schema and the folder of each period."""
+    """Content of a version: the row schema and the folders of each period."""
     fs, file = hadoop_path(spark, f"{path}/versions/{number}")
     stream = fs.open(file)
     try:
-        return json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        version = json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
     finally:
         stream.close()
+    # Versions written before periods could have several folders name the only one as text.
+    version["folders"] = {p: [f] if isinstance(f, str) else f for p, f in version["folders"].items()}
+    return version
 
 
 def _latest_version(spark: SparkSession, path: str) -> tuple[int, dict | None]:
@@ -56,14 +62,15 @@ def _latest_version(spark: SparkSession, path: str) -> tuple[int, dict | None]:
     return latest, _version(spark, path, latest) if latest else None
 
 
-def _write_version(spark: SparkSession, df: DataFrame, path: str, number: int, kept: dict[str, str]) -> None:
+def _write_version(spark: SparkSession, df: DataFrame, path: str, number: int, kept: dict[str, list[str]]) -> None:
     """Write ``df``, which has its period, beside the folders ``kept``, then make both the version ``number``."""
     written = f"written={uuid.uuid4().hex}"
     df.hint("rebalance", PART).write.partitionBy(PART).parquet(f"{path}/{written}")
     fs, folder = hadoop_path(spark, f"{path}/{written}")
     names = [f.getPath().getName() for f in fs.listStatus(folder) if f.isDirectory()]
     new = {n.partition("=")[2]: f"{written}/{n}" for n in names if n.startswith(f"{PART}=")}
-    _switch(spark, path, number, {"schema": df.drop(PART).schema.jsonValue(), "folders": kept | new})
+    folders = kept | {period: [*kept.get(period, []), folder] for period, folder in new.items()}
+    _switch(spark, path, number, {"schema": df.drop(PART).schema.jsonValue(), "folders": folders})
 
 
 def _switch(spark: SparkSession, path: str, number: int, version: dict) -> None:
@@ -77,8 +84,9 @@ def _switch(spark: SparkSession, path: str, number: int, version: dict) -> None:
         raise RuntimeError(f"{path}: another writer made version {number} first")
 
 
-def _read_folders(spark: SparkSession, path: str, version: dict, folders: Sequence[str]) -> DataFrame:
+def _read_periods(spark: SparkSession, path: str, version: dict, periods: Iterable[str]) -> DataFrame:
     schema = T.StructType.fromJson(version["schema"]).add(PART, T.StringType())
+    folders = [f for p in periods for f in version["folders"].get(p, [])]
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", path).parquet(*[f"{path}/{f}" for f in folders]).select(schema.names)
@@ -95,7 +103,7 @@ def read_typed(spark: SparkSession, path: str, with_period: bool = False) -> Dat
     number, version = _latest_version(spark, path)
     if version is None:
         raise FileNotFoundError(f"no typed table at {path}")
-    table = _read_folders(spark, path, version, list(version["folders"].values()))
+    table = _read_periods(spark, path, version, version["folders"])
     return table if with_period else table.drop(PART)
 
 
@@ -111,6 +119,12 @@ def newest_per_key(df: DataFrame, keys: Sequence[str], newest: Sequence[str] = (
     return best.select(*keys, "_row.*").select(df.columns)
 
 
+def _content(df: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of a row's columns other than its ``keys``. Spark's hash passes over NULLs, so each is told apart by a flag."""
+    rest = [F.col(c) for c in sorted(df.columns) if c not in keys and c != PART]
+    return F.xxhash64(F.lit(0), *[part for c in rest for part in (c.isNull(), c)])
+
+
 def merge_into(
     spark: SparkSession,
     delivery: DataFrame,
@@ -120,28 +134,38 @@ def merge_into(
     granularity: str = "month",
     newest: Sequence[str] = (),
 ) -> None:
-    """Upsert ``delivery`` into the typed table at ``path`` by ``keys``.
+    """Upsert ``delivery`` into the typed table at ``path``, which has each of ``keys`` once.
 
     Present keys take the delivered row, new keys are inserted, nothing is deleted. Where the
     delivery has several rows of one key, the greatest by the columns ``newest`` counts.
-    Creates the table when it does not exist yet. The delivered rows are written first: the
-    touched periods and the merged rows must come from one copy of them. Only the names of the
-    touched periods, bounded by the calendar, pass through the driver.
+    Creates the table when it does not exist yet. Of the stored rows only keys, periods and a hash
+    are compared with the delivery. What it adds or changes is written first: the touched periods
+    and the merged rows must come from one copy of it. Only the names of the touched periods,
+    bounded by the calendar, pass through the driver.
     """
     delivered = newest_per_key(delivery, keys, newest).withColumn(PART, period_of(date_col, granularity))
     number, version = _latest_version(spark, path)
     if version is None:
         _write_version(spark, delivered, path, 1, {})
         return
-    delivered = staged(delivered)
     folders = version["folders"]
-    stored = _read_folders(spark, path, version, list(folders.values())).select(PART, *keys)
-    replaced = stored.join(delivered.select(*keys), list(keys), "left_semi").select(PART)
-    touched = {r[0] or NO_PERIOD for r in replaced.union(delivered.select(PART)).distinct().collect()}
-    current = _read_folders(spark, path, version, [f for p, f in folders.items() if p in touched])
-    merged = current.join(delivered.select(*keys), list(keys), "left_anti").select(current.columns)
-    merged = merged.unionByName(delivered.select(*current.columns))
-    _write_version(spark, merged, path, number + 1, {p: f for p, f in folders.items() if p not in touched})
+    stored = _read_periods(spark, path, version, folders)
+    known = stored.select(*keys, F.col(PART).alias("_old_period"), _content(stored, keys).alias("_old_content"))
+    compared = delivered.join(known, list(keys), "left")
+    is_new = F.col("_old_content").isNull()
+    changes = staged(
+        compared.where(is_new | (F.col("_old_content") != _content(delivered, keys)))
+        .withColumn("_replaces", ~is_new)
+        .drop("_old_content")
+    )
+    replacing = changes.where("_replaces")
+    periods = changes.select(PART, F.lit(False)).union(replacing.select("_old_period", F.lit(True))).distinct().collect()
+    rewritten = {p or NO_PERIOD for p, replaced in periods if replaced or len(folders.get(p or NO_PERIOD, [])) >= FOLDERS_PER_PERIOD}
+    merged = changes.select(*stored.columns)
+    if rewritten:
+        current = _read_periods(spark, path, version, rewritten)
+        merged = current.join(replacing.select(*keys), list(keys), "left_anti").select(*stored.columns).unionByName(merged)
+    _write_version(spark, merged, path, number + 1, {p: f for p, f in folders.items() if p not in rewritten})
 
 
 def current_version(spark: SparkSession, path: str) -> int:
@@ -150,17 +174,14 @@ def current_version(spark: SparkSession, path: str) -> int:
 
 
 def rows_changed_since(spark: SparkSession, path: str, number: int) -> tuple[DataFrame, DataFrame]:
-    """Rows of every period rewritten since version ``number``, as they were then and as they are now.
+    """Rows of every period written to since version ``number``, as they were then and as they are now.
 
-    Periods whose folder both versions share are not read.
+    Periods whose folders both versions share are not read.
     """
     _, now = _latest_version(spark, path)
     then = _version(spark, path, number) if number else {"schema": now["schema"], "folders": {}}
-    shared = set(then["folders"].values()) & set(now["folders"].values())
-    before, after = (
-        _read_folders(spark, path, v, [f for f in v["folders"].values() if f not in shared]).drop(PART) for v in (then, now)
-    )
-    return before, after
+    changed = [p for p in now["folders"] | then["folders"] if now["folders"].get(p) != then["folders"].get(p)]
+    return _read_periods(spark, path, then, changed).drop(PART), _read_periods(spark, path, now, changed).drop(PART)
 
 
 def assert_unique(df: DataFrame, keys: Sequence[str], what: str) -> DataFrame:

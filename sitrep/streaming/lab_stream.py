@@ -3,7 +3,7 @@
 Submissions land as files in a folder; each micro-batch is merged into the typed
 submissions table with the same idempotent merge a batch delivery uses
 (``sources.typed_tables.merge_into``). The typed table is the deduplication state:
-a resent submission replaces an identical row, so no streaming state store has to
+a resent submission is found there and left out, so no streaming state store has to
 remember every id ever seen, and no row is dropped however late it arrives.
 
 Daily, national and weekly totals are kept current the same way: a batch
