@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import compress
 
 import numpy as np
@@ -17,21 +17,23 @@ from sitrep.llm.chunks import CHUNK_BYTES, ask_buckets, in_chunks
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-def window_hashes(docs: list[list[bytes]], window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rabin-Karp hashes of every full window of words, and the position of its first word.
+def window_hashes(docs: Iterable[list[bytes]], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rabin-Karp hashes of every full window of words, the position of its first word, and each document's number of words.
 
-    Positions count words over all documents; no window crosses from one into the next.
+    Positions count words over all documents; no window crosses from one into the next. Only one
+    document's words are held at a time.
     """
-    lengths = np.fromiter(map(len, docs), np.int64, len(docs))
-    words = np.fromiter((xxhash.xxh3_64_intdigest(w) for doc in docs for w in doc), np.uint64, int(lengths.sum()))
+    hashed = [np.fromiter(map(xxhash.xxh3_64_intdigest, doc), np.uint64, len(doc)) for doc in docs]
+    lengths = np.fromiter(map(len, hashed), np.int64, len(hashed))
+    words = np.concatenate([np.empty(0, np.uint64), *hashed])
     n = max(0, len(words) - window + 1)
     hashes = np.zeros(n, np.uint64)
     for i in range(window):
         hashes *= BASE
         hashes += words[i : n + i]
-    doc = np.repeat(np.arange(len(docs)), lengths)
+    doc = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
     starts = np.flatnonzero(doc[:n] == doc[window - 1 :]) if n else np.empty(0, np.int64)
-    return hashes[starts], starts
+    return hashes[starts], starts, lengths
 
 
 def remove_repeated_passages(
@@ -53,12 +55,13 @@ def remove_repeated_passages(
     """
     chunks, buckets = in_chunks(docs, id_col, text_col, chunk_bytes)
 
-    def open_docs(table: pa.Table) -> tuple[pa.Table, list[list[bytes]], np.ndarray, np.ndarray]:
+    def words_of(text: pa.StringScalar) -> list[bytes]:
+        return (text.as_py() or "").encode().split()
+
+    def open_docs(table: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         table = table.sort_by(id_col)
-        docs = [(t.as_py() or "").encode().split() for t in table[text_col]]
         named = table[id_col].is_valid().to_numpy(zero_copy_only=False)
-        hashes, starts = window_hashes([d if ok else [] for d, ok in zip(docs, named)], window)
-        return table, docs, hashes, starts
+        return table, named, *window_hashes((words_of(t) if ok else [] for t, ok in zip(table[text_col], named)), window)
 
     def by_bucket(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         own = (hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
@@ -79,11 +82,9 @@ def remove_repeated_passages(
         ends = np.cumsum([len(p) for p in parts])[:-1]
         return [np.packbits(e).tobytes() for e in np.split(earlier, ends)]
 
-    def use(table: pa.Table, answers: list[bytes]) -> pa.Table:
-        table, docs, hashes, starts = open_docs(table)
-        lengths = np.fromiter(map(len, docs), np.int64, len(docs))
-        named = table[id_col].is_valid().to_numpy(zero_copy_only=False)
-        removed = np.zeros(int(lengths[named].sum()) + 1, np.int64)
+    def unrepeated(ids: np.ndarray, hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, answers: list[bytes]) -> np.ndarray:
+        """Whether each word stays, by its position."""
+        removed = np.zeros(int(lengths.sum()) + 1, np.int32)
         if len(hashes):
             order = np.argsort(hashes, kind="stable")
             ordered = hashes[order]
@@ -91,18 +92,25 @@ def remove_repeated_passages(
             group = np.cumsum(new) - 1
             sizes = np.diff(np.concatenate(([0], by_bucket(ordered[new])[1], [group[-1] + 1])))
             bits = [np.unpackbits(np.frombuffer(a, np.uint8), count=n) for a, n in zip(answers, sizes, strict=True)]
-            ids = np.repeat(table[id_col].drop_null().to_numpy(), lengths[named])[starts[order]]
+            ids = np.repeat(ids, lengths)[starts[order]]
             repeated = np.concatenate(bits)[group].astype(bool) | (ids > ids[new][group])
             np.add.at(removed, starts[order[repeated]], 1)
             np.subtract.at(removed, starts[order[repeated]] + window, 1)
-        keep = (np.cumsum(removed)[:-1] == 0).tolist()
-        texts, counts, at = [], [], 0
-        for original, words, ok in zip(table[text_col], docs, named):
-            kept = list(compress(words, keep[at : at + len(words)])) if ok else words
-            at += len(words) if ok else 0
+        return np.cumsum(removed)[:-1] == 0
+
+    def use(table: pa.Table, answers: list[bytes]) -> pa.Table:
+        table, named, hashes, starts, lengths = open_docs(table)
+        keep = unrepeated(table[id_col].drop_null().to_numpy(), hashes, starts, lengths[named], answers)
+        del hashes, starts
+        texts, sizes, counts, at = [], [], [], 0
+        for original, ok, n in zip(table[text_col], named, lengths.tolist()):
+            words = words_of(original)
+            kept = list(compress(words, keep[at : at + n].tolist())) if ok else words
+            at += n
             texts.append(b" ".join(kept).decode() if respace or len(kept) < len(words) else original.as_py())
+            sizes.append(len(words))
             counts.append(len(words) - len(kept))
-        made = {text_col: pa.array(texts, pa.string()), "n_words": pa.array(lengths), "n_removed": pa.array(counts, pa.int64())}
+        made = {text_col: pa.array(texts, pa.string()), "n_words": pa.array(sizes, pa.int64()), "n_removed": pa.array(counts, pa.int64())}
         return pa.table([made[f.name] if f.name in made else table[f.name] for f in schema], names=schema.names)
 
     fields = [f for f in docs.schema if f.name not in ("n_words", "n_removed")]

@@ -502,3 +502,25 @@ def test_digest_columns_of_the_whole_table(spark, docs, tmp_path):
         assert r.decoded_sha256 == hashlib.sha256(texts[r.doc_id].encode()).hexdigest()
     rows = repeated_bytes.documents_without_repeated_bytes(spark, str(tmp_path)).collect()
     assert len(rows) == len(texts) and sum(r.n_removed for r in rows) > 0
+
+
+def test_word_windows_are_hashed_with_one_text_of_words_in_memory():
+    from sitrep.llm.repeated_text import window_hashes
+
+    class Words(list):
+        alive = most = 0
+
+        def __init__(self, words):
+            super().__init__(words)
+            Words.alive += 1
+            Words.most = max(Words.most, Words.alive)
+
+        def __del__(self):
+            Words.alive -= 1
+
+    texts = [b"a b c d", b"", b"a b c", b"x"] * 5
+    hashes, starts, lengths = window_hashes((Words(t.split()) for t in texts), 3)
+    assert Words.most <= 2
+    assert lengths.tolist() == [4, 0, 3, 1] * 5
+    assert starts.tolist() == [8 * i + at for i in range(5) for at in (0, 1, 4)]
+    assert hashes[0] == hashes[2] != hashes[1]
