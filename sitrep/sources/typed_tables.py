@@ -133,6 +133,7 @@ def merge_into(
     date_col: str,
     granularity: str = "month",
     newest: Sequence[str] = (),
+    within: Sequence[str] | None = None,
 ) -> None:
     """Upsert ``delivery`` into the typed table at ``path``, which has each of ``keys`` once.
 
@@ -142,14 +143,19 @@ def merge_into(
     are compared with the delivery. What it adds or changes is written first: the touched periods
     and the merged rows must come from one copy of it. Only the names of the touched periods,
     bounded by the calendar, pass through the driver.
+
+    Where ``date_col`` is one of ``keys``, a stored row of a delivered key lies in that row's own period.
+    A caller who knows the delivery's periods can name them in ``within``; no others are read then.
     """
+    if within is not None and date_col not in keys:
+        raise ValueError(f"rows can move between periods, since {date_col} is not a key")
     delivered = newest_per_key(delivery, keys, newest).withColumn(PART, period_of(date_col, granularity))
     number, version = _latest_version(spark, path)
     if version is None:
         _write_version(spark, delivered, path, 1, {})
         return
     folders = version["folders"]
-    stored = _read_periods(spark, path, version, folders)
+    stored = _read_periods(spark, path, version, folders if within is None else within)
     known = stored.select(*keys, F.col(PART).alias("_old_period"), _content(stored, keys).alias("_old_content"))
     compared = delivered.join(known, list(keys), "left")
     is_new = F.col("_old_content").isNull()

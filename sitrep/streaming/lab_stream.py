@@ -7,8 +7,9 @@ a resent submission is found there and left out, so no streaming state store has
 remember every id ever seen, and no row is dropped however late it arrives.
 
 Daily, national and weekly totals are kept current the same way: a batch
-recomputes only the jurisdiction-days (dates, weeks) it touched, from the typed
-table restricted to those keys, and merges the new values into the result table.
+recomputes only the dates (weeks) it touched, from the typed table restricted to
+those, and merges the values that changed into the result table. The touched dates are
+bounded by the calendar, so they are sent to the table's rows and no row is shuffled to find them.
 Replaying a batch after a failure recomputes the same values, so together with the
 stream checkpoint every submission counts exactly once across restarts.
 """
@@ -33,10 +34,9 @@ def read_feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: i
     return reader.parquet(landing)
 
 
-def _touched(table: DataFrame, keys: DataFrame, date_col: str, granularity: str) -> DataFrame:
-    """Rows of ``table`` whose keys appear in ``keys``; partitions pruned first."""
-    periods = keys.select(period_of(date_col, granularity).alias(PART)).distinct()
-    return table.join(F.broadcast(periods), PART, "left_semi").join(keys, keys.columns, "left_semi")
+def _touched(table: DataFrame, dates: DataFrame, periods: list[str]) -> DataFrame:
+    """Rows of ``table`` whose date appears in ``dates``; only the folders of ``periods`` are read."""
+    return table.where(F.col(PART).isin(periods)).drop(PART).join(F.broadcast(dates), dates.columns, "left_semi")
 
 
 class LabStreamSink:
@@ -75,38 +75,33 @@ class LabStreamSink:
     def _typed(self, spark: SparkSession) -> DataFrame:
         return read_typed(spark, self.submissions, with_period=True)
 
+    def _periods(self, dates: DataFrame) -> list[str]:
+        """The periods of the only column of ``dates``."""
+        return [p for (p,) in dates.select(period_of(dates.columns[0], self.granularity)).distinct().collect()]
+
     def _refresh_days(self, spark: SparkSession, usable: DataFrame) -> None:
+        days = usable.select("report_day").distinct()
+        periods = self._periods(days)
+        repaired = repaired_submissions(_touched(self._typed(spark), days, periods))
         if self.daily:
-            keys = usable.select("jurisdiction", F.col("report_day")).distinct()
-            rows = _touched(self._typed(spark), keys, "report_day", self.granularity).drop(PART)
-            totals = daily_lab_totals(repaired_submissions(rows))
-            merge_into(spark, totals, f"{self.folder}/daily_totals", ["jurisdiction", "date"], "date", self.granularity)
+            self._merge_totals(daily_lab_totals(repaired), "daily_totals", ["jurisdiction", "date"], periods)
         if self.national:
-            days = usable.select("report_day").distinct()
-            rows = _touched(self._typed(spark), days, "report_day", self.granularity).drop(PART)
-            totals = national_daily_totals(repaired_submissions(rows))
-            merge_into(spark, totals, f"{self.folder}/national_totals", ["date"], "date", self.granularity)
+            self._merge_totals(national_daily_totals(repaired), "national_totals", ["date"], periods)
 
     def _refresh_weeks(self, spark: SparkSession, usable: DataFrame) -> None:
-        weeks = usable.select("jurisdiction", week_start("report_day").alias("week_start")).distinct()
+        weeks = usable.select(week_start("report_day").alias("week_start")).distinct()
         days = F.sequence(F.col("week_start"), F.date_add("week_start", 6))
-        periods = weeks.select(
-            F.explode(F.array_distinct(F.transform(days, lambda d: period_of(d, self.granularity)))).alias(PART)
-        ).distinct()
-        rows = (
-            self._typed(spark)
-            .join(F.broadcast(periods), PART, "left_semi")
-            .withColumn("week_start", week_start("report_day"))
-            .join(weeks, ["jurisdiction", "week_start"], "left_semi")
-        )
+        periods = self._periods(weeks.select(F.explode(days).alias("report_day")))
+        rows = _touched(self._typed(spark).withColumn("week_start", week_start("report_day")), weeks, periods)
         totals = with_imputed_positives(rows).groupBy("jurisdiction", "week_start").agg(
             F.count(F.lit(1)).alias("submissions"),
             F.sum("tests_performed").alias("tests"),
             F.sum("positives").alias("positives"),
         )
-        merge_into(
-            spark, totals, f"{self.folder}/weekly_totals", ["jurisdiction", "week_start"], "week_start", self.granularity
-        )
+        self._merge_totals(totals, "weekly_totals", ["jurisdiction", "week_start"], periods)
+
+    def _merge_totals(self, totals: DataFrame, name: str, keys: list[str], periods: list[str]) -> None:
+        merge_into(totals.sparkSession, totals, f"{self.folder}/{name}", keys, keys[-1], self.granularity, within=periods)
 
 
 def run_lab_stream(
